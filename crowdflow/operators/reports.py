@@ -80,20 +80,23 @@ def path_signatures(stays: DataFrame, target_rows: int = TARGET_ROWS) -> DataFra
 def top_paths(stays: DataFrame, k: int = 10, target_rows: int = TARGET_ROWS) -> DataFrame:
     """The ``k`` most frequent itineraries of two or more stops, ties by path order.
 
-    Visits are counted per path signature; only the paths that can reach the
-    top ``k`` are materialised, from one representative visit each.
+    Visits are counted per path signature, so no visit's stops are gathered to
+    count it; only the paths that can reach the top ``k`` are materialised, from
+    one representative visit each.  The stays and the per-path counts are each
+    used twice, so both are checkpointed to the shared folder.
     """
-    sigs = path_signatures(stays, target_rows).where(F.col("stops") >= 2)
+    known = stays.where(F.col("user_id").isNotNull() & F.col("area_id").isNotNull()).select(
+        "user_id", "area_id", "entry_time", "exit_time").checkpoint()
+    sigs = path_signatures(known, target_rows).where(F.col("stops") >= 2)
     counted = sigs.groupBy("sig1", "sig2", "stops").agg(
         F.count(F.lit(1)).cast("bigint").alias("visits"),
-        F.min(F.struct("user_id", "visit_date")).alias("_rep"))
+        F.min(F.struct("user_id", "visit_date")).alias("_rep")).checkpoint()
     # Paths tied with the k-th count must all be compared by their text.
     kth = counted.select("visits").orderBy(F.desc("visits")).limit(k).agg(F.min("visits")).scalar()
     candidates = counted.where(F.col("visits") >= kth).select(
         F.col("_rep.user_id").alias("user_id"), F.col("_rep.visit_date").alias("visit_date"), "visits")
-    known = stays.where(F.col("user_id").isNotNull() & F.col("area_id").isNotNull()).withColumn(
-        "visit_date", F.to_date("entry_time"))
-    rep_stays = known.join(candidates, ["user_id", "visit_date"], "left_semi")
+    rep_stays = known.withColumn("visit_date", F.to_date("entry_time")).join(
+        candidates, ["user_id", "visit_date"], "left_semi")
     paths = visit_paths(rep_stays).join(candidates, ["user_id", "visit_date"])
     w = Window.orderBy(F.desc("visits"), F.asc("path"))
     return (paths.orderBy(F.desc("visits"), F.asc("path")).limit(k)
