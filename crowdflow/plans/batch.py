@@ -18,10 +18,11 @@ from crowdflow.operators import reports as rp
 from crowdflow.operators import thresholds as th
 from crowdflow.operators import traffic as tr
 from crowdflow.operators.dedup import dedup_events
+from crowdflow.session import run_dir
 from crowdflow.sinks.merge import merge_keyed
 from crowdflow.sources import gate
 from crowdflow.sources.tables import read_events, read_gate_messages, read_table, read_thresholds
-from crowdflow.sources.wire import encode_events
+from crowdflow.sources.wire import encode_events, publish_events
 
 # Instant used for backfills and audits of occupancy.
 AS_OF = "2026-04-15 12:00:00"
@@ -261,3 +262,14 @@ def sink_upsert_traffic(spark: SparkSession, folder: str) -> DataFrame:
 def sink_alert_retraction(spark: SparkSession, folder: str, as_of: str = ALERT_CLOCK) -> DataFrame:
     changes = al.alert_changes(thresholds_join(spark, folder), F.lit(as_of).cast("timestamp"))
     return merge_keyed(read_table(spark, folder, "alert_sink"), changes, ["area_id"], delete_col="_delete")
+
+
+def event_replay_publish(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Encode distinct events as wire JSON and publish one unkeyed message per event.
+
+    Messages go to ``target`` (a folder; default a new one in the shared
+    checkpoint folder).  Returns ``seq`` with the published payload.
+    """
+    encoded = event_replay_encode(spark, folder)
+    publish_events(encoded, target or run_dir(spark, "replay-publish") + "/messages", "text")
+    return encoded

@@ -1,0 +1,52 @@
+"""The late side output of the watermarked traffic count.
+
+Spark counts no rows behind the watermark but does not return them.  This
+companion query reads the same deliveries and applies the same rule per
+micro-batch: a row is late when its event time is at or before the watermark
+Spark uses for late rows in that batch, which is the watermark of the batch
+before (the largest event time of all batches before that one, minus the
+delay).  Copies of events already delivered are not listed, and the small
+per-batch statistics are stored with the output so a restart or replay
+recomputes the same rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from crowdflow.sinks.logs import BATCH, write_batch
+
+
+def _delay_us(delay: str) -> int:
+    number, unit = delay.split()
+    scale = {"second": 1_000_000, "seconds": 1_000_000, "minute": 60_000_000, "minutes": 60_000_000,
+             "millisecond": 1_000, "milliseconds": 1_000}[unit]
+    return int(float(number) * scale)
+
+
+def start_late_output(events: DataFrame, log_path: str, checkpoint: str, trigger: dict,
+                      delay: str = "5 seconds") -> StreamingQuery:
+    """Writes the rows a ``delay`` watermark leaves out, one per ``seq``, to ``log_path``."""
+    stats_path = log_path.rstrip("/") + "_batches"
+    delay_us = _delay_us(delay)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        stats = batch.agg(F.max(F.unix_micros("event_time")).alias("max_t"), F.max("seq").alias("max_seq"))
+        write_batch(stats, stats_path, batch_id)
+        earlier = spark.read.parquet(stats_path).where(F.col(BATCH) < batch_id)
+        bounds = earlier.agg(
+            F.max(F.when(F.col(BATCH) < batch_id - 1, F.col("max_t"))).alias("t"),
+            F.max("max_seq").alias("seq")).first()
+        if bounds["t"] is None:
+            write_batch(batch.limit(0), log_path, batch_id)
+            return
+        watermark = bounds["t"] - delay_us
+        late = batch.where((F.unix_micros("event_time") <= F.lit(watermark))
+                           & (F.col("seq") > F.lit(bounds["seq"])))
+        write_batch(late.dropDuplicates(["seq"]), log_path, batch_id)
+
+    return (events.writeStream.outputMode("append").foreachBatch(sink)
+            .option("checkpointLocation", checkpoint).queryName("late_output").trigger(**trigger).start())
