@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from crowdflow.functions.constants import WIRE_TIME_FORMAT
 from crowdflow.schemas import WIRE_EVENT
@@ -18,11 +19,12 @@ from crowdflow.schemas import WIRE_EVENT
 _TIME_TEXT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z?$"
 _OBJECT_START = r"^\s*\{"
 EVENT_FIELDS = ["event_time", "area_id", "action", "user_id"]
+_PARSE = StructType(WIRE_EVENT.fields + [StructField("_corrupt", StringType())])
 
 
 def _parse(text: Column) -> tuple[Column, Column, Column]:
     """Returns (parsed struct, event_time, is_decodable) for a payload text column."""
-    parsed = F.from_json(text, WIRE_EVENT, {"mode": "PERMISSIVE"})
+    parsed = F.from_json(text, _PARSE, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
     ts_text = parsed["event_time"]
     ts = F.try_to_timestamp(F.regexp_replace(ts_text, "Z$", ""), F.lit(WIRE_TIME_FORMAT))
     ts_ok = ts_text.isNull() | (F.regexp_like(ts_text, F.lit(_TIME_TEXT)) & ts.isNotNull())
@@ -30,6 +32,7 @@ def _parse(text: Column) -> tuple[Column, Column, Column]:
         text.isNotNull()
         & F.regexp_like(text, F.lit(_OBJECT_START))
         & parsed.isNotNull()
+        & parsed["_corrupt"].isNull()
         & F.coalesce(ts_ok, F.lit(False))
     )
     return parsed, ts, decodable
@@ -44,8 +47,7 @@ def decode_messages(messages: DataFrame, value_col: str = "msg_value",
     """
     text = F.col(value_col).cast("string")
     parsed, ts, ok = _parse(text)
-    # Malformed JSON makes from_json raise under ANSI/FAILFAST settings only; the
-    # PERMISSIVE mode used here turns it into a NULL struct, caught by ``ok``.
+    # PERMISSIVE parsing records malformed JSON in ``_corrupt`` instead of failing.
     return messages.select(
         *[F.col(c) for c in keep],
         F.when(ok, ts).alias("event_time"),
