@@ -1,9 +1,11 @@
 """Removal of redelivered copies.
 
 Rows that share ``seq`` are copies of one delivered event and equal in every
-column.  ``dropDuplicates`` plans a partial aggregate before its shuffle, so a
-group of copies, however large, collapses map-side instead of landing in one
-task.  Rows with different ``seq`` are never merged: a double tap is two events.
+column, so removing whole-row duplicates removes exactly the copies.  That is
+a hash aggregate on the row with no aggregation buffer, planned with a partial
+aggregate before its shuffle, so a group of copies, however large, collapses
+map-side instead of landing in one task.  Rows with different ``seq`` are never
+merged: a double tap is two events.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 
 def dedup_events(events: DataFrame) -> DataFrame:
     """One row per distinct ``seq``, all columns as stored."""
-    return events.dropDuplicates(["seq"])
+    return events.distinct()
 
 
 def stream_dedup(events: DataFrame, delay: str = "5 seconds") -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from crowdflow.functions.columns import is_entry, is_exit, signed_delta
 from crowdflow.operators.sequence import TARGET_ROWS, running_totals
+from crowdflow.session import shared_dir
 
 
 def avg_stay_by_area(stays: DataFrame) -> DataFrame:
@@ -85,6 +86,7 @@ def top_paths(stays: DataFrame, k: int = 10, target_rows: int = TARGET_ROWS) ->
     one representative visit each.  The stays and the per-path counts are each
     used twice, so both are checkpointed to the shared folder.
     """
+    shared_dir(stays.sparkSession)
     known = stays.where(F.col("user_id").isNotNull() & F.col("area_id").isNotNull()).select(
         "user_id", "area_id", "entry_time", "exit_time").checkpoint()
     sigs = path_signatures(known, target_rows).where(F.col("stops") >= 2)

@@ -8,8 +8,9 @@ about ``target_rows`` rows.  Work inside a range is an ordinary window; the
 small per-range summaries carry totals and first rows across range borders.
 
 Ordinary keys form one range (``_part = 0``) and cost only one extra partial
-aggregate to find the hot ones.  At most ``max_split_keys`` keys are split, so
-the broadcast table of split keys has a proven size bound.
+aggregate to find the hot ones; when no key is hot, no boundary work is
+planned at all.  At most ``max_split_keys`` keys are split, so the broadcast
+table of split keys has a proven size bound.
 """
 
 from __future__ import annotations
@@ -32,32 +33,36 @@ def _range_value(df: DataFrame, col: str) -> Column:
 
 
 def split_hot_keys(df: DataFrame, keys: list[str], range_col: str,
-                   target_rows: int = TARGET_ROWS, max_split_keys: int = MAX_SPLIT_KEYS) -> DataFrame:
+                   target_rows: int = TARGET_ROWS, max_split_keys: int = MAX_SPLIT_KEYS) -> tuple[DataFrame, bool]:
     """Adds ``_part``: 0 for ordinary keys, 1.. for ranges of a hot key's ``range_col``.
 
-    Ranges follow the ordering value, so ordering by ``range_col`` within a key
-    never crosses back into an earlier part.
+    Returns the tagged frame and whether any key was split.  The split keys are
+    found by one partial aggregate and fetched as a table of at most
+    ``max_split_keys`` rows, which is broadcast.  Ranges follow the ordering
+    value, so ordering by ``range_col`` within a key never crosses back into an
+    earlier part.
     """
     v = _range_value(df, range_col)
     stats = (df.groupBy(*keys)
              .agg(F.count(F.lit(1)).alias("_n"), F.min(v).alias("_lo"), F.max(v).alias("_hi"))
              .where(F.col("_n") > F.lit(target_rows)))
-    stats = stats.orderBy(F.desc("_n")).limit(max_split_keys)
     width = F.greatest(
         F.lit(1).cast("bigint"),
         F.ceil((F.col("_hi") - F.col("_lo") + F.lit(1)) * F.lit(target_rows) / F.col("_n")).cast("bigint"),
     )
-    stats = stats.select(*keys, F.col("_lo"), width.alias("_width"))
+    hot = stats.orderBy(F.desc("_n")).limit(max_split_keys).select(*keys, F.col("_lo"), width.alias("_width"))
+    rows = hot.collect()
+    if not rows:
+        return df.withColumn(PART, F.lit(0).cast("bigint")), False
     if keys:
-        tagged = join_null_safe(df, F.broadcast(stats), keys, "left")
+        small = df.sparkSession.createDataFrame(rows, hot.schema)
+        tagged = join_null_safe(df, F.broadcast(small), keys, "left")
     else:
-        # One global sequence: the split parameters are two scalar subqueries.
-        tagged = df.withColumn("_lo", stats.select("_lo").scalar()).withColumn(
-            "_width", stats.select("_width").scalar())
+        tagged = df.withColumn("_lo", F.lit(rows[0]["_lo"])).withColumn("_width", F.lit(rows[0]["_width"]))
     part = F.when(
         F.col("_width").isNull(), F.lit(0).cast("bigint")
     ).otherwise(F.floor((v - F.col("_lo")) / F.col("_width")).cast("bigint") + F.lit(1))
-    return tagged.withColumn(PART, part).drop("_lo", "_width")
+    return tagged.withColumn(PART, part).drop("_lo", "_width"), True
 
 
 def _part_window(keys: list[str], order: list[Column]):
@@ -74,7 +79,7 @@ def running_totals(df: DataFrame, keys: list[str], order_cols: list[str], values
     first row).  The order columns must order rows totally within a key.
     """
     range_col = range_col or order_cols[0]
-    parted = split_hot_keys(df, keys, range_col, target_rows)
+    parted, split = split_hot_keys(df, keys, range_col, target_rows)
     staged = parted
     for name, expr in values.items():
         staged = staged.withColumn(f"_v_{name}", expr if isinstance(expr, Column) else F.col(expr))
@@ -85,6 +90,11 @@ def running_totals(df: DataFrame, keys: list[str], order_cols: list[str], values
     local = staged
     for name in values:
         local = local.withColumn(f"_l_{name}", agg(f"_v_{name}").over(frame))
+    if not split:
+        out = local
+        for name in values:
+            out = out.withColumn(name, F.col(f"_l_{name}"))
+        return out.drop(*[c for c in out.columns if c.startswith(("_v_", "_l_"))], PART)
 
     # Totals of earlier parts of split keys: one row per (key, part), a small table.
     part_tot = (staged.where(F.col(PART) > 0).groupBy(*keys, PART)
@@ -114,10 +124,12 @@ def with_next(df: DataFrame, keys: list[str], order_cols: list[str], fields: lis
     is none.  Order columns must order rows totally within a key.
     """
     range_col = range_col or order_cols[0]
-    parted = split_hot_keys(df, keys, range_col, target_rows)
+    parted, split = split_hot_keys(df, keys, range_col, target_rows)
     order = [F.col(c) for c in order_cols]
     shift = F.lag if previous else F.lead
     nxt = parted.withColumn(name, shift(F.struct(*[F.col(f) for f in fields])).over(_part_window(keys, order)))
+    if not split:
+        return nxt.drop(PART)
 
     # First (or last) row of every part of a split key, carried to the part after (or before) it.
     sort_fields = list(dict.fromkeys(order_cols + fields))

@@ -1,4 +1,4 @@
-"""Each batch job equals its reference SQL, run in DuckDB over the same tables."""
+"""Each batch job equals its expected-result SQL, run in DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -8,14 +8,17 @@ import pytest
 
 from crowdflow.plans import batch
 from tests.compare import diff, duckdb_rows, same
+from tests.conftest import data_root
 
 SQL_DIR = Path(batch.__file__).parent / "sql"
 NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql") if hasattr(batch, p.stem))
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_job_matches_sql(spark, sf001, name):
+@pytest.mark.parametrize("size", ["sf0.01", "odd"])
+def test_job_matches_sql(spark, size, name):
+    folder = str(data_root() / size)
     sql = (SQL_DIR / f"{name}.sql").read_text(encoding="utf-8")
-    expected = duckdb_rows(sf001, sql)
-    got = [tuple(r) for r in getattr(batch, name)(spark, sf001).collect()]
+    expected = duckdb_rows(folder, sql)
+    got = [tuple(r) for r in getattr(batch, name)(spark, folder).collect()]
     assert same(got, expected), diff(got, expected)
