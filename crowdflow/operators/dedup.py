@@ -14,17 +14,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def dedup_events(events: DataFrame) -> DataFrame:
-    """One row per distinct ``seq``, all columns as stored."""
+def dedup_events(events: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per distinct ``seq``, all columns as stored, or ``seq`` plus ``columns``.
+
+    Projecting first is exact because copies agree in every column, and it
+    keeps the shuffle to the columns a job reads.
+    """
+    if columns:
+        return events.select(*dict.fromkeys(["seq", *columns])).distinct()
     return events.distinct()
 
 
 def stream_dedup(events: DataFrame, delay: str = "5 seconds") -> DataFrame:
     """Streaming de-duplication by ``seq`` with state bounded by an event-time watermark."""
     return events.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(["seq"])
-
-
-def distinct_rows(events: DataFrame, columns: list[str]) -> DataFrame:
-    """Projection then de-duplication by ``seq`` (only the needed columns are shuffled)."""
-    return events.select(*dict.fromkeys(["seq", *columns])).dropDuplicates(["seq"]).select(
-        *[F.col(c) for c in dict.fromkeys(["seq", *columns])])

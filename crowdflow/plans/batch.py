@@ -30,9 +30,9 @@ AS_OF = "2026-04-15 12:00:00"
 ALERT_CLOCK = "2026-04-29 00:00:00"
 
 
-def events(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct events of ``visitor_events``."""
-    return dedup_events(read_events(spark, folder))
+def events(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Distinct events of ``visitor_events``; with ``columns``, only ``seq`` and those."""
+    return dedup_events(read_events(spark, folder), list(columns) or None)
 
 
 def _limits(spark, folder):
@@ -62,7 +62,7 @@ def event_replay_encode(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def action_quality(spark: SparkSession, folder: str) -> DataFrame:
-    return rp.action_quality(events(spark, folder))
+    return rp.action_quality(events(spark, folder, "action"))
 
 
 def late_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,21 +74,21 @@ def threshold_consistency(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def areas_without_limits(spark: SparkSession, folder: str) -> DataFrame:
-    return th.areas_without_limits(events(spark, folder), _limits(spark, folder))
+    return th.areas_without_limits(events(spark, folder, "area_id"), _limits(spark, folder))
 
 
 # --- occupancy -------------------------------------------------------------------------
 
 def occupancy(spark: SparkSession, folder: str) -> DataFrame:
-    return oc.occupancy(events(spark, folder))
+    return oc.occupancy(events(spark, folder, "area_id", "action"))
 
 
 def occupancy_net(spark: SparkSession, folder: str) -> DataFrame:
-    return oc.occupancy(events(spark, folder), clamp=False)
+    return oc.occupancy(events(spark, folder, "area_id", "action"), clamp=False)
 
 
 def occupancy_as_of(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
-    return oc.occupancy_as_of(events(spark, folder), as_of)
+    return oc.occupancy_as_of(events(spark, folder, "event_time", "area_id", "action"), as_of)
 
 
 def park_occupancy(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,11 +100,11 @@ def park_alert(spark: SparkSession, folder: str, park_limit: int = 150) -> DataF
 
 
 def occupancy_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return oc.occupancy_trend(events(spark, folder), "1 hour")
+    return oc.occupancy_trend(events(spark, folder, "event_time", "area_id", "action"), "1 hour")
 
 
 def park_occupancy_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return oc.park_occupancy_trend(events(spark, folder), "1 hour")
+    return oc.park_occupancy_trend(events(spark, folder, "event_time", "area_id", "action"), "1 hour")
 
 
 def peak_occupancy_daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,23 +114,23 @@ def peak_occupancy_daily(spark: SparkSession, folder: str) -> DataFrame:
 # --- traffic ---------------------------------------------------------------------------
 
 def traffic_per_minute(spark: SparkSession, folder: str) -> DataFrame:
-    return tr.traffic(events(spark, folder), "1 minute")
+    return tr.traffic(events(spark, folder, "event_time", "area_id", "action"), "1 minute")
 
 
 def traffic_hourly(spark: SparkSession, folder: str) -> DataFrame:
-    return tr.traffic(events(spark, folder), "1 hour")
+    return tr.traffic(events(spark, folder, "event_time", "area_id", "action"), "1 hour")
 
 
 def traffic_daily(spark: SparkSession, folder: str) -> DataFrame:
-    return tr.traffic_daily(events(spark, folder))
+    return tr.traffic_daily(events(spark, folder, "event_time", "area_id", "action"))
 
 
 def net_flow_10s(spark: SparkSession, folder: str) -> DataFrame:
-    return tr.net_flow(events(spark, folder), "10 seconds")
+    return tr.net_flow(events(spark, folder, "event_time", "area_id", "action"), "10 seconds")
 
 
 def park_traffic(spark: SparkSession, folder: str) -> DataFrame:
-    return tr.park_traffic(events(spark, folder), "1 minute")
+    return tr.park_traffic(events(spark, folder, "event_time", "action"), "1 minute")
 
 
 def peak_entry_minutes(spark: SparkSession, folder: str) -> DataFrame:
@@ -240,11 +240,11 @@ def stay_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_unique_visitors(spark: SparkSession, folder: str) -> DataFrame:
-    return rp.daily_unique_visitors(events(spark, folder))
+    return rp.daily_unique_visitors(events(spark, folder, "event_time", "area_id", "action", "user_id"))
 
 
 def daily_unique_visitors_approx(spark: SparkSession, folder: str) -> DataFrame:
-    return rp.daily_unique_visitors_approx(events(spark, folder))
+    return rp.daily_unique_visitors_approx(events(spark, folder, "event_time", "area_id", "action", "user_id"))
 
 
 # --- merges into the keyed result tables -----------------------------------------------

@@ -83,14 +83,19 @@ def quarantine(messages: DataFrame) -> DataFrame:
 
 
 def decode_strict(messages: DataFrame) -> DataFrame:
-    """Fail-fast decoding: the job stops on the first message that is not decodable."""
+    """Fail-fast decoding: the job stops on the first message that is not decodable.
+
+    The check sits in the projected value rather than in a filter, so the
+    optimizer cannot move it below joins or filters that select the messages.
+    """
     decoded = decode_messages(messages)
     failure = F.raise_error(F.concat(
         F.lit("undecodable gate message at partition "), F.col("msg_partition").cast("string"),
         F.lit(" offset "), F.col("msg_offset").cast("string"),
     ))
-    checked = F.when(F.col("corrupt_record").isNotNull(), failure)
-    return decoded.where(checked.isNull()).drop("corrupt_record")
+    checked_time = F.when(F.col("corrupt_record").isNotNull(), failure).otherwise(F.col("event_time"))
+    return decoded.select("msg_partition", "msg_offset", checked_time.cast("timestamp").alias("event_time"),
+                          "area_id", "action", "user_id")
 
 
 def with_arrival_seq(events: DataFrame) -> DataFrame:

@@ -70,3 +70,11 @@ def test_encode_then_decode_gives_back_events(spark, sf0001):
                                              "user_id")
     assert back.where(F.col("event_time").isNull()).count() == 0
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, ev.collect()))
+
+
+def test_strict_decoding_stops_on_bad_payload(decoded):
+    _, msgs = decoded
+    good = msgs.where(F.col("msg_offset") <= 4)
+    assert gate.decode_strict(good).count() == 5
+    with pytest.raises(Exception, match="undecodable gate message"):
+        gate.decode_strict(msgs).collect()
