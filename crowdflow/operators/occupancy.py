@@ -91,10 +91,10 @@ def park_occupancy_trend(events: DataFrame, size: str = "1 hour") -> DataFrame:
             .select("window_end", F.col("total_visitors").cast("bigint")))
 
 
-def running_occupancy(events: DataFrame, target_rows: int | None = None) -> DataFrame:
+def running_occupancy(events: DataFrame, target_rows: int | None = None, sizing: DataFrame | None = None) -> DataFrame:
     """Adds ``n``, the floored occupancy of the event's area right after it, and
     ``n_before``, the value just before it, per non-NULL area in (event_time, seq) order."""
-    kwargs = {} if target_rows is None else {"target_rows": target_rows}
+    kwargs = {"sizing": sizing} if target_rows is None else {"target_rows": target_rows, "sizing": sizing}
     known = events.where(F.col("area_id").isNotNull()).withColumn("_delta", signed_delta("action"))
     run = running_totals(known, ["area_id"], ["event_time", "seq"], {"_s": "_delta"}, **kwargs)
     return (run.withColumn("n", floored("_s"))
@@ -102,9 +102,10 @@ def running_occupancy(events: DataFrame, target_rows: int | None = None) -> Data
             .drop("_s", "_delta"))
 
 
-def peak_occupancy_daily(events: DataFrame, target_rows: int | None = None) -> DataFrame:
+def peak_occupancy_daily(events: DataFrame, target_rows: int | None = None,
+                         sizing: DataFrame | None = None) -> DataFrame:
     """Highest floored occupancy per area and UTC day, and the first time it was reached."""
-    run = running_occupancy(events, target_rows)
+    run = running_occupancy(events, target_rows, sizing)
     best = F.min(F.struct((-F.col("n")).alias("neg"), F.col("event_time").alias("t"), F.col("seq").alias("s")))
     return (run.groupBy("area_id", F.to_date("event_time").alias("visit_date"))
             .agg(best.alias("_b"))

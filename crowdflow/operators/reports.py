@@ -188,14 +188,15 @@ def action_quality(events: DataFrame) -> DataFrame:
         traffic_col.alias("traffic_column"))
 
 
-def late_events(events: DataFrame, delay_ms: int = 5000, target_rows: int = TARGET_ROWS) -> DataFrame:
+def late_events(events: DataFrame, delay_ms: int = 5000, target_rows: int = TARGET_ROWS,
+                sizing: DataFrame | None = None) -> DataFrame:
     """Events more than ``delay_ms`` behind the latest event time of earlier arrivals.
 
     The mark is a running maximum in arrival (``seq``) order, computed in seq
     ranges with their maxima carried forward, so no single task orders the feed.
     """
     marked = running_totals(events, [], ["seq"], {"_mark": F.unix_micros("event_time")}, kind="max",
-                            include_current=False, range_col="seq", target_rows=target_rows)
+                            include_current=False, range_col="seq", target_rows=target_rows, sizing=sizing)
     lateness = F.col("_mark") - F.unix_micros("event_time")
     return marked.where(lateness > F.lit(delay_ms * 1000)).select(
         "seq", "event_time", "area_id", "action", "user_id",

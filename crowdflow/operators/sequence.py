@@ -33,18 +33,23 @@ def _range_value(df: DataFrame, col: str) -> Column:
 
 
 def split_hot_keys(df: DataFrame, keys: list[str], range_col: str,
-                   target_rows: int = TARGET_ROWS, max_split_keys: int = MAX_SPLIT_KEYS) -> tuple[DataFrame, bool]:
+                   target_rows: int = TARGET_ROWS, max_split_keys: int = MAX_SPLIT_KEYS,
+                   sizing: DataFrame | None = None) -> tuple[DataFrame, bool]:
     """Adds ``_part``: 0 for ordinary keys, 1.. for ranges of a hot key's ``range_col``.
 
     Returns the tagged frame and whether any key was split.  The split keys are
     found by one partial aggregate and fetched as a table of at most
     ``max_split_keys`` rows, which is broadcast.  Ranges follow the ordering
     value, so ordering by ``range_col`` within a key never crosses back into an
-    earlier part.
+    earlier part.  ``sizing`` is a cheaper frame with the same key and range
+    columns to count from, such as the table before de-duplication: an
+    overstated count only splits a key that did not need it.
     """
     v = _range_value(df, range_col)
-    stats = (df.groupBy(*keys)
-             .agg(F.count(F.lit(1)).alias("_n"), F.min(v).alias("_lo"), F.max(v).alias("_hi"))
+    counted = df if sizing is None else sizing
+    stats = (counted.groupBy(*keys)
+             .agg(F.count(F.lit(1)).alias("_n"), F.min(_range_value(counted, range_col)).alias("_lo"),
+                  F.max(_range_value(counted, range_col)).alias("_hi"))
              .where(F.col("_n") > F.lit(target_rows)))
     width = F.greatest(
         F.lit(1).cast("bigint"),
@@ -71,7 +76,7 @@ def _part_window(keys: list[str], order: list[Column]):
 
 def running_totals(df: DataFrame, keys: list[str], order_cols: list[str], values: dict[str, str | Column],
                    kind: str = "sum", include_current: bool = True, range_col: str | None = None,
-                   target_rows: int = TARGET_ROWS) -> DataFrame:
+                   target_rows: int = TARGET_ROWS, sizing: DataFrame | None = None) -> DataFrame:
     """Adds, per key in ``order_cols`` order, the running ``kind`` ('sum' or 'max') of each value.
 
     ``values`` maps output names to value expressions.  With
@@ -79,7 +84,7 @@ def running_totals(df: DataFrame, keys: list[str], order_cols: list[str], values
     first row).  The order columns must order rows totally within a key.
     """
     range_col = range_col or order_cols[0]
-    parted, split = split_hot_keys(df, keys, range_col, target_rows)
+    parted, split = split_hot_keys(df, keys, range_col, target_rows, sizing=sizing)
     staged = parted
     for name, expr in values.items():
         staged = staged.withColumn(f"_v_{name}", expr if isinstance(expr, Column) else F.col(expr))
@@ -117,14 +122,14 @@ def running_totals(df: DataFrame, keys: list[str], order_cols: list[str], values
 
 def with_next(df: DataFrame, keys: list[str], order_cols: list[str], fields: list[str],
               name: str = "next", range_col: str | None = None, target_rows: int = TARGET_ROWS,
-              previous: bool = False) -> DataFrame:
+              previous: bool = False, sizing: DataFrame | None = None) -> DataFrame:
     """Adds struct column ``name``: the ``fields`` of the following row of the same key.
 
     With ``previous=True`` it holds the preceding row instead.  NULL where there
     is none.  Order columns must order rows totally within a key.
     """
     range_col = range_col or order_cols[0]
-    parted, split = split_hot_keys(df, keys, range_col, target_rows)
+    parted, split = split_hot_keys(df, keys, range_col, target_rows, sizing=sizing)
     order = [F.col(c) for c in order_cols]
     shift = F.lag if previous else F.lead
     nxt = parted.withColumn(name, shift(F.struct(*[F.col(f) for f in fields])).over(_part_window(keys, order)))

@@ -35,6 +35,11 @@ def events(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     return dedup_events(read_events(spark, folder), list(columns) or None)
 
 
+def _raw(spark, folder):
+    """The stored events with copies, used only to size keys cheaply."""
+    return read_events(spark, folder)
+
+
 def _limits(spark, folder):
     return read_thresholds(spark, folder)
 
@@ -66,7 +71,7 @@ def action_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_events(spark: SparkSession, folder: str) -> DataFrame:
-    return rp.late_events(events(spark, folder))
+    return rp.late_events(events(spark, folder), sizing=_raw(spark, folder))
 
 
 def threshold_consistency(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,7 +113,7 @@ def park_occupancy_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def peak_occupancy_daily(spark: SparkSession, folder: str) -> DataFrame:
-    return oc.peak_occupancy_daily(events(spark, folder))
+    return oc.peak_occupancy_daily(events(spark, folder), sizing=_raw(spark, folder))
 
 
 # --- traffic ---------------------------------------------------------------------------
@@ -162,7 +167,7 @@ def area_saturation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def alert_log(spark: SparkSession, folder: str) -> DataFrame:
-    return al.alert_log(events(spark, folder), _limits(spark, folder))
+    return al.alert_log(events(spark, folder), _limits(spark, folder), sizing=_raw(spark, folder))
 
 
 def recent_alerts(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
@@ -170,25 +175,25 @@ def recent_alerts(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
 
 
 def alert_episodes(spark: SparkSession, folder: str) -> DataFrame:
-    return al.alert_episodes(events(spark, folder), _limits(spark, folder))
+    return al.alert_episodes(events(spark, folder), _limits(spark, folder), sizing=_raw(spark, folder))
 
 
 # --- stays, moves and itineraries ------------------------------------------------------
 
 def stays(spark: SparkSession, folder: str) -> DataFrame:
-    return pt.stays(events(spark, folder))
+    return pt.stays(events(spark, folder), sizing=_raw(spark, folder))
 
 
 def routes(spark: SparkSession, folder: str) -> DataFrame:
-    return pt.routes(events(spark, folder))
+    return pt.routes(events(spark, folder), sizing=_raw(spark, folder))
 
 
 def unmatched_exits(spark: SparkSession, folder: str) -> DataFrame:
-    return pt.unmatched_exits(events(spark, folder))
+    return pt.unmatched_exits(events(spark, folder), sizing=_raw(spark, folder))
 
 
 def open_stays(spark: SparkSession, folder: str) -> DataFrame:
-    return pt.open_stays(events(spark, folder))
+    return pt.open_stays(events(spark, folder), sizing=_raw(spark, folder))
 
 
 def adjacent_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -204,7 +209,7 @@ def adjacent_pairs(spark: SparkSession, folder: str) -> DataFrame:
                   F.col("event_time").alias("first_time"), F.col("next.event_time").alias("second_time"),
                   ((F.unix_micros(F.col("next.event_time")) - F.unix_micros("event_time")) / 1000)
                   .cast("bigint").alias("gap_ms")],
-        fields=["seq", "event_time", "action"])
+        fields=["seq", "event_time", "action"], sizing=_raw(spark, folder))
 
 
 def avg_stay_by_area(spark: SparkSession, folder: str) -> DataFrame:
