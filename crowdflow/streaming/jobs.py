@@ -27,9 +27,24 @@ from crowdflow.streaming.alert_log import stream_alert_log
 from crowdflow.streaming.pairs import stream_pairs
 
 LIVE = {"processingTime": "10 seconds"}
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark) -> None:
+    """Keep streaming state in RocksDB (off the JVM heap, spilled to local disk and
+    checkpointed incrementally) unless the session already chose a provider.
+
+    Occupancy de-duplication keeps one entry per event and pair matching one
+    per visitor, which outgrow heap-based state on a large park.
+    """
+    current = spark.conf.get(STATE_STORE, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_STORE, ROCKSDB)
 
 
 def _start(df: DataFrame, mode: str, sink, checkpoint: str, trigger: dict | None, name: str) -> StreamingQuery:
+    use_rocksdb_state(df.sparkSession)
     writer = (df.writeStream.outputMode(mode).foreachBatch(sink)
               .option("checkpointLocation", checkpoint).queryName(name))
     return writer.trigger(**(trigger or LIVE)).start()

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crowdflow.sinks.logs import BATCH, write_batch
+from crowdflow.streaming.jobs import use_rocksdb_state
 
 
 def _delay_us(delay: str) -> int:
@@ -48,5 +49,6 @@ def start_late_output(events: DataFrame, log_path: str, checkpoint: str, trigger
                            & (F.col("seq") > F.lit(bounds["seq"])))
         write_batch(late.dropDuplicates(["seq"]), log_path, batch_id)
 
+    use_rocksdb_state(events.sparkSession)
     return (events.writeStream.outputMode("append").foreachBatch(sink)
             .option("checkpointLocation", checkpoint).queryName("late_output").trigger(**trigger).start())
