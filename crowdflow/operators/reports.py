@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdflow.functions.columns import is_entry, is_exit, signed_delta
-from crowdflow.operators.sequence import TARGET_ROWS, running_totals
+from crowdflow.operators.sequence import TARGET_ROWS, running_totals, with_next
 from crowdflow.session import shared_dir
 
 
@@ -201,3 +201,35 @@ def late_events(events: DataFrame, delay_ms: int = 5000, target_rows: int = TARG
     return marked.where(lateness > F.lit(delay_ms * 1000)).select(
         "seq", "event_time", "area_id", "action", "user_id",
         F.floor(lateness / F.lit(1000)).cast("bigint").alias("lateness_ms"))
+
+
+def route_flow(routes: DataFrame, size: str = "1 hour") -> DataFrame:
+    """Moves per (from, to) pair and arrival window, for flow panels and staffing."""
+    return (routes.groupBy("from_area", "to_area", F.window("route_time", size).alias("_w"))
+            .agg(F.count(F.lit(1)).cast("bigint").alias("moves"),
+                 F.avg("travel_time_minutes").cast("double").alias("avg_travel_minutes"))
+            .select("from_area", "to_area", F.col("_w.end").alias("window_end"), "moves", "avg_travel_minutes"))
+
+
+def reader_health(events: DataFrame, double_tap_ms: int = 1000, target_rows: int = TARGET_ROWS,
+                  sizing: DataFrame | None = None) -> DataFrame:
+    """Per area and UTC day: exact entries and exits, other reads, and double taps.
+
+    A double tap is a read directly followed, for the same badge and area, by a
+    read with the same non-NULL action at most ``double_tap_ms`` later; it is
+    counted on the day of the first read.  Few exits per entry or many double
+    taps point at a failing reader.
+    """
+    known = events.where(F.col("area_id").isNotNull())
+    nxt = with_next(known, ["user_id", "area_id"], ["event_time", "seq"], ["event_time", "action"], "next",
+                    target_rows=target_rows, sizing=sizing)
+    gap = F.unix_micros(F.col("next.event_time")) - F.unix_micros("event_time")
+    tap = F.col("action").isNotNull() & (F.col("next.action") == F.col("action")) & (gap <= double_tap_ms * 1000)
+    entries = F.count_if(is_entry("action")).cast("bigint")
+    exits = F.count_if(is_exit("action")).cast("bigint")
+    return (nxt.groupBy("area_id", F.to_date("event_time").alias("read_date"))
+            .agg(entries.alias("entries"), exits.alias("exits"),
+                 F.count_if(~(is_entry("action") | is_exit("action"))).cast("bigint").alias("other_reads"),
+                 F.count_if(F.coalesce(tap, F.lit(False))).cast("bigint").alias("double_taps"))
+            .withColumn("exit_ratio", F.when(F.col("entries") > 0, F.col("exits") / F.col("entries"))
+                        .cast("double")))

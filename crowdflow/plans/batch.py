@@ -232,6 +232,14 @@ def top_routes(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     return rp.top_routes(routes(spark, folder), k)
 
 
+def route_flow_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    return rp.route_flow(routes(spark, folder), "1 hour")
+
+
+def gate_reader_health(spark: SparkSession, folder: str) -> DataFrame:
+    return rp.reader_health(events(spark, folder), sizing=_raw(spark, folder))
+
+
 def route_counts(spark: SparkSession, folder: str) -> DataFrame:
     return rp.route_counts(routes(spark, folder))
 
