@@ -50,6 +50,15 @@ def _start(df: DataFrame, mode: str, sink, checkpoint: str, trigger: dict | None
     return writer.trigger(**(trigger or LIVE)).start()
 
 
+def with_event_time(events: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
+    """Tolerate ``delay`` of disorder on ``event_time``.
+
+    Windows close and pair state is released once the watermark passes; the
+    unwindowed totals keep counting late rows.
+    """
+    return events.withWatermark("event_time", delay)
+
+
 def exactly_once_dedup(events: DataFrame) -> DataFrame:
     """Copies by ``seq`` removed with keyed state and no watermark, so late events still count.
 

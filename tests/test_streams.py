@@ -100,3 +100,17 @@ def test_stream_alert_log_equals_batch(spark, golden_source):
     cols = ["alert_time", "area_id", "current_visitors", "alert_level", "alert_message"]
     got = as_set(read_log(spark, f"{out}/log", schemas.ALERT_LOG), cols)
     assert got == as_set(alert_log(events_df(spark), limits_df(spark)), cols)
+
+
+def test_live_jobs_start_and_drain(spark, sf0001):
+    from crowdflow.sources.streams import read_gate_stream
+    from crowdflow.sources.tables import read_thresholds
+    from crowdflow.streaming.live import start_live_jobs
+
+    root = tempfile.mkdtemp(prefix="crowdflow-test-live-")
+    started = start_live_jobs(read_gate_stream(spark, sf0001, glob="gate_messages.parquet"),
+                              read_thresholds(spark, sf0001), root, streams.DRAIN)
+    streams.drain(*started.values())
+    occ = spark.read.parquet(f"{root}/occupancy")
+    assert occ.count() > 0
+    assert spark.read.parquet(f"{root}/quarantine").count() > 0
