@@ -31,14 +31,6 @@ CHANGES = StructType([
 ])
 
 
-def _level(n: int, warning: int, alert: int):
-    if n > alert:
-        return RED
-    if n > warning:
-        return YELLOW
-    return None
-
-
 def stream_alert_log(events: DataFrame, thresholds: DataFrame, delay: str | None = "5 seconds") -> DataFrame:
     """Appends one row each time an area's level rises or changes to yellow or red.
 
@@ -51,6 +43,15 @@ def stream_alert_log(events: DataFrame, thresholds: DataFrame, delay: str | None
         signed_delta("action").alias("_d"),
         F.col("warning_threshold").cast("bigint"), F.col("alert_threshold").cast("bigint"))
     cols = ["_t", "seq", "_d", "warning_threshold", "alert_threshold"]
+    red, yellow = RED, YELLOW
+
+    # Nested so the function ships to Python workers by value.
+    def level_of(n: int, warning: int, alert: int):
+        if n > alert:
+            return red
+        if n > warning:
+            return yellow
+        return None
 
     def track(key, batches, state):
         saved = json.loads(state.get[0]) if state.exists else {"rows": [], "s": 0, "level": None}
@@ -66,7 +67,7 @@ def stream_alert_log(events: DataFrame, thresholds: DataFrame, delay: str | None
         for t, _seq, d, warning, alert in release:
             total += d
             n = max(0, total)
-            new = _level(n, warning, alert)
+            new = level_of(n, warning, alert)
             if new is not None and new != level:
                 out.append((key[0], t, n, new, warning, alert))
             level = new
