@@ -47,152 +47,187 @@ def _limits(spark, folder):
 # --- events, decoding and data quality -------------------------------------------------
 
 def event_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per delivered event: redelivered copies (equal seq) removed."""
     return events(spark, folder)
 
 
 def decode_gate_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every gate message decoded into event fields, undecodable payloads kept as corrupt_record."""
     return gate.decode_messages(read_gate_messages(spark, folder))
 
 
 def decode_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages that cannot become events (NULL, undecodable or without event time), with raw payload."""
     return gate.quarantine(read_gate_messages(spark, folder))
 
 
 def decode_strict(spark: SparkSession, folder: str) -> DataFrame:
+    """Fail-fast decoding: raises on the first undecodable message."""
     return gate.decode_strict(read_gate_messages(spark, folder))
 
 
 def event_replay_encode(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct events encoded as wire JSON payloads, keyed by seq."""
     return encode_events(events(spark, folder))
 
 
 def action_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Events per raw action value, with how occupancy and traffic treat each value."""
     return rp.action_quality(events(spark, folder, "action"))
 
 
 def late_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Events more than 5 s of event time behind earlier arrivals, with their lateness."""
     return rp.late_events(events(spark, folder), sizing=_raw(spark, folder))
 
 
 def threshold_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """Limits rows with missing values or values out of order."""
     return th.threshold_problems(_limits(spark, folder))
 
 
 def areas_without_limits(spark: SparkSession, folder: str) -> DataFrame:
+    """Areas seen in events that fall back to the default limits, and why."""
     return th.areas_without_limits(events(spark, folder, "area_id"), _limits(spark, folder))
 
 
 # --- occupancy -------------------------------------------------------------------------
 
 def occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    """Current floored occupancy per area."""
     return oc.occupancy(events(spark, folder, "area_id", "action"))
 
 
 def occupancy_net(spark: SparkSession, folder: str) -> DataFrame:
+    """Net occupancy per area, not floored (may be negative)."""
     return oc.occupancy(events(spark, folder, "area_id", "action"), clamp=False)
 
 
 def occupancy_as_of(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
+    """Floored occupancy per area from the events before ``as_of``."""
     return oc.occupancy_as_of(events(spark, folder, "event_time", "area_id", "action"), as_of)
 
 
 def park_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    """Total visitors in the park: sum of floored area counts."""
     return oc.park_occupancy(occupancy(spark, folder))
 
 
 def park_alert(spark: SparkSession, folder: str, park_limit: int = 150) -> DataFrame:
+    """Whether the park total is above a park-wide limit."""
     return oc.park_alert(park_occupancy(spark, folder), park_limit)
 
 
 def occupancy_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Floored occupancy per area at the end of each hour with events."""
     return oc.occupancy_trend(events(spark, folder, "event_time", "area_id", "action"), "1 hour")
 
 
 def park_occupancy_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Park total at the end of each hour with any event."""
     return oc.park_occupancy_trend(events(spark, folder, "event_time", "area_id", "action"), "1 hour")
 
 
 def peak_occupancy_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Highest floored occupancy per area and day, and when it was first reached."""
     return oc.peak_occupancy_daily(events(spark, folder), sizing=_raw(spark, folder))
 
 
 # --- traffic ---------------------------------------------------------------------------
 
 def traffic_per_minute(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact entries and exits per area and one-minute window."""
     return tr.traffic(events(spark, folder, "event_time", "area_id", "action"), "1 minute")
 
 
 def traffic_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact entries and exits per area and hour."""
     return tr.traffic(events(spark, folder, "event_time", "area_id", "action"), "1 hour")
 
 
 def traffic_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Entries, exits and other reads per area and UTC day."""
     return tr.traffic_daily(events(spark, folder, "event_time", "area_id", "action"))
 
 
 def net_flow_10s(spark: SparkSession, folder: str) -> DataFrame:
+    """Entries minus all other events per area and ten-second window."""
     return tr.net_flow(events(spark, folder, "event_time", "area_id", "action"), "10 seconds")
 
 
 def park_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Entries and exits across the park per one-minute window."""
     return tr.park_traffic(events(spark, folder, "event_time", "action"), "1 minute")
 
 
 def peak_entry_minutes(spark: SparkSession, folder: str) -> DataFrame:
+    """The three busiest minutes by entries per area and day."""
     return tr.peak_entry_minutes(traffic_per_minute(spark, folder), 3)
 
 
 # --- limits and alerts -----------------------------------------------------------------
 
 def thresholds_inline(spark: SparkSession, folder: str) -> DataFrame:
+    """Occupancy with limits from the fixed inline mapping."""
     return th.with_inline_thresholds(occupancy(spark, folder))
 
 
 def thresholds_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Occupancy with limits from the limits table, defaults where unusable."""
     return th.join_thresholds(occupancy(spark, folder), _limits(spark, folder))
 
 
 def current_alerts(spark: SparkSession, folder: str, as_of: str = ALERT_CLOCK) -> DataFrame:
+    """Yellow and red alerts for crowded areas, stamped with ``as_of``."""
     return al.current_alerts(thresholds_join(spark, folder), as_of)
 
 
 def sql_view_alerts(spark: SparkSession, folder: str, as_of: str = ALERT_CLOCK) -> DataFrame:
+    """The current-alert query answered in SQL over two registered views."""
     occ = occupancy(spark, folder)
     al.register_views(spark, occ, th.join_thresholds(occ, _limits(spark, folder)))
     return al.alerts_from_views(spark, as_of)
 
 
 def area_saturation(spark: SparkSession, folder: str) -> DataFrame:
+    """Percent of capacity and a green/yellow/red band per area."""
     return al.saturation(thresholds_join(spark, folder))
 
 
 def alert_log(spark: SparkSession, folder: str) -> DataFrame:
+    """One row each time an area's level rises or changes to yellow or red."""
     return al.alert_log(events(spark, folder), _limits(spark, folder), sizing=_raw(spark, folder))
 
 
 def recent_alerts(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    """The newest ``k`` rows of the alert history."""
     return al.recent_alerts(alert_log(spark, folder), k)
 
 
 def alert_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods above the warning limit per area, with peak and whether red was reached."""
     return al.alert_episodes(events(spark, folder), _limits(spark, folder), sizing=_raw(spark, folder))
 
 
 # --- stays, moves and itineraries ------------------------------------------------------
 
 def stays(spark: SparkSession, folder: str) -> DataFrame:
+    """Entry directly followed by exit of the same visitor and area, with whole minutes."""
     return pt.stays(events(spark, folder), sizing=_raw(spark, folder))
 
 
 def routes(spark: SparkSession, folder: str) -> DataFrame:
+    """Exit directly followed by the same visitor's entry elsewhere, with travel minutes."""
     return pt.routes(events(spark, folder), sizing=_raw(spark, folder))
 
 
 def unmatched_exits(spark: SparkSession, folder: str) -> DataFrame:
+    """Exits that close no stay: the orphan reads behind negative occupancy."""
     return pt.unmatched_exits(events(spark, folder), sizing=_raw(spark, folder))
 
 
 def open_stays(spark: SparkSession, folder: str) -> DataFrame:
+    """Entries not yet closed when the data ends: visitors still inside."""
     return pt.open_stays(events(spark, folder), sizing=_raw(spark, folder))
 
 
@@ -213,66 +248,81 @@ def adjacent_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def avg_stay_by_area(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and mean length of stays per area, in minutes and seconds."""
     return rp.avg_stay_by_area(stays(spark, folder))
 
 
 def avg_park_visit(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of visits, mean visit length and mean stops per visit."""
     return rp.avg_park_visit(stays(spark, folder))
 
 
 def visit_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Each visit's first entry, last exit and ordered list of areas."""
     return rp.visit_paths(stays(spark, folder))
 
 
 def top_paths(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent itineraries of two or more stops."""
     return rp.top_paths(stays(spark, folder), k)
 
 
 def top_routes(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent moves between two areas."""
     return rp.top_routes(routes(spark, folder), k)
 
 
 def route_flow_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Moves and mean travel minutes per area pair and hour of arrival."""
     return rp.route_flow(routes(spark, folder), "1 hour")
 
 
 def gate_reader_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Per area and day: entries, exits, other reads, double taps and exit ratio."""
     return rp.reader_health(events(spark, folder), sizing=_raw(spark, folder))
 
 
 def route_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The movement graph: moves and travel time per area pair."""
     return rp.route_counts(routes(spark, folder))
 
 
 def stay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact median and 90th percentile of stay minutes per area."""
     return rp.stay_quantiles(stays(spark, folder))
 
 
 def stay_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of stay minutes per area."""
     return rp.stay_quantiles_approx(stays(spark, folder))
 
 
 def daily_unique_visitors(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact distinct visitors and entries per area and day."""
     return rp.daily_unique_visitors(events(spark, folder, "event_time", "area_id", "action", "user_id"))
 
 
 def daily_unique_visitors_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch-based distinct visitors per area and day, entries exact."""
     return rp.daily_unique_visitors_approx(events(spark, folder, "event_time", "area_id", "action", "user_id"))
 
 
 # --- merges into the keyed result tables -----------------------------------------------
 
 def sink_upsert_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    """The occupancy table after merging fresh occupancy by area."""
     fresh = occupancy(spark, folder).where(F.col("area_id").isNotNull())
     return merge_keyed(read_table(spark, folder, "area_stats_sink"), fresh, ["area_id"])
 
 
 def sink_upsert_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """The traffic table after merging fresh per-minute traffic by area and window."""
     fresh = traffic_per_minute(spark, folder).where(F.col("area_id").isNotNull())
     return merge_keyed(read_table(spark, folder, "traffic_sink"), fresh, ["area_id", "window_end"])
 
 
 def sink_alert_retraction(spark: SparkSession, folder: str, as_of: str = ALERT_CLOCK) -> DataFrame:
+    """The alert table after merging current alerts and deleting cleared areas."""
     changes = al.alert_changes(thresholds_join(spark, folder), F.lit(as_of).cast("timestamp"))
     return merge_keyed(read_table(spark, folder, "alert_sink"), changes, ["area_id"], delete_col="_delete")
 

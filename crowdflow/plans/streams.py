@@ -48,6 +48,7 @@ def _stored(folder: str, name: str) -> tuple[str, str]:
 # --- typed event streams -----------------------------------------------------------------
 
 def event_scan(spark: SparkSession, source: str, glob: str | None = None, per_trigger: int | None = None) -> DataFrame:
+    """Decode a message stream as it arrives; returns every decoded message once."""
     out = run_dir(spark, "event-scan")
     decoded = gate.decode_messages(_messages(spark, source, glob, per_trigger))
     drain(jobs.start_append(decoded, f"{out}/decoded", f"{out}/checkpoint", DRAIN, "event_scan"))
@@ -55,6 +56,7 @@ def event_scan(spark: SparkSession, source: str, glob: str | None = None, per_tr
 
 
 def event_dedup(spark: SparkSession, source: str, glob: str | None = None, per_trigger: int | None = None) -> DataFrame:
+    """Drop redelivered copies from an event stream, state bounded by the watermark."""
     out = run_dir(spark, "event-dedup")
     deduped = jobs.stream_dedup(_events(spark, source, glob, per_trigger))
     drain(jobs.start_append(deduped, f"{out}/events", f"{out}/checkpoint", DRAIN, "event_dedup"))
@@ -63,6 +65,7 @@ def event_dedup(spark: SparkSession, source: str, glob: str | None = None, per_t
 
 def occupancy(spark: SparkSession, source: str, glob: str | None = None, per_trigger: int | None = None,
               park: bool = False) -> DataFrame:
+    """Floored occupancy per area kept current from an event stream (or the park total)."""
     out = run_dir(spark, "occupancy")
     table = KeyedTable(f"{out}/occupancy", ["area_id"], ["area_id", "current_visitors"])
     park_table = KeyedTable(f"{out}/park", ["scope"], ["scope", "total_visitors", "areas_counted"]) if park else None
@@ -75,6 +78,7 @@ def occupancy(spark: SparkSession, source: str, glob: str | None = None, per_tri
 
 def alerts(spark: SparkSession, source: str, folder: str, glob: str | None = None,
            per_trigger: int | None = None) -> DataFrame:
+    """Current alert table kept current from an event stream, cleared areas deleted."""
     out = run_dir(spark, "alerts")
     table = KeyedTable(f"{out}/alerts", ["area_id"], [f.name for f in schemas.ALERTS.fields])
     drain(jobs.start_alerts(_events(spark, source, glob, per_trigger), read_thresholds(spark, folder), table,
@@ -83,6 +87,7 @@ def alerts(spark: SparkSession, source: str, folder: str, glob: str | None = Non
 
 
 def traffic(spark: SparkSession, source: str, glob: str | None = None, per_trigger: int | None = None) -> DataFrame:
+    """Per-minute traffic from an event stream, each window written once it closes."""
     out = run_dir(spark, "traffic")
     drain(jobs.start_traffic(_events(spark, source, glob, per_trigger), f"{out}/traffic", f"{out}/checkpoint", DRAIN))
     return read_log(spark, f"{out}/traffic", schemas.TRAFFIC)
@@ -90,6 +95,7 @@ def traffic(spark: SparkSession, source: str, glob: str | None = None, per_trigg
 
 def stays(spark: SparkSession, source: str, glob: str | None = None, per_trigger: int | None = None,
           out: str | None = None) -> DataFrame:
+    """Stays found in an event stream, including pairs spanning micro-batches."""
     out = out or run_dir(spark, "stays")
     rows = jobs.stream_stays(jobs.stream_dedup(_events(spark, source, glob, per_trigger)), None)
     drain(jobs.start_append(rows, f"{out}/stays", f"{out}/checkpoint", DRAIN, "stays"))
@@ -98,6 +104,7 @@ def stays(spark: SparkSession, source: str, glob: str | None = None, per_trigger
 
 def routes(spark: SparkSession, source: str, glob: str | None = None, per_trigger: int | None = None,
            out: str | None = None) -> DataFrame:
+    """Moves found in an event stream, including pairs spanning micro-batches."""
     out = out or run_dir(spark, "routes")
     rows = jobs.stream_routes(jobs.stream_dedup(_events(spark, source, glob, per_trigger)), None)
     drain(jobs.start_append(rows, f"{out}/routes", f"{out}/checkpoint", DRAIN, "routes"))
@@ -106,6 +113,7 @@ def routes(spark: SparkSession, source: str, glob: str | None = None, per_trigge
 
 def alert_log(spark: SparkSession, source: str, folder: str, glob: str | None = None,
               per_trigger: int | None = None) -> DataFrame:
+    """Alert history appended from an event stream as levels rise or change."""
     out = run_dir(spark, "alert-log")
     drain(jobs.start_alert_log(_events(spark, source, glob, per_trigger), read_thresholds(spark, folder),
                                f"{out}/alert_log", f"{out}/checkpoint", DRAIN))
@@ -129,6 +137,7 @@ def _quarantine(spark, source, glob, per_trigger, out):
 
 def occupancy_job(spark: SparkSession, source: str, folder: str, glob: str | None = None,
                   per_trigger: int | None = None) -> DataFrame:
+    """Occupancy table kept current from gate messages, seeded with its prior contents."""
     out = run_dir(spark, "occupancy-job")
     table = KeyedTable(f"{out}/area_stats", ["area_id"], ["area_id", "current_visitors"])
     table.seed(read_table(spark, folder, "area_stats_sink"))
@@ -140,6 +149,7 @@ def occupancy_job(spark: SparkSession, source: str, folder: str, glob: str | Non
 
 def alert_job(spark: SparkSession, source: str, folder: str, glob: str | None = None,
               per_trigger: int | None = None) -> DataFrame:
+    """Alert table kept current from gate messages, seeded with its prior contents."""
     out = run_dir(spark, "alert-job")
     table = KeyedTable(f"{out}/alerts", ["area_id"], [f.name for f in schemas.ALERTS.fields])
     table.seed(read_table(spark, folder, "alert_sink"))
@@ -151,6 +161,7 @@ def alert_job(spark: SparkSession, source: str, folder: str, glob: str | None =
 
 def traffic_job(spark: SparkSession, source: str, folder: str, glob: str | None = None,
                 per_trigger: int | None = None) -> DataFrame:
+    """Traffic table upserted from gate messages, seeded with its prior contents."""
     out = run_dir(spark, "traffic-job")
     table = KeyedTable(f"{out}/traffic", ["area_id", "window_end"], [f.name for f in schemas.TRAFFIC.fields])
     table.seed(read_table(spark, folder, "traffic_sink"))
@@ -167,6 +178,7 @@ def _gate_order(events: DataFrame) -> DataFrame:
 
 
 def stay_job(spark: SparkSession, source: str, glob: str | None = None, per_trigger: int | None = None) -> DataFrame:
+    """Stays log appended from gate messages."""
     out = run_dir(spark, "stay-job")
     events = _gate_order(jobs.gate_events(_messages(spark, source, glob, per_trigger)))
     rows = jobs.stream_stays(events, order=["_t", "_bt", "_p", "msg_offset"])
@@ -176,6 +188,7 @@ def stay_job(spark: SparkSession, source: str, glob: str | None = None, per_trig
 
 
 def route_job(spark: SparkSession, source: str, glob: str | None = None, per_trigger: int | None = None) -> DataFrame:
+    """Moves log appended from gate messages."""
     out = run_dir(spark, "route-job")
     events = _gate_order(jobs.gate_events(_messages(spark, source, glob, per_trigger)))
     rows = jobs.stream_routes(events, order=["_t", "_bt", "_p", "msg_offset"])
@@ -187,33 +200,41 @@ def route_job(spark: SparkSession, source: str, glob: str | None = None, per_tri
 # --- (spark, folder) forms over the stored tables, delivered as one batch ---------------
 
 def stream_event_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored gate messages decoded through the streaming path."""
     return event_scan(spark, folder, "gate_messages.parquet")
 
 
 def stream_event_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored events de-duplicated through the streaming path."""
     return event_dedup(spark, folder, "visitor_events.parquet")
 
 
 def stream_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    """Occupancy over the stored events through the streaming path."""
     return occupancy(spark, folder, "visitor_events.parquet")
 
 
 def stream_park_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    """Park total over the stored events through the streaming path."""
     return occupancy(spark, folder, "visitor_events.parquet", park=True)
 
 
 def stream_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Current alerts over the stored events through the streaming path."""
     return alerts(spark, folder, folder, "visitor_events.parquet")
 
 
 def event_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed events with seq from the stored gate messages through the ingest job."""
     events, _ = ingest(spark, folder, "gate_messages.parquet")
     return events
 
 
 def occupancy_job_stored(spark: SparkSession, folder: str) -> DataFrame:
+    """The occupancy job over the stored gate messages and prior table."""
     return occupancy_job(spark, folder, folder, "gate_messages.parquet")
 
 
 def alert_job_stored(spark: SparkSession, folder: str) -> DataFrame:
+    """The alert job over the stored gate messages and prior table."""
     return alert_job(spark, folder, folder, "gate_messages.parquet")
