@@ -11,7 +11,6 @@ merged: a double tap is two events.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def dedup_events(events: DataFrame, columns: list[str] | None = None) -> DataFrame:

@@ -41,9 +41,6 @@ def _messages(spark, source: str, glob: str | None, per_trigger: int | None):
     return read_gate_stream(spark, source, per_trigger, glob)
 
 
-def _stored(folder: str, name: str) -> tuple[str, str]:
-    return folder, f"{name}.parquet"
-
 
 # --- typed event streams -----------------------------------------------------------------
 

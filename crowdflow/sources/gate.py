@@ -18,7 +18,6 @@ from crowdflow.schemas import WIRE_EVENT
 
 _TIME_TEXT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z?$"
 _OBJECT_START = r"^\s*\{"
-EVENT_FIELDS = ["event_time", "area_id", "action", "user_id"]
 _PARSE = StructType(WIRE_EVENT.fields + [StructField("_corrupt", StringType())])
 
 
