@@ -12,6 +12,7 @@ adding to it.  Two table shapes are built on that:
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,11 +26,11 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def read_log(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """All rows appended so far (empty with ``schema`` when nothing was written)."""
+    """All rows appended so far (empty with ``schema`` when nothing was written yet)."""
     try:
         return spark.read.parquet(path).drop(BATCH)
-    except Exception:
-        if schema is None:
+    except AnalysisException as missing:
+        if schema is None or "PATH_NOT_FOUND" not in str(missing.getCondition() or missing):
             raise
         return spark.createDataFrame([], schema)
 
