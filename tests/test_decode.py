@@ -78,3 +78,18 @@ def test_strict_decoding_stops_on_bad_payload(decoded):
     assert gate.decode_strict(good).count() == 5
     with pytest.raises(Exception, match="undecodable gate message"):
         gate.decode_strict(msgs).collect()
+
+
+def test_published_messages_decode_back(spark, sf0001, tmp_path):
+    from crowdflow.sources.wire import publish_events
+
+    ev = events(spark, sf0001).withColumn("event_time", F.date_trunc("millisecond", "event_time"))
+    publish_events(encode_events(ev), str(tmp_path / "topic"), "text")
+    lines = spark.read.text(str(tmp_path / "topic"))
+    msgs = lines.select(F.lit(0).alias("msg_partition"), F.monotonically_increasing_id().alias("msg_offset"),
+                        F.col("value").cast("binary").alias("msg_value"))
+    decoded = gate.decode_messages(msgs)
+    assert decoded.where(F.col("corrupt_record").isNotNull()).count() == 0
+    back = decoded.select("event_time", "area_id", "action", "user_id")
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(
+        map(tuple, ev.select("event_time", "area_id", "action", "user_id").collect()), key=repr)

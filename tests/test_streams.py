@@ -114,3 +114,24 @@ def test_live_jobs_start_and_drain(spark, sf0001):
     occ = spark.read.parquet(f"{root}/occupancy")
     assert occ.count() > 0
     assert spark.read.parquet(f"{root}/quarantine").count() > 0
+
+
+def test_stream_alerts_delete_cleared_areas(spark):
+    from crowdflow.sinks.logs import KeyedTable
+
+    t = lambda s: dt.datetime.fromisoformat(f"2025-01-01 10:{s}")
+    # Made-up deliveries: area A becomes red, then empties; B stays yellow.
+    batches = [
+        [(1, t("00:00"), "A", "in", "u1"), (2, t("00:01"), "A", "in", "u2"), (3, t("00:02"), "A", "in", "u3")],
+        [(4, t("00:03"), "B", "in", "u4"), (5, t("00:04"), "B", "in", "u5")],
+        [(6, t("00:05"), "A", "out", "u1"), (7, t("00:06"), "A", "out", "u2"), (8, t("00:07"), "A", "out", "u3")],
+    ]
+    source = deliver(spark, batches)
+    out = tempfile.mkdtemp(prefix="crowdflow-test-out-")
+    table = KeyedTable(f"{out}/alerts", ["area_id"], [f.name for f in schemas.ALERTS.fields])
+    streams.drain(jobs.start_alerts(read_event_stream(spark, source, 1), limits_df(spark), table, f"{out}/ck",
+                                    streams.DRAIN))
+    final = table.read(spark).collect()
+    assert [(r.area_id, r.current_visitors) for r in final] == [("B", 2)]
+    history = spark.read.parquet(f"{out}/alerts").where(F.col("area_id") == "A").collect()
+    assert any(r.alert_level == "红色警戒" for r in history) and any(r._delete for r in history)
