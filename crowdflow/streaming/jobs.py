@@ -20,7 +20,7 @@ from crowdflow.operators import alerts as al
 from crowdflow.operators import occupancy as oc
 from crowdflow.operators import thresholds as th
 from crowdflow.operators import traffic as tr
-from crowdflow.operators.dedup import stream_dedup
+from crowdflow.operators.dedup import stream_dedup, stream_dedup_by_arrival
 from crowdflow.sinks.logs import KeyedTable, write_batch
 from crowdflow.sources import gate
 from crowdflow.streaming.alert_log import stream_alert_log
@@ -59,13 +59,14 @@ def with_event_time(events: DataFrame, delay: str = WATERMARK_DELAY) -> DataFram
     return events.withWatermark("event_time", delay)
 
 
-def exactly_once_dedup(events: DataFrame) -> DataFrame:
-    """Copies by ``seq`` removed with keyed state and no watermark, so late events still count.
+def exactly_once_dedup(events: DataFrame, horizon: str = "1 hour") -> DataFrame:
+    """Copies by ``seq`` removed without dropping late events.
 
-    The state holds every ``seq`` seen; bound it with ``stream_dedup`` where
-    dropping late rows is acceptable.
+    State is bounded by a watermark on arrival time (see
+    ``stream_dedup_by_arrival``), so it holds the events of the last
+    ``horizon`` of arrivals rather than every event ever seen.
     """
-    return events.dropDuplicates(["seq"])
+    return stream_dedup_by_arrival(events, horizon)
 
 
 # --- jobs over typed events ------------------------------------------------------------
