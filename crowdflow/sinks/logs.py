@@ -1,8 +1,9 @@
 """Exactly-once result tables written from ``foreachBatch``.
 
-Each micro-batch writes into its own folder ``_batch=<id>`` with overwrite, so
-a batch re-delivered after a restart replaces its own earlier output instead of
-adding to it.  Two table shapes are built on that:
+Each micro-batch writes into its own folder ``_batch=<id>``.  A batch
+re-delivered after a restart finds its folder complete (Spark's ``_SUCCESS``
+marker is written last) and is skipped, because the replay has the same
+rows; nothing already written is removed.  Two table shapes are built on that:
 
 * an append log (stays, moves, quarantined messages): all batches together;
 * a keyed table (occupancy, alerts, traffic): each batch holds absolute rows
@@ -20,9 +21,20 @@ BATCH = "_batch"
 SEED_BATCH = -1
 
 
+def _complete(spark: SparkSession, folder: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows; replaying the same batch id overwrites them."""
-    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH}={batch_id}")
+    """Write one micro-batch's rows once; a replay of a completed batch id is skipped."""
+    folder = f"{path.rstrip('/')}/{BATCH}={batch_id}"
+    if _complete(df.sparkSession, folder):
+        # The batch must still run to its end: streaming state commits as it is computed.
+        df.write.format("noop").mode("overwrite").save()
+        return
+    df.write.mode("append").parquet(folder)
 
 
 def read_log(spark: SparkSession, path: str, schema=None) -> DataFrame:

@@ -28,12 +28,14 @@ def publish_events(encoded: DataFrame, target: str, fmt: str = "text", options:
     ``fmt="kafka"`` writes to a topic (pass ``kafka.bootstrap.servers`` and
     ``topic`` in ``options``); ``fmt="text"`` writes one JSON line per message
     into the folder ``target``, which the file-based stream readers consume.
+    Messages are appended, as on a topic; nothing already in ``target`` is removed.
     """
     opts = dict(options or {})
     if fmt == "kafka":
         (encoded.select(F.lit(None).cast("binary").alias("key"), F.col("msg_value").cast("binary").alias("value"))
          .write.format("kafka").options(**opts).save())
     elif fmt == "text":
-        encoded.select("msg_value").write.mode("overwrite").options(**opts).text(target)
+        encoded.select("msg_value").write.mode("append").options(**opts).text(target)
     else:
-        encoded.select(F.col("msg_value").cast("binary").alias("msg_value")).write.mode("overwrite").format(fmt).options(**opts).save(target)
+        (encoded.select(F.col("msg_value").cast("binary").alias("msg_value"))
+         .write.mode("append").format(fmt).options(**opts).save(target))

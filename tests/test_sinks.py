@@ -45,7 +45,7 @@ def test_keyed_table_upserts_deletes_and_ignores_replays(spark):
     assert rows(table.read(spark)) == expected
 
 
-def test_append_log_replay_replaces_its_batch(spark):
+def test_append_log_skips_a_replayed_batch(spark):
     path = tempfile.mkdtemp(prefix="crowdflow-test-log-") + "/log"
     df = spark.range(3).withColumn("v", F.col("id") * 2)
     write_batch(df, path, 0)
