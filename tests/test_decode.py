@@ -93,3 +93,15 @@ def test_published_messages_decode_back(spark, sf0001, tmp_path):
     back = decoded.select("event_time", "area_id", "action", "user_id")
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(
         map(tuple, ev.select("event_time", "area_id", "action", "user_id").collect()), key=repr)
+
+
+def test_arrival_seq_is_unique_and_follows_offsets(spark, sf001):
+    from pyspark.sql import Window
+
+    from crowdflow.sources.tables import read_gate_messages
+
+    msgs = gate.with_arrival_seq(read_gate_messages(spark, sf001).select("msg_partition", "msg_offset"))
+    assert msgs.select("seq").distinct().count() == msgs.count()
+    w = Window.partitionBy("msg_partition").orderBy("msg_offset")
+    out_of_order = msgs.withColumn("prev", F.lag("seq").over(w)).where(F.col("prev") >= F.col("seq")).count()
+    assert out_of_order == 0
