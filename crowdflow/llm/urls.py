@@ -74,7 +74,7 @@ def matched_rules(items: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def filter_urls(pages: DataFrame, labelled: DataFrame, rules: dict[str, str], min_support: float = 0.001,
-                min_pages: int = 5, min_confidence: float = 0.8) -> DataFrame:
+                min_pages: int = 12, min_confidence: float = 0.8) -> DataFrame:
     """``(page_id, host, path, rule, learned, verdict)`` for every row of ``pages(page_id, url)``.
 
     The longest fixed rule decides; where none fits, a page is blocked if it has all tokens of a learned rule
