@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdflow.llm import bpe, chats, language, mixing, quality, secret_scan, simhash, token_counts, urls
+from crowdflow.llm import bpe, chats, language, mixing, quality, secret_scan, simhash, token_counts, urls, vectors
 from crowdflow.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -34,6 +34,13 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.mix_sources(read_table(spark, folder, "documents"))
 
 
+def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and group of every vector; one vector of each group is kept."""
+    groups = vectors.audited_near_duplicates(read_table(spark, folder, "embeddings"))
+    return groups.withColumn("kept", F.col("vec_id") == F.col("component_id")).select(
+        "vec_id", "n_links", "component_id", "kept", "audited_recall")
+
+
 def whole_chats(spark: SparkSession, folder: str) -> DataFrame:
     """Rendered chats of the logged conversations, without snapshots of longer ones."""
     return chats.format_chats(read_table(spark, folder, "conversations"))
