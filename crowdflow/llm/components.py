@@ -2,50 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdflow.llm.scratch import stored
 
 
-def _left(x: Column, n: int) -> Column:
-    return x.bitwiseXOR(F.shiftleft(x, n))
-
-
-def _right(x: Column, n: int) -> Column:
-    return x.bitwiseXOR(F.shiftrightunsigned(x, n))
-
-
-def _shuffled(x: Column) -> Column:
-    """A reversible scrambling of 64-bit ids. It makes the order of ids along a chain random, so chains halve."""
-    return _left(_right(_left(x, 13), 7), 17)
-
-
-def _unshuffled(x: Column) -> Column:
-    for n in (17, 34):
-        x = _left(x, n)
-    for n in (7, 14, 28, 56):
-        x = _right(x, n)
-    for n in (13, 26, 52):
-        x = _left(x, n)
-    return x
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(id, component)`` for every id in ``edges(a, b)``; component is the smallest id reachable.
 
-    Each round maps every node to the smallest of its neighbours and itself, then redraws the
-    edges between the images, which keeps each component connected while it shrinks by a constant
-    factor. A node with very many neighbours costs one partial aggregate and one joinable key,
-    never a gathered list. Edges with a null end are ignored; an empty input gives an empty result.
+    Each round draws a new random order of the nodes, maps every node to the first of its neighbours and itself, and
+    redraws the edges between the images. This keeps each component connected while it shrinks by a constant factor,
+    chains in order of their ids included. A node with very many neighbours costs one partial aggregate and one
+    joinable key, never a gathered list. Edges with a null end are ignored; an empty input gives an empty result.
     """
     a, b = F.col("a"), F.col("b")
-    left = stored(edges.select(_shuffled(a.cast("long")).alias("a"), _shuffled(b.cast("long")).alias("b"))
-                  .where(a.isNotNull() & b.isNotNull()).distinct(), "edges")
+    left = stored(edges.select(a.cast("long"), b.cast("long")).where(a.isNotNull() & b.isNotNull()).distinct(), "edges")
     maps = []
     while not left.isEmpty():
-        both = left.union(left.select(b.alias("a"), a.alias("b")))
-        step = stored(both.groupBy("a").agg(F.least(a, F.min("b")).alias("to")), "component-step")
+        order = F.xxhash64("b", F.lit(len(maps)))
+        both = left.union(left.select(b.alias("a"), a.alias("b"))).withColumn("order", order)
+        first = both.groupBy("a").agg(F.min_by("b", "order").alias("b"), F.min("order").alias("order"))
+        step = stored(first.select("a", F.when(F.xxhash64("a", F.lit(len(maps))) < F.col("order"), a).otherwise(b).alias("to")),
+                      "component-step")
         maps.append(step)
         moved = (left.join(step.select("a", F.col("to").alias("to_a")), "a")
                  .join(step.select(a.alias("b"), F.col("to").alias("to_b")), "b"))
@@ -57,6 +36,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while maps:
         later = roots.select(a.alias("to"), F.col("to").alias("root"))
         roots = maps.pop().join(later, "to", "left").select("a", F.coalesce("root", "to").alias("to"))
-    found = stored(roots.select(_unshuffled(a).alias("id"), "to"), "components")
-    smallest = found.groupBy("to").agg(F.min("id").alias("component"))
-    return found.join(smallest, "to").select("id", "component")
+    found = stored(roots, "components")
+    smallest = found.groupBy("to").agg(F.min("a").alias("component"))
+    return found.join(smallest, "to").select(a.alias("id"), "component")

@@ -12,20 +12,21 @@ SLOTS = 1000
 SPREAD = 4096
 
 
-def cycle_slots(shares: DataFrame, slots: int) -> DataFrame:
-    """``(source, share, slots)``: the slots of one cycle that each source's blocks take.
+def cycle_slots(shares: DataFrame) -> DataFrame:
+    """``(source, share, cycle, slots)``: the slots of one cycle that each source's blocks take.
 
-    ``shares(source, share)`` holds whole numbers that add up to ``slots``. The k-th block of a source with
-    share e is released at slot floor((k-1)·slots/e) and due at ceil(k·slots/e). Each slot goes to the released
-    block with the earliest deadline, so no source is ever a whole block ahead of or behind its weight, and
+    ``shares(source, share)`` holds whole numbers; the cycle is as long as their sum. The k-th block of a source with
+    share e in a cycle of n is released at slot floor((k-1)·n/e) and due at ceil(k·n/e). Each slot goes to the
+    released block with the earliest deadline, so no source is ever a whole block ahead of or behind its share, and
     every cycle ends with all sources exactly on target.
     """
-    one = shares.agg(F.array_sort(F.collect_list(F.struct("share", "source"))).alias("all"))
+    one = shares.agg(F.array_sort(F.collect_list(F.struct("share", "source"))).alias("all"),
+                     F.sum("share").cast("int").alias("cycle"))
 
     def pick(state: Column, slot: Column) -> Column:
         ready = F.filter(F.transform("all", lambda x, i: F.struct(
-            F.ceil((F.get(state["done"], i) + 1) * slots / x["share"]).alias("due"), i.alias("i"),
-            (F.floor(F.get(state["done"], i) * slots / x["share"]) <= slot).alias("free"))), lambda x: x["free"])
+            F.ceil((F.get(state["done"], i) + 1) * F.col("cycle") / x["share"]).alias("due"), i.alias("i"),
+            (F.floor(F.get(state["done"], i) * F.col("cycle") / x["share"]) <= slot).alias("free"))), lambda x: x["free"])
         return F.array_min(ready)["i"]
 
     start = F.struct(F.transform("all", lambda x: F.lit(0)).alias("done"),
@@ -37,21 +38,19 @@ def cycle_slots(shares: DataFrame, slots: int) -> DataFrame:
             F.transform(state["done"], lambda n, i: n + F.when(i == chosen, 1).otherwise(0)).alias("done"),
             F.array_append(state["order"], chosen).alias("order")))[0]
 
-    order = F.aggregate(F.sequence(F.lit(0), F.lit(slots - 1)), start, step, lambda s: s["order"])
-    return (one.select("all", order.alias("order")).select("all", F.posexplode("order").alias("slot", "i"))
-            .select(F.get("all", F.col("i")).alias("x"), "slot")
-            .groupBy("x").agg(F.sort_array(F.collect_list("slot")).alias("slots"))
-            .select("x.source", "x.share", "slots"))
+    order = F.aggregate(F.sequence(F.lit(0), F.col("cycle") - 1), start, step, lambda s: s["order"])
+    return (one.where("cycle > 0").select("all", "cycle", order.alias("order"))
+            .select("all", "cycle", F.posexplode("order").alias("slot", "i"))
+            .select(F.get("all", F.col("i")).alias("x"), "cycle", "slot")
+            .groupBy("x", "cycle").agg(F.sort_array(F.collect_list("slot")).alias("slots"))
+            .select("x.source", "x.share", "cycle", "slots"))
 
 
 def whole_shares(weights: DataFrame, slots: int) -> DataFrame:
-    """``(source, share)``: weights scaled to whole numbers of slots, at least 1, that add up to ``slots``."""
-    n = Window.partitionBy()
-    part = F.col("weight") / F.sum("weight").over(n) * (slots - F.count("*").over(n))
-    scaled = weights.select("source", part.alias("part"))
-    rest = slots - F.count("*").over(n) - F.sum(F.floor("part")).over(n)
-    rank = F.row_number().over(Window.orderBy(F.desc(F.col("part") - F.floor("part")), "source"))
-    return scaled.select("source", (1 + F.floor("part") + F.when(rank <= rest, 1).otherwise(0)).cast("int").alias("share"))
+    """``(source, share)``: weights rounded to whole slots of about ``slots``, at least 1 each."""
+    total = weights.agg(F.sum("weight").alias("total"))  # one row
+    share = F.greatest(F.lit(1), F.round(F.col("weight") / F.col("total") * slots).cast("int"))
+    return weights.join(F.broadcast(total)).select("source", share.alias("share"))
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block: int = BLOCK, slots: int = SLOTS) -> DataFrame:
@@ -80,7 +79,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block: int =
     sizes = stored(sizes, "mixture-weights")
     if sizes.limit(slots + 1).count() > slots:
         raise ValueError(f"more than {slots} sources: raise slots")
-    cycle = stored(cycle_slots(whole_shares(sizes, slots), slots), "mixture-cycle")  # at most `slots` rows and numbers
+    cycle = stored(cycle_slots(whole_shares(sizes, slots)), "mixture-cycle")  # at most `slots` rows
 
     place = F.row_number().over(Window.partitionBy("source", "_part").orderBy("_order", "doc_id")) - 1
     numbered = keyed.withColumn("_place", place).join(
@@ -88,7 +87,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block: int =
     at = F.col("_before") + F.col("_place")
     numbered = numbered.select("doc_id", "source", F.floor(at / block).alias("block"), (at % block).alias("_in"))
     mixed = numbered.join(F.broadcast(cycle.withColumnRenamed("source", "_s")), F.col("source").eqNullSafe(F.col("_s")))
-    slot = F.floor(F.col("block") / F.col("share")) * slots + F.get("slots", (F.col("block") % F.col("share")).cast("int"))
+    slot = F.floor(F.col("block") / F.col("share")) * F.col("cycle") + F.get("slots", (F.col("block") % F.col("share")).cast("int"))
     return mixed.select("doc_id", "source", "block", (slot * block + F.col("_in")).alias("position"))
 
 

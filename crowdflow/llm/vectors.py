@@ -56,10 +56,20 @@ def pruned_graph(unit: np.ndarray, seed: int = 0) -> np.ndarray:
     return links
 
 
+def medoids(nodes: np.ndarray, most: int) -> np.ndarray:
+    """The row nearest to the middle, then again and again the row farthest from those chosen."""
+    chosen = [int((nodes @ nodes.mean(0)).argmax())]
+    near = nodes @ nodes[chosen[0]]
+    while len(chosen) < most and near.min() < 0.9:
+        chosen.append(int(near.argmin()))
+        near = np.maximum(near, nodes @ nodes[chosen[-1]])
+    return np.array(chosen)
+
+
 def range_search(nodes: np.ndarray, links: np.ndarray, queries: np.ndarray, own: bool, least: float) -> np.ndarray:
     """Which nodes lie within ``least`` cosine of each query, as a queries x nodes table of booleans.
 
-    A greedy search with a beam walks from the medoid towards each query (and, if the queries are the nodes, from
+    A greedy search with a beam walks from medoids towards each query (and, if the queries are the nodes, from
     the query itself). Then the range is expanded: every node found in range has its neighbours looked at too,
     until no new one is in range. Every pair counted was compared.
     """
@@ -74,15 +84,15 @@ def range_search(nodes: np.ndarray, links: np.ndarray, queries: np.ndarray, own:
         hits[a[score >= least], b[score >= least]] = True
         return score
 
-    medoid = int((nodes @ nodes.mean(0)).argmax())
+    starts = medoids(nodes, BEAM - 1)
     beam = np.full((q, BEAM), -1)
     score = np.full((q, BEAM), -3.0)
-    beam[:, 0] = medoid
-    score[:, 0] = compare(rows, np.full(q, medoid))
+    beam[:, :len(starts)] = starts
+    score[:, :len(starts)] = compare(np.repeat(rows, len(starts)), np.tile(starts, q)).reshape(q, -1)
     if own:
-        other = rows != medoid
-        beam[other, 1] = rows[other]
-        score[other, 1] = compare(rows[other], rows[other])
+        other = ~np.isin(rows, starts)
+        beam[other, -1] = rows[other]
+        score[other, -1] = compare(rows[other], rows[other])
     done = beam < 0
     while len(active := np.nonzero(~done.all(1))[0]):
         best = np.where(done[active], -4, score[active]).argmax(1)
@@ -224,7 +234,7 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93, overlap: int
         a, b = query[a], node[b]
         # Two vectors may share several clusters; only the first of them counts their link.
         width = max(map(len, frame["cells"]))
-        cells = np.array([[*c, *[-1] * (width - len(c))] for c in frame["cells"]])
+        cells = np.array([[*c, *[-1] * (width - len(c))] for c in frame["cells"]], np.int64)
         counts = np.zeros(len(ids), np.int64)
         for i in range(0, len(a), PAIRS):
             x, y = a[i:i + PAIRS], b[i:i + PAIRS]
