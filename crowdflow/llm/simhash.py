@@ -7,7 +7,7 @@ from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdflow.llm.components import connected_components
@@ -73,9 +73,8 @@ def _near_links(fps: DataFrame, half: int) -> DataFrame:
     ``2 * half`` bits of each other, so linking each to the smallest connects them all.
     """
     variants = _variants(fps.select("fp"), (1 << BITS) - 1, _ball(range(BITS), half))
-    shared = stored(variants.groupBy("key").agg(F.min("fp").alias("a"), F.max("fp").alias("last"))
-                    .where("a < last").select("key", "a"), "shared-variants")
-    return variants.join(shared, "key").where("a < fp").select("a", F.col("fp").alias("b")).distinct()
+    first = F.min("fp").over(Window.partitionBy("key"))
+    return variants.select("fp", first.alias("a")).where("a < fp").select("a", F.col("fp").alias("b")).distinct()
 
 
 def _odd_links(fps: DataFrame, bits: int, groups: int) -> DataFrame:
@@ -94,9 +93,9 @@ def _odd_links(fps: DataFrame, bits: int, groups: int) -> DataFrame:
     variants = parts[0]
     for part in parts[1:]:
         variants = variants.union(part)
-    mixed = stored(variants.groupBy("key").agg(F.min("root").alias("lo"), F.max("root").alias("hi"))
-                   .where("lo < hi").select("key"), "mixed-variants")
-    some = stored(variants.join(mixed, "key").select("key", "fp", "root"), "mixed-fingerprints")
+    same = Window.partitionBy("key")
+    some = stored(variants.select("key", "fp", "root", F.min("root").over(same).alias("lo"), F.max("root").over(same).alias("hi"))
+                  .where("lo < hi").select("key", "fp", "root"), "mixed-fingerprints")
     other = some.select("key", F.col("fp").alias("fp_b"), F.col("root").alias("b"))
     near = F.bit_count(F.col("fp").bitwiseXOR(F.col("fp_b"))) <= bits
     return (some.withColumnRenamed("root", "a").join(other, "key").where((F.col("a") < F.col("b")) & near)
