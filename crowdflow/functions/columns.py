@@ -65,12 +65,8 @@ def alert_level(n: str | Column, alert: str | Column) -> Column:
 
 
 def level_or_none(n: str | Column, warning: str | Column, alert: str | Column) -> Column:
-    """Red above alert, yellow above warning, NULL (no alert) otherwise; red is tested first."""
-    return (
-        F.when(_col(n) > _col(alert), F.lit(RED))
-        .when(_col(n) > _col(warning), F.lit(YELLOW))
-        .otherwise(F.lit(None).cast("string"))
-    )
+    """NULL up to the warning limit; above it red if also above the alert limit, else yellow."""
+    return F.when(_col(n) > _col(warning), alert_level(n, alert))
 
 
 def alert_message(

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crowdflow.functions.constants import WATERMARK_DELAY
+
 
 def dedup_events(events: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per distinct ``seq``, all columns as stored, or ``seq`` plus ``columns``.
@@ -25,7 +27,7 @@ def dedup_events(events: DataFrame, columns: list[str] | None = None) -> DataFra
     return events.distinct()
 
 
-def stream_dedup(events: DataFrame, delay: str = "5 seconds") -> DataFrame:
+def stream_dedup(events: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Streaming de-duplication by ``seq`` with state bounded by an event-time watermark."""
     return events.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(["seq"])
 

@@ -233,3 +233,30 @@ def reader_health(events: DataFrame, double_tap_ms: int = 1000, target_rows: int
                  F.count_if(F.coalesce(tap, F.lit(False))).cast("bigint").alias("double_taps"))
             .withColumn("exit_ratio", F.when(F.col("entries") > 0, F.col("exits") / F.col("entries"))
                         .cast("double")))
+
+
+def _smallest_covering(stays: DataFrame, keys: list[str], percent: int, name: str) -> DataFrame:
+    """Per key the number of stays and the smallest length that at least ``percent`` % of them do not exceed.
+
+    Stays are first counted by length, so only distinct lengths are ordered.
+    """
+    lengths = stays.groupBy(*keys, "duration_minutes").agg(F.count("*").alias("_n"))
+    upto = F.sum("_n").over(Window.partitionBy(*keys).orderBy("duration_minutes"))
+    total = F.sum("_n").over(Window.partitionBy(*keys))
+    ranked = lengths.select(*keys, "duration_minutes", upto.alias("_upto"), total.alias("stays"))
+    return ranked.where(F.col("_upto") * 100 >= F.col("stays") * percent).groupBy(*keys).agg(
+        F.first("stays").alias("stays"), F.min("duration_minutes").alias(name))
+
+
+def stay_outliers(stays: DataFrame, factor: float = 2) -> DataFrame:
+    """Stays longer than ``factor`` times the 99th percentile of their area: badges left inside, stuck exit readers."""
+    known = stays.where(F.col("area_id").isNotNull())
+    limits = _smallest_covering(known, ["area_id"], 99, "p99_minutes").drop("stays")
+    return known.join(limits, "area_id").where(F.col("duration_minutes") > factor * F.col("p99_minutes")).select(
+        "user_id", "area_id", "entry_time", "exit_time", "duration_minutes", "p99_minutes")
+
+
+def stay_length_by_hour(stays: DataFrame) -> DataFrame:
+    """Number and median length of stays per area and hour of entry (UTC), over all days."""
+    known = stays.where(F.col("area_id").isNotNull()).withColumn("entry_hour", F.hour("entry_time"))
+    return _smallest_covering(known, ["area_id", "entry_hour"], 50, "median_minutes")

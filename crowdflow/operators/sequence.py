@@ -3,14 +3,14 @@
 Running totals and neighbour lookups need each key's rows in order, which a
 plain window puts into one task per key.  A key can hold a large share of all
 rows (a central plaza, a staff badge), so keys with more than ``target_rows``
-rows are split into consecutive ranges of their ordering value, each holding
-about ``target_rows`` rows.  Work inside a range is an ordinary window; the
+rows are split into consecutive ranges of their ordering value at counted
+quantiles, each holding about ``target_rows`` rows however the values are spread.  Work inside a range is an ordinary window; the
 small per-range summaries carry totals and first rows across range borders.
 
 Ordinary keys form one range (``_part = 0``) and cost only one extra partial
 aggregate to find the hot ones; when no key is hot, no boundary work is
-planned at all.  At most ``max_split_keys`` keys are split, so the broadcast
-table of split keys has a proven size bound.
+planned at all.  All hot keys are split; their table stays in Spark and is
+broadcast only if it is small.
 """
 
 from __future__ import annotations
@@ -18,10 +18,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crowdflow.operators.joins import join_null_safe
+from crowdflow.operators.joins import broadcast_if_small, join_null_safe
+from crowdflow.session import run_dir
 
 TARGET_ROWS = 2_000_000
-MAX_SPLIT_KEYS = 4096
+# Quantiles counted for each hot key; a range holds at least this part of its key's rows.
+GRID = 1000
 PART = "_part"
 
 
@@ -33,41 +35,39 @@ def _range_value(df: DataFrame, col: str) -> Column:
 
 
 def split_hot_keys(df: DataFrame, keys: list[str], range_col: str,
-                   target_rows: int = TARGET_ROWS, max_split_keys: int = MAX_SPLIT_KEYS,
-                   sizing: DataFrame | None = None) -> tuple[DataFrame, bool]:
+                   target_rows: int = TARGET_ROWS, sizing: DataFrame | None = None) -> tuple[DataFrame, bool]:
     """Adds ``_part``: 0 for ordinary keys, 1.. for ranges of a hot key's ``range_col``.
 
-    Returns the tagged frame and whether any key was split.  The split keys are
-    found by one partial aggregate and fetched as a table of at most
-    ``max_split_keys`` rows, which is broadcast.  Ranges follow the ordering
-    value, so ordering by ``range_col`` within a key never crosses back into an
-    earlier part.  ``sizing`` is a cheaper frame with the same key and range
-    columns to count from, such as the table before de-duplication: an
-    overstated count only splits a key that did not need it.
+    Returns the tagged frame and whether any key was split.  One partial aggregate
+    finds the hot keys; only if there are any, a second pass counts the quantiles
+    of their ordering value.  Rows of equal value stay together, so ordering by
+    ``range_col`` within a key never crosses back into an earlier part.  ``sizing``
+    is a cheaper frame with the same key and range columns to count from, such as
+    the table before de-duplication: an overstated count only splits a key that
+    did not need it.
     """
-    v = _range_value(df, range_col)
     counted = df if sizing is None else sizing
-    stats = (counted.groupBy(*keys)
-             .agg(F.count(F.lit(1)).alias("_n"), F.min(_range_value(counted, range_col)).alias("_lo"),
-                  F.max(_range_value(counted, range_col)).alias("_hi"))
-             .where(F.col("_n") > F.lit(target_rows)))
-    width = F.greatest(
-        F.lit(1).cast("bigint"),
-        F.ceil((F.col("_hi") - F.col("_lo") + F.lit(1)) * F.lit(target_rows) / F.col("_n")).cast("bigint"),
-    )
-    hot = stats.orderBy(F.desc("_n")).limit(max_split_keys).select(*keys, F.col("_lo"), width.alias("_width"))
-    rows = hot.collect()
-    if not rows:
+    hot = (counted.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > F.lit(target_rows)))
+    path = run_dir(df.sparkSession, "hot-keys")
+    hot.write.mode("overwrite").parquet(path)
+    hot = df.sparkSession.read.schema(hot.schema).parquet(path)
+    if hot.isEmpty():
         return df.withColumn(PART, F.lit(0).cast("bigint")), False
-    if keys:
-        small = df.sparkSession.createDataFrame(rows, hot.schema)
-        tagged = join_null_safe(df, F.broadcast(small), keys, "left")
-    else:
-        tagged = df.withColumn("_lo", F.lit(rows[0]["_lo"])).withColumn("_width", F.lit(rows[0]["_width"]))
-    part = F.when(
-        F.col("_width").isNull(), F.lit(0).cast("bigint")
-    ).otherwise(F.floor((v - F.col("_lo")) / F.col("_width")).cast("bigint") + F.lit(1))
-    return tagged.withColumn(PART, part).drop("_lo", "_width"), True
+
+    rows = counted.withColumn("_v", _range_value(counted, range_col)).select(*keys, "_v")
+    rows = join_null_safe(rows, broadcast_if_small(hot), keys, "inner") if keys else rows.join(F.broadcast(hot))  # one row
+    grid = [i / GRID for i in range(1, GRID)]
+    cuts = rows.groupBy(*keys).agg(F.percentile_approx("_v", grid, 10 * GRID).alias("_grid"), F.first("_n").alias("_n"))
+    every = F.greatest(F.lit(1), F.floor(F.lit(GRID * target_rows) / F.col("_n"))).cast("int")
+    cuts = cuts.select(*keys, every.alias("_every"), "_grid").select(*keys, F.array_distinct(F.filter(
+        "_grid", lambda x, i: (i + 1) % F.col("_every") == 0)).alias("_cuts"))
+    path = run_dir(df.sparkSession, "key-ranges")
+    cuts.write.mode("overwrite").parquet(path)
+    cuts = broadcast_if_small(df.sparkSession.read.schema(cuts.schema).parquet(path))
+    tagged = join_null_safe(df, cuts, keys, "left") if keys else df.join(cuts)  # one row
+    v = _range_value(df, range_col)
+    part = F.when(F.col("_cuts").isNull(), F.lit(0)).otherwise(F.size(F.filter("_cuts", lambda c: c < v)) + 1)
+    return tagged.withColumn(PART, part.cast("bigint")).drop("_cuts"), True
 
 
 def _part_window(keys: list[str], order: list[Column]):

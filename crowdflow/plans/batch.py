@@ -19,7 +19,7 @@ from crowdflow.operators import thresholds as th
 from crowdflow.operators import traffic as tr
 from crowdflow.operators.dedup import dedup_events
 from crowdflow.session import run_dir
-from crowdflow.sinks.merge import merge_keyed
+from crowdflow.sinks.logs import KeyedTable
 from crowdflow.sources import gate
 from crowdflow.sources.tables import read_events, read_gate_messages, read_table, read_thresholds
 from crowdflow.sources.wire import encode_events, publish_events
@@ -287,6 +287,16 @@ def route_counts(spark: SparkSession, folder: str) -> DataFrame:
     return rp.route_counts(routes(spark, folder))
 
 
+def stay_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Stays more than twice as long as the 99th percentile of their area."""
+    return rp.stay_outliers(stays(spark, folder))
+
+
+def stay_length_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and median length of stays per area and hour of entry."""
+    return rp.stay_length_by_hour(stays(spark, folder))
+
+
 def stay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Exact median and 90th percentile of stay minutes per area."""
     return rp.stay_quantiles(stays(spark, folder))
@@ -309,22 +319,36 @@ def daily_unique_visitors_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- merges into the keyed result tables -----------------------------------------------
 
+def _upserted(spark: SparkSession, prior: DataFrame, fresh: DataFrame, keys: list[str], delete_col: str | None = None) -> DataFrame:
+    """Write a keyed table with its prior contents, upsert the fresh rows into it and return what it then holds."""
+    table = KeyedTable(run_dir(spark, "upsert") + "/table", keys, prior.columns)
+    table.seed(prior)
+    table.upsert(fresh, 0, delete_col)
+    return table.read(spark)
+
+
 def sink_upsert_occupancy(spark: SparkSession, folder: str) -> DataFrame:
-    """The occupancy table after merging fresh occupancy by area."""
-    fresh = occupancy(spark, folder).where(F.col("area_id").isNotNull())
-    return merge_keyed(read_table(spark, folder, "area_stats_sink"), fresh, ["area_id"])
+    """The occupancy table after upserting fresh occupancy by area."""
+    return _upserted(spark, read_table(spark, folder, "area_stats_sink"), occupancy(spark, folder), ["area_id"])
 
 
 def sink_upsert_traffic(spark: SparkSession, folder: str) -> DataFrame:
-    """The traffic table after merging fresh per-minute traffic by area and window."""
-    fresh = traffic_per_minute(spark, folder).where(F.col("area_id").isNotNull())
-    return merge_keyed(read_table(spark, folder, "traffic_sink"), fresh, ["area_id", "window_end"])
+    """The traffic table after upserting fresh per-minute traffic by area and window."""
+    prior = read_table(spark, folder, "traffic_sink")
+    return _upserted(spark, prior, traffic_per_minute(spark, folder), ["area_id", "window_end"])
 
 
 def sink_alert_retraction(spark: SparkSession, folder: str, as_of: str = ALERT_CLOCK) -> DataFrame:
-    """The alert table after merging current alerts and deleting cleared areas."""
+    """The alert table after upserting current alerts and deleting cleared areas."""
     changes = al.alert_changes(thresholds_join(spark, folder), F.lit(as_of).cast("timestamp"))
-    return merge_keyed(read_table(spark, folder, "alert_sink"), changes, ["area_id"], delete_col="_delete")
+    return _upserted(spark, read_table(spark, folder, "alert_sink"), changes, ["area_id"], "_delete")
+
+
+def seed_area_limits(spark: SparkSession, folder: str) -> DataFrame:
+    """The limits table after adding the default limits of areas that have no row yet."""
+    prior = read_thresholds(spark, folder)
+    missing = th.default_thresholds(spark).join(prior.select("area_id"), "area_id", "left_anti")
+    return _upserted(spark, prior, missing, ["area_id"])
 
 
 def event_replay_publish(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

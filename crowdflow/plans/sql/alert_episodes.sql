@@ -9,10 +9,10 @@ WITH ev AS (
         FROM ev WHERE area_id IS NOT NULL) e
 ), lv AS (
   SELECT r.*, coalesce(t.warning_threshold, 99999) AS w, coalesce(t.alert_threshold, 999999) AS a,
-         CASE WHEN n > coalesce(t.alert_threshold, 999999) THEN '红色警戒'
-              WHEN n > coalesce(t.warning_threshold, 99999) THEN '黄色拥堵' END AS level,
-         CASE WHEN n_before > coalesce(t.alert_threshold, 999999) THEN '红色警戒'
-              WHEN n_before > coalesce(t.warning_threshold, 99999) THEN '黄色拥堵' END AS level_before
+         CASE WHEN n <= coalesce(t.warning_threshold, 99999) THEN NULL
+              WHEN n > coalesce(t.alert_threshold, 999999) THEN '红色警戒' ELSE '黄色拥堵' END AS level,
+         CASE WHEN n_before <= coalesce(t.warning_threshold, 99999) THEN NULL
+              WHEN n_before > coalesce(t.alert_threshold, 999999) THEN '红色警戒' ELSE '黄色拥堵' END AS level_before
   FROM run r LEFT JOIN area_thresholds t ON r.area_id = t.area_id
 ), ep AS (
   SELECT *, sum(CASE WHEN level IS NOT NULL AND level_before IS NULL THEN 1 ELSE 0 END)

@@ -18,7 +18,7 @@ from crowdflow.sinks.logs import KeyedTable, read_log
 from crowdflow.session import run_dir
 from crowdflow.sources import gate
 from crowdflow.sources.streams import read_event_stream, read_gate_stream
-from crowdflow.sources.tables import read_table, read_thresholds
+from crowdflow.sources.tables import read_table, read_thresholds, table_path
 from crowdflow.streaming import jobs
 
 DRAIN = {"availableNow": True}
@@ -196,42 +196,55 @@ def route_job(spark: SparkSession, source: str, glob: str | None = None, per_tri
 
 # --- (spark, folder) forms over the stored tables, delivered as one batch ---------------
 
+def _stored(spark: SparkSession, folder: str, name: str) -> tuple[str, str | None]:
+    """Where to stream a stored table from: its folder of part files, or the file of its name beside others."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+    status = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path)
+    return (table_path(folder, name), None) if status.isDirectory() else (folder, f"{name}.parquet")
+
+
+def _with_tables(job, spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Run a job that also reads small tables of ``folder``."""
+    source, glob = _stored(spark, folder, name)
+    return job(spark, source, folder, glob)
+
+
 def stream_event_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The stored gate messages decoded through the streaming path."""
-    return event_scan(spark, folder, "gate_messages.parquet")
+    return event_scan(spark, *_stored(spark, folder, "gate_messages"))
 
 
 def stream_event_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """The stored events de-duplicated through the streaming path."""
-    return event_dedup(spark, folder, "visitor_events.parquet")
+    return event_dedup(spark, *_stored(spark, folder, "visitor_events"))
 
 
 def stream_occupancy(spark: SparkSession, folder: str) -> DataFrame:
     """Occupancy over the stored events through the streaming path."""
-    return occupancy(spark, folder, "visitor_events.parquet")
+    return occupancy(spark, *_stored(spark, folder, "visitor_events"))
 
 
 def stream_park_occupancy(spark: SparkSession, folder: str) -> DataFrame:
     """Park total over the stored events through the streaming path."""
-    return occupancy(spark, folder, "visitor_events.parquet", park=True)
+    return occupancy(spark, *_stored(spark, folder, "visitor_events"), park=True)
 
 
 def stream_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Current alerts over the stored events through the streaming path."""
-    return alerts(spark, folder, folder, "visitor_events.parquet")
+    return _with_tables(alerts, spark, folder, "visitor_events")
 
 
 def event_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     """Typed events with seq from the stored gate messages through the ingest job."""
-    events, _ = ingest(spark, folder, "gate_messages.parquet")
+    events, _ = ingest(spark, *_stored(spark, folder, "gate_messages"))
     return events
 
 
 def occupancy_job_stored(spark: SparkSession, folder: str) -> DataFrame:
     """The occupancy job over the stored gate messages and prior table."""
-    return occupancy_job(spark, folder, folder, "gate_messages.parquet")
+    return _with_tables(occupancy_job, spark, folder, "gate_messages")
 
 
 def alert_job_stored(spark: SparkSession, folder: str) -> DataFrame:
     """The alert job over the stored gate messages and prior table."""
-    return alert_job(spark, folder, folder, "gate_messages.parquet")
+    return _with_tables(alert_job, spark, folder, "gate_messages")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -62,6 +61,6 @@ def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of a job, inside the shared folder."""
     base = shared_dir(spark)
     folder = f"{base}/crowdflow/{name}-{uuid.uuid4().hex[:12]}"
-    if folder.startswith("/") or folder.startswith("file:"):
-        os.makedirs(folder.removeprefix("file:"), exist_ok=True)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
     return folder

@@ -1,9 +1,9 @@
 """Exactly-once result tables written from ``foreachBatch``.
 
-Each micro-batch writes into its own folder ``_batch=<id>``.  A batch
-re-delivered after a restart finds its folder complete (Spark's ``_SUCCESS``
-marker is written last) and is skipped, because the replay has the same
-rows; nothing already written is removed.  Two table shapes are built on that:
+Each attempt at a micro-batch writes into its own folder ``_batch=<id>/_try=<n>``, which counts once Spark has put
+its ``_SUCCESS`` marker there. A batch re-delivered after a restart is skipped if an attempt is complete, and written
+again beside the unfinished one if not; readers see complete attempts only, and nothing written is removed. Two
+table shapes are built on that:
 
 * an append log (stays, moves, quarantined messages): all batches together;
 * a keyed table (occupancy, alerts, traffic): each batch holds absolute rows
@@ -13,38 +13,48 @@ rows; nothing already written is removed.  Two table shapes are built on that:
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH = "_batch"
+TRY = "_try"
 SEED_BATCH = -1
+MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
-def _complete(spark: SparkSession, folder: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
-    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+def _complete(spark: SparkSession, path: str, batch: str = "*") -> list[str]:
+    """Folders of complete attempts, one for each batch."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{BATCH}={batch}/{TRY}=*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    folders = sorted(str(f.getPath().getParent()) for f in found)
+    return list({f.rpartition("/")[0]: f for f in reversed(folders)}.values())
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows once; a replay of a completed batch id is skipped."""
-    folder = f"{path.rstrip('/')}/{BATCH}={batch_id}"
-    if _complete(df.sparkSession, folder):
+    if _complete(df.sparkSession, path, str(batch_id)):
         # The batch must still run to its end: streaming state commits as it is computed.
         df.write.format("noop").mode("overwrite").save()
         return
-    df.write.mode("append").parquet(folder)
+    df.write.option(MARKER, "true").parquet(f"{path.rstrip('/')}/{BATCH}={batch_id}/{TRY}={uuid.uuid4().hex}")
+
+
+def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
+    """All rows of complete batches with their ``_batch``, or None before the first."""
+    folders = _complete(spark, path)
+    return spark.read.option("basePath", path).parquet(*folders).drop(TRY) if folders else None
 
 
 def read_log(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """All rows appended so far (empty with ``schema`` when nothing was written yet)."""
-    try:
-        return spark.read.parquet(path).drop(BATCH)
-    except AnalysisException as missing:
-        if schema is None or "PATH_NOT_FOUND" not in str(missing.getCondition() or missing):
-            raise
-        return spark.createDataFrame([], schema)
+    rows = read_batches(spark, path)
+    if rows is not None:
+        return rows.drop(BATCH)
+    if schema is None:
+        raise FileNotFoundError(f"no complete batch in {path}")
+    return spark.createDataFrame([], schema)
 
 
 class KeyedTable:
@@ -69,7 +79,9 @@ class KeyedTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current table: the newest row per key, without deleted keys."""
-        log = spark.read.parquet(self.path)
-        newest = Window.partitionBy(*self.keys).orderBy(F.desc(BATCH))
-        latest = log.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1)
-        return latest.where(~F.col("_delete")).select(*self.columns)
+        log = read_batches(spark, self.path)
+        if log is None:
+            raise FileNotFoundError(f"no complete batch in {self.path}")
+        # The newest row of each key, found by a partial aggregate before the shuffle.
+        newest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*self.columns, "_delete"), BATCH).alias("row"))
+        return newest.where(~F.col("row._delete")).select("row.*").select(*self.columns)

@@ -18,12 +18,16 @@ from crowdflow.schemas import WIRE_EVENT
 
 _TIME_TEXT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z?$"
 _OBJECT_START = r"^\s*\{"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _PARSE = StructType(WIRE_EVENT.fields + [StructField("_corrupt", StringType())])
 
 
 def _parse(text: Column) -> tuple[Column, Column, Column]:
     """Returns (parsed struct, event_time, is_decodable) for a payload text column."""
-    parsed = F.from_json(text, _PARSE, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
+    parsed = F.from_json(text, _PARSE, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", **_STRICT_JSON})
+    # The parser stops at the end of the first object. As the first of two array elements the text must end there.
+    framed = F.from_json(F.concat(F.lit("["), text, F.lit(',"end"]')), "array<string>", _STRICT_JSON)
+    alone = (F.size(framed) == 2) & (F.get(framed, F.lit(1)) == "end")
     ts_text = parsed["event_time"]
     ts = F.try_to_timestamp(F.regexp_replace(ts_text, "Z$", ""), F.lit(WIRE_TIME_FORMAT))
     ts_ok = ts_text.isNull() | (F.regexp_like(ts_text, F.lit(_TIME_TEXT)) & ts.isNotNull())
@@ -32,6 +36,7 @@ def _parse(text: Column) -> tuple[Column, Column, Column]:
         & F.regexp_like(text, F.lit(_OBJECT_START))
         & parsed.isNotNull()
         & parsed["_corrupt"].isNull()
+        & F.coalesce(alone, F.lit(False))
         & F.coalesce(ts_ok, F.lit(False))
     )
     return parsed, ts, decodable
@@ -84,17 +89,15 @@ def quarantine(messages: DataFrame) -> DataFrame:
 def decode_strict(messages: DataFrame) -> DataFrame:
     """Fail-fast decoding: the job stops on the first message that is not decodable.
 
-    The check sits in the projected value rather than in a filter, so the
-    optimizer cannot move it below joins or filters that select the messages.
+    The check is a filter, so it runs whichever columns are read, a plain count included.
     """
     decoded = decode_messages(messages)
     failure = F.raise_error(F.concat(
         F.lit("undecodable gate message at partition "), F.col("msg_partition").cast("string"),
         F.lit(" offset "), F.col("msg_offset").cast("string"),
     ))
-    checked_time = F.when(F.col("corrupt_record").isNotNull(), failure).otherwise(F.col("event_time"))
-    return decoded.select("msg_partition", "msg_offset", checked_time.cast("timestamp").alias("event_time"),
-                          "area_id", "action", "user_id")
+    checked = F.when(F.col("corrupt_record").isNotNull(), failure.cast("boolean")).otherwise(F.lit(True))
+    return decoded.where(checked).drop("corrupt_record")
 
 
 def with_arrival_seq(events: DataFrame) -> DataFrame:

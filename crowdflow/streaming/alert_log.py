@@ -17,7 +17,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from crowdflow.functions.columns import alert_message, signed_delta
-from crowdflow.functions.constants import RED, YELLOW
+from crowdflow.functions.constants import RED, WATERMARK_DELAY, YELLOW
 from crowdflow.operators.thresholds import join_thresholds
 
 STATE = StructType([StructField("state", StringType())])
@@ -31,7 +31,7 @@ CHANGES = StructType([
 ])
 
 
-def stream_alert_log(events: DataFrame, thresholds: DataFrame, delay: str | None = "5 seconds") -> DataFrame:
+def stream_alert_log(events: DataFrame, thresholds: DataFrame, delay: str | None = WATERMARK_DELAY) -> DataFrame:
     """Appends one row each time an area's level rises or changes to yellow or red.
 
     ``delay=None`` when ``events`` already carries an event-time watermark.
@@ -47,11 +47,9 @@ def stream_alert_log(events: DataFrame, thresholds: DataFrame, delay: str | None
 
     # Nested so the function ships to Python workers by value.
     def level_of(n: int, warning: int, alert: int):
-        if n > alert:
-            return red
-        if n > warning:
-            return yellow
-        return None
+        if n <= warning:
+            return None
+        return red if n > alert else yellow
 
     def track(key, batches, state):
         saved = json.loads(state.get[0]) if state.exists else {"rows": [], "s": 0, "level": None}

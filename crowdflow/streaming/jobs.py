@@ -59,26 +59,25 @@ def with_event_time(events: DataFrame, delay: str = WATERMARK_DELAY) -> DataFram
     return events.withWatermark("event_time", delay)
 
 
-def exactly_once_dedup(events: DataFrame, horizon: str = "1 hour") -> DataFrame:
-    """Copies by ``seq`` removed without dropping late events.
+def exactly_once_dedup(events: DataFrame, horizon: str | None = None) -> DataFrame:
+    """Copies by ``seq`` removed without dropping late events, however late a copy comes.
 
-    State is bounded by a watermark on arrival time (see
-    ``stream_dedup_by_arrival``), so it holds the events of the last
-    ``horizon`` of arrivals rather than every event ever seen.
+    That keeps the ``seq`` of every event in state. Where copies are known to come within a ``horizon`` such as
+    ``1 hour``, it bounds the state to the events of that time (see ``stream_dedup_by_arrival``).
     """
-    return stream_dedup_by_arrival(events, horizon)
+    return events.dropDuplicates(["seq"]) if horizon is None else stream_dedup_by_arrival(events, horizon)
 
 
 # --- jobs over typed events ------------------------------------------------------------
 
 def start_occupancy(events: DataFrame, table: KeyedTable, checkpoint: str, trigger: dict | None = None,
-                    park: KeyedTable | None = None, dedup: bool = True) -> StreamingQuery:
+                    park: KeyedTable | None = None, dedup: bool = True, horizon: str | None = None) -> StreamingQuery:
     """Floored occupancy per area, upserted after every micro-batch for the areas it changed.
 
     With ``park``, the park total is recomputed from the stored area table in
     the same batch (a chained aggregate is not allowed on an update stream).
     """
-    source = exactly_once_dedup(events) if dedup else events
+    source = exactly_once_dedup(events, horizon) if dedup else events
     occ = oc.occupancy(source)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -113,13 +112,13 @@ def start_traffic(events: DataFrame, log_path: str, checkpoint: str, trigger: di
 
 
 def start_alerts(events: DataFrame, thresholds: DataFrame, table: KeyedTable, checkpoint: str,
-                 trigger: dict | None = None, dedup: bool = True, clock=None) -> StreamingQuery:
+                 trigger: dict | None = None, dedup: bool = True, clock=None, horizon: str | None = None) -> StreamingQuery:
     """Current alert per area; an area that is no longer crowded has its row deleted.
 
     Every area the batch changed is sent to the sink, crowded or not, because a
     filter before an update sink would leave stale alerts behind.
     """
-    source = exactly_once_dedup(events) if dedup else events
+    source = exactly_once_dedup(events, horizon) if dedup else events
     occ = oc.occupancy(source)
 
     def sink(batch: DataFrame, batch_id: int) -> None:

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crowdflow.sinks.logs import BATCH, write_batch
+from crowdflow.functions.constants import WATERMARK_DELAY
+from crowdflow.sinks.logs import BATCH, read_batches, write_batch
 from crowdflow.streaming.jobs import use_rocksdb_state
 
 
@@ -28,7 +29,7 @@ def _delay_us(delay: str) -> int:
 
 
 def start_late_output(events: DataFrame, log_path: str, checkpoint: str, trigger: dict,
-                      delay: str = "5 seconds") -> StreamingQuery:
+                      delay: str = WATERMARK_DELAY) -> StreamingQuery:
     """Writes the rows a ``delay`` watermark leaves out, one per ``seq``, to ``log_path``."""
     stats_path = log_path.rstrip("/") + "_batches"
     delay_us = _delay_us(delay)
@@ -37,14 +38,15 @@ def start_late_output(events: DataFrame, log_path: str, checkpoint: str, trigger
         spark = batch.sparkSession
         stats = batch.agg(F.max(F.unix_micros("event_time")).alias("max_t"), F.max("seq").alias("max_seq"))
         write_batch(stats, stats_path, batch_id)
-        earlier = spark.read.parquet(stats_path).where(F.col(BATCH) < batch_id)
+        earlier = read_batches(spark, stats_path).where(F.col(BATCH) < batch_id)
         bounds = earlier.agg(
             F.max(F.when(F.col(BATCH) < batch_id - 1, F.col("max_t"))).alias("t"),
             F.max("max_seq").alias("seq")).first()
         if bounds["t"] is None:
             write_batch(batch.limit(0), log_path, batch_id)
             return
-        watermark = bounds["t"] - delay_us
+        # Spark keeps its watermark in whole milliseconds.
+        watermark = (bounds["t"] // 1000 - delay_us // 1000) * 1000
         late = batch.where((F.unix_micros("event_time") <= F.lit(watermark))
                            & (F.col("seq") > F.lit(bounds["seq"])))
         write_batch(late.dropDuplicates(["seq"]), log_path, batch_id)

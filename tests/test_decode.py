@@ -105,3 +105,26 @@ def test_arrival_seq_is_unique_and_follows_offsets(spark, sf001):
     w = Window.partitionBy("msg_partition").orderBy("msg_offset")
     out_of_order = msgs.withColumn("prev", F.lag("seq").over(w)).where(F.col("prev") >= F.col("seq")).count()
     assert out_of_order == 0
+
+
+def test_broken_json_is_a_corrupt_record(spark):
+    good = '{"event_time":"2026-04-03T10:00:00.123","area_id":"A","action":"in","user_id":"u"}'
+    broken = [good + " x", good + good, good.replace('"', "'"), '{"area_id":NaN}', good + "]", good + ",1"]  # made up
+    messages = spark.createDataFrame([(0, i, t.encode()) for i, t in enumerate([good, good + " \n", *broken])],
+                                     "msg_partition int, msg_offset bigint, msg_value binary")
+    found = {r.msg_offset: r.corrupt_record for r in gate.decode_messages(messages).collect()}
+    assert found == {0: None, 1: None} | {i + 2: t for i, t in enumerate(broken)}
+    for read in (lambda d: d.count(), lambda d: d.select("area_id").collect()):
+        try:
+            read(gate.decode_strict(messages))
+        except Exception as error:
+            assert "undecodable" in str(error)
+        else:
+            raise AssertionError("strict decoding went on")
+
+
+def test_levels_where_the_warning_limit_is_above_the_alert_limit(spark):
+    from crowdflow.functions.columns import level_or_none
+
+    rows = spark.range(1, 6).select("id", level_or_none("id", F.lit(3), F.lit(1)).alias("level")).collect()
+    assert [r.level is not None for r in rows] == [False, False, False, True, True]

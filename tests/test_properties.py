@@ -97,3 +97,18 @@ def test_running_occupancy_and_lateness_match_brute_force(spark, raw, target):
     assert all(v >= 0 for v in got.values())
     late = sorted(r.seq for r in rp.late_events(ev, target_rows=target).collect())
     assert late == brute_late(rows)
+
+
+def test_hot_keys_are_cut_by_rows_whatever_their_values(spark):
+    from pyspark.sql import functions as F
+
+    from crowdflow.operators.sequence import PART, split_hot_keys
+
+    even = spark.range(20_000).select(F.lit("even").alias("k"), F.col("id").alias("v"))
+    outlier = spark.range(20_000).select(F.lit("far").alias("k"), F.when(F.col("id") == 0, 10**15).otherwise(F.col("id")).alias("v"))
+    many = spark.range(5_000 * 3).select(F.concat(F.lit("m"), F.col("id") % 5_000).alias("k"), F.col("id").alias("v"))
+    tagged, split = split_hot_keys(even.union(outlier), ["k"], "v", 1000)
+    assert split and tagged.groupBy("k", PART).count().agg(F.max("count")).first()[0] <= 2000
+    assert tagged.count() == 40_000
+    tagged, _ = split_hot_keys(many, ["k"], "v", 1)
+    assert tagged.where(F.col(PART) == 0).isEmpty()

@@ -52,3 +52,14 @@ def test_append_log_skips_a_replayed_batch(spark):
     write_batch(df.limit(1), path, 1)
     write_batch(df.limit(1), path, 1)
     assert read_log(spark, path).count() == 4
+
+
+def test_a_half_written_batch_is_delivered_again_once(spark):
+    path = tempfile.mkdtemp(prefix="crowdflow-test-log-") + "/log"
+    df = spark.range(3)
+    # What a crash leaves: rows without the marker of a finished write.
+    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/_batch=0/_try=crashed")
+    assert read_log(spark, path, df.schema).count() == 0
+    write_batch(df, path, 0)
+    write_batch(df, path, 0)
+    assert rows(read_log(spark, path)) == [(0,), (1,), (2,)]
