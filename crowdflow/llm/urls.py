@@ -90,7 +90,8 @@ def filter_urls(pages: DataFrame, labelled: DataFrame, rules: dict[str, str], mi
     learned = stored(mine_rules(known, min_support, min_pages, min_confidence), "url-rules")
     all_pages = parsed(pages, "page_id").withColumn("id", F.xxhash64("tokens"))
     kinds = all_pages.groupBy("id").agg(F.first("tokens").alias("tokens"))
-    blocked = matched_rules(kinds, learned).select("id").distinct().withColumn("hit", F.lit(True))
+    # Stored, so that Spark knows its size and need not shuffle all pages by their tokens where few match.
+    blocked = stored(matched_rules(kinds, learned).select("id").distinct(), "matched-urls").withColumn("hit", F.lit(True))
     rule = fixed_rule(F.col("host"), F.col("path"), rules)
     verdicts = reduce(lambda c, v: c.when(F.col("rule") == v[0], v[1]), rules.items(), F.when(F.lit(False), ""))
     out = all_pages.join(blocked, "id", "left").withColumn("rule", rule).withColumn("learned", F.coalesce("hit", F.lit(False)))
