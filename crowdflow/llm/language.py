@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crowdflow.operators.joins import broadcast_if_small
+
 UNKNOWN = "und"
 STEPS = 64
 HIDDEN = 8
@@ -134,7 +136,7 @@ def training_pieces(docs: DataFrame, sample: int, pieces: int) -> DataFrame:
     rank = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003
     size = F.greatest(F.octet_length("text") - STEPS, F.lit(0)) + 1
     starts = F.array(*[F.pmod(F.xxhash64("doc_id", F.lit(i)), size) + 1 for i in range(pieces)])
-    return (docs.join(share, "lang").where(rank < F.col("share")).withColumn("start", F.explode(starts))
+    return (docs.join(broadcast_if_small(share), "lang").where(rank < F.col("share")).withColumn("start", F.explode(starts))
             .select("doc_id", "start", "lang", F.substring(F.col("text").cast("binary"), F.col("start").cast("int"), F.lit(STEPS)).alias("piece")))
 
 
