@@ -39,5 +39,6 @@ MESSAGE_PARTS = ("【", "】区域: ", ", 当前人数: ", ", 已超过阈值: "
 WIRE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS"
 
 # Tolerated disorder of the event stream.
+LATE_AFTER = "5 seconds"
 # Rows exactly 5 s behind still count, but Spark drops rows at the watermark, so it trails by one more millisecond.
 WATERMARK_DELAY = "5001 milliseconds"

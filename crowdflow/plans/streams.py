@@ -90,6 +90,13 @@ def traffic(spark: SparkSession, source: str, glob: str | None = None, per_trigg
     return read_log(spark, f"{out}/traffic", schemas.TRAFFIC)
 
 
+def late_data(spark: SparkSession, source: str, glob: str | None = None, per_trigger: int | None = None) -> DataFrame:
+    """Events that the per-minute traffic count left out as late, one row for each."""
+    out = run_dir(spark, "late-data")
+    drain(jobs.start_traffic(_events(spark, source, glob, per_trigger), f"{out}/traffic", f"{out}/checkpoint", DRAIN))
+    return read_log(spark, jobs.late_path(f"{out}/traffic"), schemas.EVENT)
+
+
 def stays(spark: SparkSession, source: str, glob: str | None = None, per_trigger: int | None = None,
           out: str | None = None) -> DataFrame:
     """Stays found in an event stream, including pairs spanning micro-batches."""
@@ -163,7 +170,7 @@ def traffic_job(spark: SparkSession, source: str, folder: str, glob: str | None
     table = KeyedTable(f"{out}/traffic", ["area_id", "window_end"], [f.name for f in schemas.TRAFFIC.fields])
     table.seed(read_table(spark, folder, "traffic_sink"))
     events = jobs.gate_events(_messages(spark, source, glob, per_trigger))
-    drain(jobs.start_traffic(events, f"{out}/unused", f"{out}/checkpoint", DRAIN, dedup=False, table=table),
+    drain(jobs.start_traffic(events, f"{out}/traffic_log", f"{out}/checkpoint", DRAIN, dedup=False, table=table),
           _quarantine(spark, source, glob, per_trigger, out))
     return table.read(spark)
 

@@ -47,6 +47,12 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.option("basePath", path).parquet(*folders).drop(TRY) if folders else None
 
 
+def read_batch(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """The rows of one complete batch, or None if there is none."""
+    folders = _complete(spark, path, str(batch_id))
+    return spark.read.parquet(*folders) if folders else None
+
+
 def read_log(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """All rows appended so far (empty with ``schema`` when nothing was written yet)."""
     rows = read_batches(spark, path)

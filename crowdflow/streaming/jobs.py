@@ -15,16 +15,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crowdflow.functions.columns import is_entry, is_exit
-from crowdflow.functions.constants import WATERMARK_DELAY
+from crowdflow.functions.constants import LATE_AFTER, WATERMARK_DELAY
 from crowdflow.operators import alerts as al
 from crowdflow.operators import occupancy as oc
 from crowdflow.operators import thresholds as th
-from crowdflow.operators import traffic as tr
 from crowdflow.operators.dedup import stream_dedup, stream_dedup_by_arrival
 from crowdflow.sinks.logs import KeyedTable, write_batch
 from crowdflow.sources import gate
 from crowdflow.streaming.alert_log import stream_alert_log
 from crowdflow.streaming.pairs import stream_pairs
+from crowdflow.streaming.windows import closed_windows
 
 LIVE = {"processingTime": "10 seconds"}
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -50,15 +50,6 @@ def _start(df: DataFrame, mode: str, sink, checkpoint: str, trigger: dict | None
     return writer.trigger(**(trigger or LIVE)).start()
 
 
-def with_event_time(events: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
-    """Tolerate ``delay`` of disorder on ``event_time``.
-
-    Windows close and pair state is released once the watermark passes; the
-    unwindowed totals keep counting late rows.
-    """
-    return events.withWatermark("event_time", delay)
-
-
 def exactly_once_dedup(events: DataFrame, horizon: str | None = None) -> DataFrame:
     """Copies by ``seq`` removed without dropping late events, however late a copy comes.
 
@@ -91,24 +82,30 @@ def start_occupancy(events: DataFrame, table: KeyedTable, checkpoint: str, trigg
 
 
 def start_traffic(events: DataFrame, log_path: str, checkpoint: str, trigger: dict | None = None,
-                  size: str = "1 minute", delay: str = WATERMARK_DELAY, dedup: bool = True,
-                  table: KeyedTable | None = None) -> StreamingQuery:
+                  size: str = "1 minute", delay: str = LATE_AFTER, dedup: bool = True,
+                  table: KeyedTable | None = None, horizon: str | None = None) -> StreamingQuery:
     """Entries and exits per area and window, each window written once it closes.
 
-    Rows behind the watermark are dropped (copies too, by ``seq`` within the
-    watermark).  Closed windows are appended to ``log_path`` or, with
-    ``table``, upserted into it by (area_id, window_end).
+    Events more than ``delay`` behind are not counted but appended to the log ``<log_path>_late``, so none is lost
+    unnoticed. Copies by ``seq`` count once.  Closed windows are appended to ``log_path`` or, with
+    ``table``, upserted into it by (area_id, window_end). Open windows lie beside the checkpoint.
     """
-    source = stream_dedup(events, delay) if dedup else events.withWatermark("event_time", delay)
-    counts = tr.traffic(source, size)
+    source = exactly_once_dedup(events, horizon) if dedup else events
+    carried, late = checkpoint.rstrip("/") + "_windows", late_path(log_path)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        closed = closed_windows(batch, batch_id, carried, late, size, delay)
         if table is not None:
-            table.upsert(batch.where(F.col("area_id").isNotNull()), batch_id)
+            table.upsert(closed.where(F.col("area_id").isNotNull()), batch_id)
         else:
-            write_batch(batch, log_path, batch_id)
+            write_batch(closed, log_path, batch_id)
+
+    return _start(source, "append", sink, checkpoint, trigger, "traffic")
+
 
-    return _start(counts, "append", sink, checkpoint, trigger, "traffic")
+def late_path(log_path: str) -> str:
+    """Where the traffic job lists the late events of the log at ``log_path``."""
+    return log_path.rstrip("/") + "_late"
 
 
 def start_alerts(events: DataFrame, thresholds: DataFrame, table: KeyedTable, checkpoint: str,

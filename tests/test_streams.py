@@ -21,7 +21,6 @@ from crowdflow.plans import streams
 from crowdflow.sinks.logs import read_log
 from crowdflow.sources.streams import read_event_stream
 from crowdflow.streaming import jobs
-from crowdflow.streaming.late import start_late_output
 from tests.golden import EVENTS, events_df, limits_df
 
 MARKER = (-1, dt.datetime(2100, 1, 1), None, None, None)
@@ -65,29 +64,27 @@ def test_stream_occupancy_and_alerts(spark, golden_source):
     assert as_set(occ, ["area_id", "current_visitors"]) == [("A", 0), ("B", 2), ("C", 0)]
 
 
-def test_late_rows_and_counted_rows_cover_every_event(spark):
+def test_every_event_is_counted_or_listed_as_late(spark):
     t = lambda s: dt.datetime.fromisoformat(f"2025-01-01 10:{s}")
-    # Made-up deliveries: the row at 10:00:20 arrives two batches after the watermark passed it.
+    # Made-up deliveries. The newest event time is 10:01:31.000400 when the third arrives: seq 5 is exactly 5 s
+    # behind it and counts, seq 6 is a microsecond later than that, seq 7 a microsecond earlier and late.
     batches = [
         [(1, t("00:10"), "A", "in", "u"), (2, t("01:30"), "A", "in", "u")],
-        [(3, t("01:31"), "A", "out", "u"), (3, t("01:31"), "A", "out", "u")],
-        [(4, t("00:20"), "A", "in", "u"), (5, t("01:05"), "A", "in", "u")],
-        [(6, t("03:00"), "A", "in", "u")],
+        [(3, t("01:31.000400"), "A", "out", "u"), (3, t("01:31.000400"), "A", "out", "u")],
+        [(4, t("00:20"), "A", "in", "u"), (5, t("01:26.000400"), "A", "in", "u"), (6, t("01:26.000401"), "B", "in", "u"),
+         (7, t("01:26.000399"), "A", "in", "u"), (1, t("00:10"), "A", "in", "u")],
+        [(8, t("03:00"), "A", "in", "u"), (4, t("00:20"), "A", "in", "u")],
         [MARKER],
     ]
     source = deliver(spark, batches)
     out = tempfile.mkdtemp(prefix="crowdflow-test-out-")
-    counted = jobs.start_traffic(read_event_stream(spark, source, 1), f"{out}/traffic", f"{out}/ck1", streams.DRAIN)
-    late = start_late_output(read_event_stream(spark, source, 1), f"{out}/late", f"{out}/ck2", streams.DRAIN)
-    streams.drain(counted, late)
-    late_rows = read_log(spark, f"{out}/late", schemas.EVENT).where(F.col("seq") >= 0)
-    late_seqs = sorted(r.seq for r in late_rows.collect())
-    assert 4 in late_seqs and set(late_seqs) <= {4, 5}
+    streams.drain(jobs.start_traffic(read_event_stream(spark, source, 1), f"{out}/traffic", f"{out}/ck", streams.DRAIN))
+    late = read_log(spark, jobs.late_path(f"{out}/traffic"), schemas.EVENT)
+    assert sorted(r.seq for r in late.collect()) == [4, 7]
     everything = events_df(spark, [r for b in batches[:-1] for r in b]).dropDuplicates(["seq"])
-    kept = everything.join(late_rows.select("seq"), "seq", "left_anti")
-    expected = as_set(tr.traffic(kept), ["area_id", "window_end", "in_count", "out_count"])
-    got = as_set(read_log(spark, f"{out}/traffic", schemas.TRAFFIC), ["area_id", "window_end", "in_count", "out_count"])
-    assert got == expected
+    kept = everything.join(late.select("seq"), "seq", "left_anti")
+    cols = ["area_id", "window_end", "in_count", "out_count"]
+    assert as_set(read_log(spark, f"{out}/traffic", schemas.TRAFFIC), cols) == as_set(tr.traffic(kept), cols)
 
 
 def test_stream_alert_log_equals_batch(spark, golden_source):
