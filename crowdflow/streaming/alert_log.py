@@ -1,82 +1,50 @@
-"""Alert history on a stream: ordered running totals per area in state.
+"""Alert history on a stream, computed batch by batch with the operators of the batch history.
 
-Per area the state keeps the running net total, the level after the last
-released event and the rows not yet behind the watermark.  Released rows are
-taken in (event_time, seq) order, so each level change is emitted exactly once
-and in event-time order, as the batch history computes it.
+An event is released once only late ones could still come before it. Each micro-batch stores the events it released
+and those still waiting; the next one starts from them, with a single opening row for the total of each area. So a
+busy area is ordered by Spark's windows, split into ranges where it is hot, and each level change is logged once.
 """
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from crowdflow.functions.columns import alert_message, signed_delta
-from crowdflow.functions.constants import RED, WATERMARK_DELAY, YELLOW
+from crowdflow.functions.columns import floored, signed_delta
+from crowdflow.operators.alerts import level_changes
+from crowdflow.operators.sequence import running_totals
 from crowdflow.operators.thresholds import join_thresholds
+from crowdflow.sinks.logs import read_batch, write_batch
+from crowdflow.streaming.windows import split_late
 
-STATE = StructType([StructField("state", StringType())])
-CHANGES = StructType([
-    StructField("area_id", StringType()),
-    StructField("_t", LongType()),
-    StructField("current_visitors", LongType()),
-    StructField("alert_level", StringType()),
-    StructField("warning_threshold", LongType()),
-    StructField("alert_threshold", LongType()),
-])
+ROW = ["area_id", "event_time", "seq", "delta", "opening"]
+START = "TIMESTAMP '0001-01-01 00:00:00'"
 
 
-def stream_alert_log(events: DataFrame, thresholds: DataFrame, delay: str | None = WATERMARK_DELAY) -> DataFrame:
-    """Appends one row each time an area's level rises or changes to yellow or red.
+def released_changes(batch: DataFrame, batch_id: int, thresholds: DataFrame, carried: str, delay: str) -> DataFrame:
+    """Alert rows for the events that this batch releases; ``carried`` is the folder of released and waiting events.
 
-    ``delay=None`` when ``events`` already carries an event-time watermark.
+    Events more than ``delay`` behind the newest of earlier batches are left out. Levels follow the limits in
+    ``thresholds`` at the time of the batch. A batch that is delivered again gives the same rows.
     """
-    source = events if delay is None else events.withWatermark("event_time", delay)
-    staged = join_thresholds(source.where(F.col("area_id").isNotNull()), thresholds)
-    staged = staged.select(
-        "area_id", "event_time", F.unix_micros("event_time").alias("_t"), "seq",
-        signed_delta("action").alias("_d"),
-        F.col("warning_threshold").cast("bigint"), F.col("alert_threshold").cast("bigint"))
-    cols = ["_t", "seq", "_d", "warning_threshold", "alert_threshold"]
-    red, yellow = RED, YELLOW
-
-    # Nested so the function ships to Python workers by value.
-    def level_of(n: int, warning: int, alert: int):
-        if n <= warning:
-            return None
-        return red if n > alert else yellow
-
-    def track(key, batches, state):
-        saved = json.loads(state.get[0]) if state.exists else {"rows": [], "s": 0, "level": None}
-        rows = saved["rows"]
-        for pdf in batches:
-            rows.extend([[int(v) for v in r] for r in pdf[cols].itertuples(index=False, name=None)])
-        watermark_us = max(state.getCurrentWatermarkMs(), 0) * 1000
-        rows.sort(key=lambda r: (r[0], r[1]))
-        release = [r for r in rows if r[0] <= watermark_us]
-        keep = [r for r in rows if r[0] > watermark_us]
-        total, level = saved["s"], saved["level"]
-        out = []
-        for t, _seq, d, warning, alert in release:
-            total += d
-            n = max(0, total)
-            new = level_of(n, warning, alert)
-            if new is not None and new != level:
-                out.append((key[0], t, n, new, warning, alert))
-            level = new
-        state.update((json.dumps({"rows": keep, "s": total, "level": level}),))
-        if keep:
-            state.setTimeoutTimestamp(max(r[0] for r in keep) // 1000 + 1)
-        yield pd.DataFrame(out, columns=[f.name for f in CHANGES.fields])
-
-    changes = staged.groupBy("area_id").applyInPandasWithState(
-        track, CHANGES, STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    n = F.col("current_visitors")
-    return changes.select(
-        F.timestamp_micros("_t").alias("alert_time"), "area_id", n, "alert_level",
-        alert_message(F.col("area_id"), n, F.col("warning_threshold"), F.col("alert_threshold")).alias("alert_message"))
+    spark = batch.sparkSession
+    before = read_batch(spark, carried, batch_id - 1)
+    batch = batch.persist()
+    newest, on_time, _ = split_late(batch, before, delay)
+    rows = on_time.select("area_id", "event_time", "seq", signed_delta("action").cast("bigint").alias("delta"),
+                          F.lit(False).alias("opening"))
+    if before is not None:
+        totals = before.where("released").groupBy("area_id").agg(F.sum("delta").alias("delta"))
+        opening = totals.select("area_id", F.expr(START).alias("event_time"), F.lit(0).cast("bigint").alias("seq"),
+                                "delta", F.lit(True).alias("opening"))
+        rows = rows.unionByName(before.where("not released").select(*ROW)).unionByName(opening)
+    # A row without an area keeps the newest time.
+    blank = newest.select(*[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in ROW], "newest")
+    state = rows.where("area_id is not null").join(F.broadcast(newest)).unionByName(blank).withColumn(
+        "released", F.coalesce(F.col("event_time") < F.col("newest") - F.expr(f"INTERVAL {delay}"), F.lit(False)))
+    write_batch(state, carried, batch_id)
+    batch.unpersist()
+    released = read_batch(spark, carried, batch_id).where("released").select(*ROW)
+    run = running_totals(released, ["area_id"], ["event_time", "seq"], {"total": "delta"}).where("not opening")
+    run = run.withColumns({"n": floored("total"), "n_before": floored(F.col("total") - F.col("delta"))})
+    return level_changes(join_thresholds(run, thresholds))

@@ -22,7 +22,7 @@ from crowdflow.operators import thresholds as th
 from crowdflow.operators.dedup import stream_dedup, stream_dedup_by_arrival
 from crowdflow.sinks.logs import KeyedTable, write_batch
 from crowdflow.sources import gate
-from crowdflow.streaming.alert_log import stream_alert_log
+from crowdflow.streaming.alert_log import released_changes
 from crowdflow.streaming.pairs import stream_pairs
 from crowdflow.streaming.windows import closed_windows
 
@@ -158,10 +158,14 @@ def start_append(rows: DataFrame, log_path: str, checkpoint: str, trigger: dict
 
 
 def start_alert_log(events: DataFrame, thresholds: DataFrame, log_path: str, checkpoint: str,
-                    trigger: dict | None = None, delay: str = WATERMARK_DELAY) -> StreamingQuery:
+                    trigger: dict | None = None, delay: str = LATE_AFTER, horizon: str | None = None) -> StreamingQuery:
     """Alert history rows appended as each area's level rises or changes."""
-    rows = stream_alert_log(stream_dedup(events, delay), thresholds, None)
-    return start_append(rows, log_path, checkpoint, trigger, "alert_log")
+    carried = checkpoint.rstrip("/") + "_events"
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write_batch(released_changes(batch, batch_id, thresholds, carried, delay), log_path, batch_id)
+
+    return _start(exactly_once_dedup(events, horizon), "append", sink, checkpoint, trigger, "alert_log")
 
 
 # --- jobs over raw gate messages -------------------------------------------------------
