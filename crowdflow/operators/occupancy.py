@@ -56,6 +56,15 @@ def window_nets(events: DataFrame, size: str) -> DataFrame:
             .select("area_id", F.col("_w.end").alias("window_end"), "net_flow"))
 
 
+def ending_between(windows: DataFrame, since=None, until=None) -> DataFrame:
+    """The windows that end after ``since`` and no later than ``until``; None leaves a side open."""
+    if since is not None:
+        windows = windows.where(F.col("window_end") > F.lit(since).cast("timestamp"))
+    if until is not None:
+        windows = windows.where(F.col("window_end") <= F.lit(until).cast("timestamp"))
+    return windows
+
+
 def occupancy_trend(events: DataFrame, size: str = "1 hour", since=None, until=None) -> DataFrame:
     """Floored cumulative occupancy at the end of each window in which an area had events.
 
@@ -66,14 +75,10 @@ def occupancy_trend(events: DataFrame, size: str = "1 hour", since=None, until=N
     nets = window_nets(events.where(F.col("area_id").isNotNull()), size)
     w = Window.partitionBy("area_id").orderBy("window_end").rowsBetween(Window.unboundedPreceding, 0)
     trend = nets.select("area_id", "window_end", floored(F.sum("net_flow").over(w)).alias("current_visitors"))
-    if since is not None:
-        trend = trend.where(F.col("window_end") > F.lit(since).cast("timestamp"))
-    if until is not None:
-        trend = trend.where(F.col("window_end") <= F.lit(until).cast("timestamp"))
-    return trend
+    return ending_between(trend, since, until)
 
 
-def park_occupancy_trend(events: DataFrame, size: str = "1 hour") -> DataFrame:
+def park_occupancy_trend(events: DataFrame, size: str = "1 hour", since=None, until=None) -> DataFrame:
     """Park total at the end of each window with any event: sum of floored area totals.
 
     Each area contributes its latest floored total, also in windows where it
@@ -87,8 +92,9 @@ def park_occupancy_trend(events: DataFrame, size: str = "1 hour") -> DataFrame:
         (F.col("current_visitors") - F.coalesce(F.lag("current_visitors").over(per_area), F.lit(0))).alias("_d"),
     )
     steps = change.groupBy("window_end").agg(F.sum("_d").alias("_d"))
-    return (running_totals(steps, [], ["window_end"], {"total_visitors": "_d"})
-            .select("window_end", F.col("total_visitors").cast("bigint")))
+    # One row for each window of the time span, so a plain window orders them.
+    total = F.sum("_d").over(Window.orderBy("window_end").rowsBetween(Window.unboundedPreceding, 0))
+    return ending_between(steps.select("window_end", total.cast("bigint").alias("total_visitors")), since, until)
 
 
 def running_occupancy(events: DataFrame, target_rows: int | None = None, sizing: DataFrame | None = None) -> DataFrame:

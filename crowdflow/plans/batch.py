@@ -118,14 +118,14 @@ def park_alert(spark: SparkSession, folder: str, park_limit: int = 150) -> DataF
     return oc.park_alert(park_occupancy(spark, folder), park_limit)
 
 
-def occupancy_trend(spark: SparkSession, folder: str) -> DataFrame:
-    """Floored occupancy per area at the end of each hour with events."""
-    return oc.occupancy_trend(events(spark, folder, "event_time", "area_id", "action"), "1 hour")
+def occupancy_trend(spark: SparkSession, folder: str, since=None, until=None) -> DataFrame:
+    """Floored occupancy per area at the end of each hour with events, for hours that end after ``since`` and by ``until``."""
+    return oc.occupancy_trend(events(spark, folder, "event_time", "area_id", "action"), "1 hour", since, until)
 
 
-def park_occupancy_trend(spark: SparkSession, folder: str) -> DataFrame:
-    """Park total at the end of each hour with any event."""
-    return oc.park_occupancy_trend(events(spark, folder, "event_time", "area_id", "action"), "1 hour")
+def park_occupancy_trend(spark: SparkSession, folder: str, since=None, until=None) -> DataFrame:
+    """Park total at the end of each hour with any event, for hours that end after ``since`` and by ``until``."""
+    return oc.park_occupancy_trend(events(spark, folder, "event_time", "area_id", "action"), "1 hour", since, until)
 
 
 def peak_occupancy_daily(spark: SparkSession, folder: str) -> DataFrame:

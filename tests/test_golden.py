@@ -136,3 +136,13 @@ def test_top_paths_matches_direct_count(spark, sf0001):
               .orderBy(F.desc("count"), "path").limit(10).collect())
     got = rp.top_paths(st, 10).collect()
     assert [(list(r.path), r.visits) for r in got] == [(list(r.path), r["count"]) for r in direct]
+
+
+def test_trends_start_and_end_where_asked_but_count_from_the_beginning(spark):
+    # The golden day starts at 10:00; one-minute windows give several points.
+    for trend in (oc.occupancy_trend, oc.park_occupancy_trend):
+        full = trend(events_df(spark), "1 minute").collect()
+        ends = sorted({r.window_end for r in full})
+        part = trend(events_df(spark), "1 minute", ends[0], ends[2]).collect()
+        assert sorted(part, key=str) == sorted((r for r in full if ends[0] < r.window_end <= ends[2]), key=str)
+        assert part
