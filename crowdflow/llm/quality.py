@@ -103,34 +103,35 @@ def certified_cutoffs(labelled: DataFrame, stratum: str, max_loss: float, doubt:
     ``labelled`` has the measures, the stratum and ``quality`` (1 good, 0 bad). A cutoff is certified when
     the exact binomial test shows that it rejects less than its part of ``max_loss`` of good documents.
     ``doubt`` is shared among all tests of all strata (Bonferroni). Among certified cutoffs the one with the
-    most bad documents rejected less ten times the good ones wins; ties go to the mildest. The row with
-    ``pooled`` true is certified over all strata together.
+    most bad documents rejected less ten times the good ones wins; ties go to the mildest.
     """
     rate = max_loss / len(MEASURES)
     hits = [F.struct(F.lit(m).alias("measure"), F.lit(c).alias("cutoff"),
                      F.count_if((F.col("quality") == 1) & (F.col(m) >= c)).alias("good"),
                      F.count_if((F.col("quality") == 0) & (F.col(m) >= c)).alias("bad"))
             for m in MEASURES for c in CUTOFFS]
-    counts = labelled.rollup(stratum).agg(
-        F.grouping_id().alias("_all"), F.count_if(F.col("quality") == 1).alias("n"), F.array(*hits).alias("_hits"))
+    counts = labelled.groupBy(stratum).agg(
+        F.count_if(F.col("quality") == 1).alias("n"), F.array(*hits).alias("_hits"))
     strata = counts.agg(F.count("*").alias("_strata"))
-    tests = counts.join(F.broadcast(strata)).select(stratum, "_all", "n", "_strata", F.inline("_hits"))
+    tests = counts.join(F.broadcast(strata)).select(stratum, "n", "_strata", F.inline("_hits"))
     sure = binomial_tail(F.col("n"), F.col("good"), rate) <= doubt / (F.col("_strata") * len(hits))
     gain = F.col("bad") - 10 * F.col("good")
     chosen = [F.max(F.when((F.col("measure") == m) & (gain > 0), F.struct(gain.alias("gain"), "cutoff")))["cutoff"]
               .alias(m) for m in MEASURES]
-    return tests.where(sure).groupBy(stratum, (F.col("_all") == 1).alias("pooled")).agg(*chosen)
+    return tests.where(sure).groupBy(stratum).agg(*chosen)
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang", max_loss: float = 0.04,
                   doubt: float = 0.05) -> DataFrame:
     """One row per document: its id, stratum and text statistics, ``base_failed`` and ``kept``.
 
-    The fixed rules come first. Then a document is rejected if a measure reaches the cutoff of its stratum,
-    or the pooled cutoff where the stratum has too few labels for one. With probability 1 - ``doubt`` these
-    cutoffs reject at most ``max_loss`` of the good documents that pass the fixed rules, in every stratum
-    with cutoffs of its own. ``labels(doc_id, quality)`` may cover any part of the documents; null labels are
-    left out, and without labels only the fixed rules apply. A null stratum is a stratum of its own.
+    The fixed rules come first. Then a document is rejected if a measure reaches the cutoff of its stratum. A
+    measure without a certified cutoff in a stratum rejects nothing there, since a cutoff that suits all strata
+    together may reject most good documents of a small one. With probability 1 - ``doubt`` the cutoffs reject at
+    most ``max_loss`` of the good documents that pass the fixed rules, in every stratum.
+
+    ``labels(doc_id, quality)`` may cover any part of the documents; null labels are left out, and without labels
+    only the fixed rules apply. A null stratum is a stratum of its own.
     """
     stats = text_statistics(docs.select(F.col("doc_id"), F.col(stratum).alias("stratum"), "text"))
     measures = [F.expr(rule).alias(name) for name, rule in MEASURES.items()]
@@ -138,12 +139,9 @@ def judge_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang", max
     good = labels.where(F.col("quality").isNotNull()).groupBy("doc_id").agg(F.min("quality").alias("quality"))
     labelled = stats.where(~F.col("base_failed")).join(good, "doc_id")
     cutoffs = stored(certified_cutoffs(labelled, "stratum", max_loss, doubt), "quality-cutoffs")
-    pooled = cutoffs.where("pooled").agg(*[F.max(m).alias(f"_all_{m}") for m in MEASURES])
-    own = cutoffs.where("not pooled").select(F.col("stratum").alias("_stratum"),
-                                             *[F.col(m).alias(f"_own_{m}") for m in MEASURES])
-    joined = (stats.join(own, F.col("stratum").eqNullSafe(F.col("_stratum")), "left")
-              .join(F.broadcast(pooled)))  # one row
-    over = [F.coalesce(F.col(m) >= F.coalesce(f"_own_{m}", f"_all_{m}"), F.lit(False)) for m in MEASURES]
+    own = cutoffs.select(F.col("stratum").alias("_stratum"), *[F.col(m).alias(f"_own_{m}") for m in MEASURES])
+    joined = stats.join(own, F.col("stratum").eqNullSafe(F.col("_stratum")), "left")
+    over = [F.coalesce(F.col(m) >= F.col(f"_own_{m}"), F.lit(False)) for m in MEASURES]
     rejected = reduce(lambda a, b: a | b, over)
     return joined.select(*stats.columns, (~F.col("base_failed") & ~rejected).alias("kept"))
 

@@ -52,6 +52,18 @@ def test_learned_cutoffs_reject_junk_and_keep_good_documents(spark):
     assert kept == set(range(1500))
 
 
+def test_small_languages_keep_good_documents_that_look_like_junk_elsewhere(spark):
+    rng = random.Random(6)
+    words = ["".join(rng.choices("abcdefghij", k=5)) for _ in range(900)]
+    good = [" ".join(rng.sample(words, 40)) for _ in range(3000)]
+    marked = [" ".join(w + "###" for w in rng.sample(words, 40)) for _ in range(210)]
+    # The last ten are good documents of a language that is written with many symbols.
+    docs = documents(spark, good + marked, ["en"] * 3200 + ["xx"] * 10)
+    labels = spark.createDataFrame([(i, int(not 3000 <= i < 3200)) for i in range(3210)], "doc_id long, quality int")
+    kept = {r.doc_id for r in judge_quality(docs, labels).where("kept").collect()}
+    assert kept == {*range(3000), *range(3200, 3210)}
+
+
 def test_odd_documents_without_labels(spark):
     docs = documents(spark, [*ODD, "ten words are enough for a text to pass here"])
     none = spark.createDataFrame([], "doc_id long, quality int")
