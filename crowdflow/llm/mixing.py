@@ -2,55 +2,83 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+from fractions import Fraction
+from functools import reduce
+from heapq import heappop, heappush
+from itertools import islice
+from math import lcm
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdflow.llm.scratch import stored
 
 BLOCK = 64
 SLOTS = 1000
+PIECE = 1_000_000
 SPREAD = 4096
 
 
-def cycle_slots(shares: DataFrame) -> DataFrame:
-    """``(source, share, cycle, slots)``: the slots of one cycle that each source's blocks take.
+def interleave(weights: list[float], blocks: list[int]) -> Iterator[int]:
+    """The source of each block of the mixture, for sources with these weights and numbers of blocks.
 
-    ``shares(source, share)`` holds whole numbers; the cycle is as long as their sum. The k-th block of a source with
-    share e in a cycle of n is released at slot floor((k-1)·n/e) and due at ceil(k·n/e). Each slot goes to the
-    released block with the earliest deadline, so no source is ever a whole block ahead of or behind its share, and
-    every cycle ends with all sources exactly on target.
+    With a share p of all weights, the k-th block of a source is released at slot floor((k-1)/p) and due at ceil(k/p).
+    Each slot goes to the released block with the earliest deadline, so no source is ever a whole block ahead of or
+    behind its share. Shares are exact fractions, so nothing adds up over a long mixture. Slots of sources that ran out
+    are skipped; once these hold half of the weight, the others start anew with larger shares.
     """
-    one = shares.agg(F.array_sort(F.collect_list(F.struct("share", "source"))).alias("all"),
-                     F.sum("share").cast("int").alias("cycle"))
-
-    def pick(state: Column, slot: Column) -> Column:
-        ready = F.filter(F.transform("all", lambda x, i: F.struct(
-            F.ceil((F.get(state["done"], i) + 1) * F.col("cycle") / x["share"]).alias("due"), i.alias("i"),
-            (F.floor(F.get(state["done"], i) * F.col("cycle") / x["share"]) <= slot).alias("free"))), lambda x: x["free"])
-        return F.array_min(ready)["i"]
-
-    start = F.struct(F.transform("all", lambda x: F.lit(0)).alias("done"),
-                     F.array().cast("array<int>").alias("order"))
-
-    def step(state: Column, slot: Column) -> Column:
-        # The one-element array binds the choice, so it is made once for each slot.
-        return F.transform(F.array(pick(state, slot)), lambda chosen: F.struct(
-            F.transform(state["done"], lambda n, i: n + F.when(i == chosen, 1).otherwise(0)).alias("done"),
-            F.array_append(state["order"], chosen).alias("order")))[0]
-
-    order = F.aggregate(F.sequence(F.lit(0), F.col("cycle") - 1), start, step, lambda s: s["order"])
-    return (one.where("cycle > 0").select("all", "cycle", order.alias("order"))
-            .select("all", "cycle", F.posexplode("order").alias("slot", "i"))
-            .select(F.get("all", F.col("i")).alias("x"), "cycle", "slot")
-            .groupBy("x", "cycle").agg(F.sort_array(F.collect_list("slot")).alias("slots"))
-            .select("x.source", "x.share", "cycle", "slots"))
-
-
-def whole_shares(weights: DataFrame, slots: int) -> DataFrame:
-    """``(source, share)``: weights rounded to whole slots of about ``slots``, at least 1 each."""
-    total = weights.agg(F.sum("weight").alias("total"))  # one row
-    share = F.greatest(F.lit(1), F.round(F.col("weight") / F.col("total") * slots).cast("int"))
-    return weights.join(F.broadcast(total)).select("source", share.alias("share"))
+    exact = [Fraction(repr(w)) for w in weights]  # 0.05 is a twentieth, not the nearest binary number
+    scale = lcm(*[w.denominator for w in exact])
+    parts = [max(1, int(w * scale)) for w in exact]
+    left = list(blocks)
+    while live := [i for i, n in enumerate(left) if n]:
+        total, gone, slot = sum(parts[i] for i in live), 0, 0
+        waiting = [(0, -(-total // parts[i]), i, 1) for i in live]
+        ready: list[tuple[int, int, int]] = []
+        while 2 * gone < total:
+            while waiting and waiting[0][0] <= slot:
+                heappush(ready, heappop(waiting)[1:])
+            _, i, k = heappop(ready)
+            heappush(waiting, (k * total // parts[i], -(-(k + 1) * total // parts[i]), i, k + 1))
+            slot += 1
+            if left[i]:
+                yield i
+                left[i] -= 1
+                gone += 0 if left[i] else parts[i]
+
+
+def block_slots(sizes: DataFrame, slots: int) -> DataFrame:
+    """``(number, block, slot)`` for every block of ``sizes(number, source, weight, blocks)``.
+
+    The order is found on the driver, which holds one row for each source and ``PIECE`` slots at a time.
+    """
+    spark = sizes.sparkSession
+    rows = sizes.orderBy("weight", "source").select("number", "weight", "blocks").collect()
+    order, done, first, pieces = interleave([r.weight for r in rows], [r.blocks for r in rows]), [0] * len(rows), 0, []
+    while True:
+        runs: dict[str, list] = {"first": [], "numbers": [], "blocks": []}
+        for _ in range(max(1, PIECE // slots)):
+            chosen = list(islice(order, slots))
+            if not chosen:
+                break
+            runs["first"].append(first)
+            runs["numbers"].append([rows[i].number for i in chosen])
+            runs["blocks"].append([])
+            for i in chosen:
+                runs["blocks"][-1].append(done[i])
+                done[i] += 1
+            first += len(chosen)
+        if pieces and not runs["first"]:
+            break
+        lists = pa.list_(pa.int64())
+        table = pa.table(runs, pa.schema([("first", pa.int64()), ("numbers", lists), ("blocks", lists)]))
+        pieces.append(stored(spark.createDataFrame(table), "mixture-slots"))
+        if not runs["first"]:
+            break
+    return reduce(DataFrame.union, pieces).select("first", F.posexplode(F.arrays_zip("numbers", "blocks")).alias("i", "x")).select(
+        F.col("x.numbers").alias("number"), F.col("x.blocks").alias("block"), (F.col("first") + F.col("i")).alias("slot"))
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block: int = BLOCK, slots: int = SLOTS) -> DataFrame:
@@ -59,9 +87,9 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block: int =
     ``weights(source, weight)`` gives positive target weights; sources without one, or all if it is None, get the
     square root of their number of documents, which lifts small sources. Documents of a source are dealt
     into blocks of ``block`` at random but repeatably. While every source lasts, each start of the mixture holds
-    every source to within one block of its weight. After a source runs out, the others keep their order and
-    thus their ratio. No document is dropped or repeated. Positions are unique but leave gaps.
-    A null source is a source of its own. There may be at most ``slots`` sources.
+    every source to within one block of its weight, at any length. After a source runs out, the others keep
+    their ratio. No document is dropped or repeated. Positions are unique but leave gaps.
+    A null source is a source of its own. The order of blocks is stored in runs of ``slots``.
 
     A large source is split by hash into parts that are numbered apart, so no task orders a whole source.
     """
@@ -71,24 +99,23 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block: int =
     before = F.sum("_rows").over(Window.partitionBy("source").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
     parts = stored(parts.select(F.col("source").alias("_s"), F.col("_part").alias("_p"), "_rows",
                                 F.coalesce(before, F.lit(0)).alias("_before")), "mixture-parts")
-    sizes = parts.groupBy(F.col("_s").alias("source")).agg(F.sqrt(F.sum("_rows")).alias("weight"))
+    sizes = parts.groupBy(F.col("_s").alias("source")).agg(F.sqrt(F.sum("_rows")).alias("weight"),
+                                                         F.ceil(F.sum("_rows") / block).alias("blocks"))
     if weights is not None:
-        given = weights.groupBy(F.col("source").alias("_s")).agg(F.max("weight").alias("_given"))
+        given = weights.groupBy(F.col("source").alias("_s")).agg(F.max("weight").cast("double").alias("_given"))
         sizes = sizes.join(given, F.col("source").eqNullSafe(F.col("_s")), "left").select(
-            "source", F.coalesce("_given", "weight").alias("weight"))
-    sizes = stored(sizes, "mixture-weights")
-    if sizes.limit(slots + 1).count() > slots:
-        raise ValueError(f"more than {slots} sources: raise slots")
-    cycle = stored(cycle_slots(whole_shares(sizes, slots)), "mixture-cycle")  # at most `slots` rows
+            "source", F.coalesce("_given", "weight").alias("weight"), "blocks")
+    sizes = stored(sizes.withColumn("number", F.monotonically_increasing_id()), "mixture-weights")
+    order = block_slots(sizes, slots)
+    parts = parts.join(sizes.select("source", "number"), F.col("_s").eqNullSafe(F.col("source"))).drop("source")
 
     place = F.row_number().over(Window.partitionBy("source", "_part").orderBy("_order", "doc_id")) - 1
     numbered = keyed.withColumn("_place", place).join(
         parts, F.col("source").eqNullSafe(F.col("_s")) & (F.col("_part") == F.col("_p")))
     at = F.col("_before") + F.col("_place")
-    numbered = numbered.select("doc_id", "source", F.floor(at / block).alias("block"), (at % block).alias("_in"))
-    mixed = numbered.join(F.broadcast(cycle.withColumnRenamed("source", "_s")), F.col("source").eqNullSafe(F.col("_s")))
-    slot = F.floor(F.col("block") / F.col("share")) * F.col("cycle") + F.get("slots", (F.col("block") % F.col("share")).cast("int"))
-    return mixed.select("doc_id", "source", "block", (slot * block + F.col("_in")).alias("position"))
+    numbered = numbered.select("doc_id", "source", "number", F.floor(at / block).alias("block"), (at % block).alias("_in"))
+    return numbered.join(order, ["number", "block"]).select(
+        "doc_id", "source", "block", (F.col("slot") * block + F.col("_in")).alias("position"))
 
 
 def in_mixed_order(docs: DataFrame, weights: DataFrame | None = None) -> DataFrame:

@@ -26,6 +26,19 @@ def test_no_source_is_a_block_ahead_or_behind(spark):
     assert n > 1400
 
 
+def test_shares_stay_exact_in_long_mixtures_of_many_sources(spark):
+    sizes = {"large": 4000} | {f"small {i}": 420 for i in range(19)} | {f"tiny {i}": 1 for i in range(100)}
+    sources = [s for s, n in sizes.items() for _ in range(n)]
+    given = {s: n ** 0.5 if n > 1 else 0.0001 for s, n in sizes.items()}
+    weights = spark.createDataFrame(list(given.items()), "source string, weight double")
+    rows = mix_sources(documents(spark, ["x"] * len(sources), sources=sources), weights, block=1, slots=100).orderBy("position").collect()
+    assert sorted(r.doc_id for r in rows) == list(range(len(sources)))
+    total, seen = sum(given.values()), Counter()
+    for n, r in enumerate(rows[:9000], 1):
+        seen[r.source] += 1
+        assert all(abs(seen[s] - n * given[s] / total) < 1 for s in given)
+
+
 def test_order_keeps_rows_and_columns(spark):
     docs = documents(spark, ["x", None, "", "y"], sources=["a", None, "a", "b"])
     assert in_mixed_order(docs).columns == docs.columns
