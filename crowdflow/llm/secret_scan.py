@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -58,22 +60,40 @@ def random_spans(text: str, start: int, limit: float, window: int = WINDOW) -> I
         yield start + begin, start + end
 
 
+def parts_outside(start: int, end: int, known: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """What the sorted, disjoint spans ``known`` leave of a stretch."""
+    for a, b in islice(known, bisect_right(known, start, key=lambda x: x[1]), None):
+        if a >= end:
+            break
+        if a > start:
+            yield start, a
+        start = b
+    if start < end:
+        yield start, end
+
+
 def secret_spans(text: str, allowed: re.Pattern[str]) -> list[tuple[int, int, int]]:
     """Sorted ``(start, kind, end)`` of all secrets in code points; kind is a position in ``KINDS``.
 
-    Random-looking stretches are added only where no known format matches and the allow-list does not hold.
+    Random-looking stretches are added where the allow-list does not hold. Known formats are cut out of them, and
+    every part that remains is reported if it holds a letter or digit.
     """
     found = []
     for kind, (pattern, group, least) in enumerate(FORMATS.values()):
         found += [(m.start(), kind, m.end()) for m in pattern.finditer(text) if m.end(group) - m.start(group) >= least]
-    known = sorted((a, b) for a, _, b in found)
+    known: list[tuple[int, int]] = []
+    for a, _, b in sorted(found):
+        if known and a <= known[-1][1]:
+            known[-1] = known[-1][0], max(b, known[-1][1])
+        else:
+            known.append((a, b))
     for m in CANDIDATE.finditer(text):
         word = m.group()
         if allowed.fullmatch(word):
             continue
         limit = next(bits for chars, bits in CLASSES if chars.fullmatch(word))
-        found += [(a, len(FORMATS), b) for a, b in random_spans(word, m.start(), limit)
-                  if not any(x < b and a < y for x, y in known)]
+        found += [(a, len(FORMATS), b) for stretch in random_spans(word, m.start(), limit)
+                  for a, b in parts_outside(*stretch, known) if any(map(str.isalnum, text[a:b]))]
     return sorted(found)
 
 

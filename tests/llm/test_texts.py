@@ -30,6 +30,16 @@ def test_known_formats_and_random_strings(spark):
     assert clean[0] == ("[SECRET]' x", 11) and clean[1] == ("token=abc", 9) and clean[7] == (None, None)
 
 
+def test_secrets_joined_to_known_formats_are_found(spark):
+    # Made-up keys: an access key and its secret, and a random string before a long hexadecimal number.
+    access, secret, number = "AKIA" + "Q7ZX" * 4, "f7Kq9ZtB2mXw8RcV4nLs6YpD1hGj5TbE3uWa0QxN", "0a1b2c3d" * 4
+    texts = [f"keys {access}/{secret} end", f"id {secret}-{number} end"]
+    found = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in find_secrets(documents(spark, texts)).collect()}
+    assert found == {0: [("access", 5, 25), ("entropy", 25, 66)], 1: [("entropy", 3, 44), ("hex", 44, 76)]}
+    clean = {r.doc_id: r.text for r in redact_secrets(documents(spark, texts)).collect()}
+    assert clean == {0: "keys [SECRET][SECRET] end", 1: "id [SECRET][SECRET] end"}
+
+
 def test_entropy_windows_equal_a_plain_computation():
     rng = random.Random(2)
     for _ in range(50):
