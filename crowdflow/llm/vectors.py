@@ -160,7 +160,8 @@ def cluster_pivots(groups: DataFrame, shard: int, most: int) -> dict[object, np.
     return {k: np.array(v) for k, v in found.items()}
 
 
-def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93, overlap: int = 2, shard: int = SHARD) -> DataFrame:
+def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93, overlap: int | None = 2,
+                           shard: int = SHARD) -> DataFrame:
     """``(vec_id, n_links, component_id)`` for every row of ``vectors(vec_id, embedding, label)``.
 
     Vectors with equal labels are linked where a search finds a cosine of at least ``least``, in double precision.
@@ -170,12 +171,13 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93, overlap: int
     Each vector goes to the ``overlap`` nearest of its label's clusters. A cluster is searched in blocks of about
     ``shard`` rows, every block against every other, so a large group of near copies spreads over many tasks and
     loses no link. Graph links found in different clusters are united before the search. Exact copies are one node.
+    If ``overlap`` is None, all vectors with equal labels are compared, which finds every link at a quadratic cost.
     """
     usable = stored(usable_vectors(vectors).select("vec_id", "label", "v", F.xxhash64("v").alias("a"),
                                                    F.xxhash64(F.lit(1), "v").alias("b")), "vectors")
     groups = stored(usable.groupBy("label", "v", "a", "b").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")),
                     "distinct-vectors")
-    pivots = cluster_pivots(groups, shard, PIVOTS)
+    pivots = cluster_pivots(groups, shard, PIVOTS) if overlap else {}
     label_type = groups.schema["label"].dataType.simpleString()
 
     def to_clusters(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -206,9 +208,13 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93, overlap: int
         links = pruned_graph(np.stack(frame["v"].tolist()))
         return pd.DataFrame({"id": ids, "near": [ids[x[x >= 0]] for x in links]})
 
-    graph = placed.groupBy(*cluster, "block").applyInPandas(build, "id long, near array<long>")
-    graph = graph.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
-    paired = placed.join(stored(graph, "vector-graph"), "id").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    if overlap:
+        graph = placed.groupBy(*cluster, "block").applyInPandas(build, "id long, near array<long>")
+        graph = graph.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
+        linked = placed.join(stored(graph, "vector-graph"), "id")
+    else:
+        linked = placed.withColumn("near", F.array().cast("array<long>"))
+    paired = linked.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     paired = paired.withColumns({"lo": F.least("block", "other"), "hi": F.greatest("block", "other")})
 
     def search(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
@@ -226,7 +232,10 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93, overlap: int
             at[at == len(node)] = 0
             at = at[ids[node][at] == x]
             links[i, :len(at)] = at
-        hits = range_search(unit[node], links, unit[query], lo == hi, least)
+        if overlap:
+            hits = range_search(unit[node], links, unit[query], lo == hi, least)
+        else:
+            hits = unit[query] @ unit[node].T >= least
         if lo == hi:
             hits |= hits.T
             np.fill_diagonal(hits, False)
@@ -259,7 +268,11 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93, overlap: int
 
 
 def audit_links(vectors: DataFrame, result: DataFrame, least: float = 0.93) -> float:
-    """The share of true links that ``result`` counts, for a random sample of about ``AUDITED`` vectors against all others."""
+    """The mean share of a vector's true links that ``result`` counts.
+
+    A random sample of about ``AUDITED`` vectors is compared with all others. Those with true links weigh the same
+    each, so a large group of near copies does not hide what small groups lose.
+    """
     usable = usable_vectors(vectors)
     share = AUDITED / max(1, usable.count())
     chosen = usable.where(F.pmod(F.xxhash64("vec_id", F.lit(11)), F.lit(1_000_003)) / 1_000_003 < share)
@@ -277,13 +290,16 @@ def audit_links(vectors: DataFrame, result: DataFrame, least: float = 0.93) -> f
 
     true = {r.vec_id: r.links for r in usable.mapInPandas(compare, "vec_id long, links long").groupBy("vec_id")
             .agg(F.sum("links").alias("links")).collect()}
-    total = sum(true.values())
-    return sum(min(r.n_links, true.get(r.vec_id, 0)) for r in rows) / total if total else 1.0
+    shares = [min(r.n_links / true[r.vec_id], 1.0) for r in rows if true.get(r.vec_id)]
+    return sum(shares) / len(shares) if shares else 1.0
 
 
 def audited_near_duplicates(vectors: DataFrame, least: float = 0.93, recall: float = 0.98) -> DataFrame:
-    """As ``near_duplicate_vectors``, searched again in twice as many clusters while the audit finds less than ``recall``."""
-    for overlap in (2, 4, 8):
+    """As ``near_duplicate_vectors``, searched again in twice as many clusters while the audit finds less than ``recall``.
+
+    If eight clusters are not enough, all vectors with equal labels are compared.
+    """
+    for overlap in (2, 4, 8, None):
         result = stored(near_duplicate_vectors(vectors, least, overlap), "near-duplicate-vectors")
         found = audit_links(vectors, result, least)
         if found >= recall:

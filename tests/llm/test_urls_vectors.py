@@ -54,3 +54,18 @@ def test_links_equal_brute_force_with_blocks_and_clusters(spark):
     assert all(found[i].n_links == 0 and found[i].component_id == i for i in found if i >= 1000)
     assert vectors.audit_links(df, result) >= 0.98
     assert vectors.near_duplicate_vectors(df.where("false")).count() == 0
+
+
+def test_small_groups_count_in_the_audit_and_the_search_widens_until_they_are_found(spark, monkeypatch):
+    rng = np.random.default_rng(9)
+    centre = rng.standard_normal(32)
+    rows = [centre + rng.standard_normal(32) * 0.05 for _ in range(80)]
+    rows += [v + rng.standard_normal(32) * 0.05 for v in rng.standard_normal((20, 32)) for _ in range(2)]
+    df = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(rows)], "vec_id long, embedding array<double>, label int")
+    lossy = df.selectExpr("vec_id", "if(vec_id < 80, 79, 0) as n_links", "vec_id as component_id").cache()
+    assert abs(vectors.audit_links(df, lossy) - 80 / 120) < 1e-9
+
+    search = vectors.near_duplicate_vectors
+    monkeypatch.setattr(vectors, "near_duplicate_vectors", lambda v, least, overlap: lossy if overlap else search(v, least, None, 30))
+    found = {r.vec_id: (r.n_links, r.audited_recall) for r in vectors.audited_near_duplicates(df).collect()}
+    assert found == {i: (79 if i < 80 else 1, 1.0) for i in range(120)}
