@@ -7,11 +7,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdflow.llm import bpe, chats, language, mixing, quality, secret_scan, simhash, token_counts, urls, vectors
+from crowdflow.llm import bpe, chats, language, mixing, quality, secret_scan, simhash, token_counts, token_files, urls, vectors
 from crowdflow.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
 TOKEN_LIMIT = 2048
+END_OF_DOCUMENT = 2
 URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block",
              "net/fr/": "block"}
 
@@ -97,3 +98,10 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint of every document and its group of near duplicates."""
     groups = simhash.near_duplicates(read_table(spark, folder, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def token_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, length and checksum of every document's token ids, as read back from files of equal sequences."""
+    files = token_files.write_sequences(read_table(spark, folder, "documents"), tokenizer_path(), END_OF_DOCUMENT)
+    return token_files.read_documents(files).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
