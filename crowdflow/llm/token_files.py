@@ -3,9 +3,9 @@
 The ids of all documents follow one another in ascending order of their ids, cut into sequences of equal length. A file
 holds record batches of ``ROWS`` sequences with the columns
 
-* ``ids``: a fixed-size list of token ids;
-* ``mask``: a fixed-size list of the same length, 0 for padding, 1 for a token, 2 for the last token of a document;
-* ``ended``: the ids of the documents whose last token lies in the sequence.
+* ``ids``: a fixed-size list of token ids, of 16 bits each if the vocabulary allows it, else of 32;
+* ``mask``: a fixed-size list of as many bits, set for tokens and clear for padding;
+* ``ended``: the documents whose last token lies in the sequence, with the place after that token.
 
 Only the last sequence of a file is padded. A table of the files that completed tasks wrote goes with them, so files
 of lost tasks are never read.
@@ -29,53 +29,50 @@ from crowdflow.session import run_dir
 
 LENGTH = 2048
 ROWS = 64
-PADDING, TOKEN, LAST = 0, 1, 2
 FILES = "part int, path string, n_tokens long, n_sequences long"
 
 
 class SequenceWriter:
     """Cuts documents' token ids into sequences and writes them to one file, holding one record batch in memory."""
 
-    def __init__(self, path: str, length: int) -> None:
+    def __init__(self, path: str, length: int, width: type[np.unsignedinteger]) -> None:
         store, name = fs.FileSystem.from_uri(path)
         self.length, self.n_tokens, self.n_sequences = length, 0, 0
-        self.ids, self.mask, self.docs = np.zeros(0, np.uint32), np.zeros(0, np.uint8), []
-        self.schema = pa.schema({"ids": pa.list_(pa.uint32(), length), "mask": pa.list_(pa.uint8(), length),
-                                 "ended": pa.list_(pa.int64())})
+        # Tokens not yet written, and the documents that end among them with the places after their last tokens.
+        self.ids, self.docs, self.ends = np.zeros(0, width), [], np.zeros(0, np.int64)
+        ended = pa.list_(pa.struct({"doc_id": pa.int64(), "end": pa.int32()}))
+        self.schema = pa.schema({"ids": pa.list_(pa.from_numpy_dtype(width), length), "mask": pa.list_(pa.bool_(), length),
+                                 "ended": ended})
         self.out = store.open_output_stream(name)
         self.file = pa.ipc.new_file(self.out, self.schema)
 
     def add(self, docs: list[int | None], ids: list[bytes]) -> None:
         """Append whole documents, each with one token at least."""
-        new = np.frombuffer(b"".join(ids), np.uint32)
-        mask = np.full(len(new), TOKEN, np.uint8)
-        mask[np.cumsum([len(x) // 4 for x in ids]) - 1] = LAST
-        self.ids, self.mask = np.concatenate([self.ids, new]), np.concatenate([self.mask, mask])
+        new = np.frombuffer(b"".join(ids), np.uint32).astype(self.ids.dtype)
+        self.ends = np.concatenate([self.ends, len(self.ids) + np.cumsum([len(x) // 4 for x in ids])])
+        self.ids = np.concatenate([self.ids, new])
         self.docs += docs
         self.n_tokens += len(new)
-        whole = len(self.ids) // (ROWS * self.length) * ROWS
-        for i in range(0, whole, ROWS):
-            self._write(i, ROWS)
-        self.ids, self.mask = self.ids[whole * self.length:].copy(), self.mask[whole * self.length:].copy()
-
-    def _write(self, first: int, rows: int) -> None:
-        at = slice(first * self.length, (first + rows) * self.length)
-        ids, mask = self.ids[at], self.mask[at]
-        ends = (mask.reshape(rows, self.length) == LAST).sum(1)
-        borders = np.concatenate([[0], np.cumsum(ends)]).astype(np.int32)
-        ended = pa.ListArray.from_arrays(pa.array(borders), pa.array(self.docs[:borders[-1]], pa.int64()))
-        del self.docs[:borders[-1]]
-        lists = [pa.FixedSizeListArray.from_arrays(pa.array(x), type=self.schema.field(c).type)
-                 for c, x in (("ids", ids), ("mask", mask))]
-        self.file.write_batch(pa.RecordBatch.from_arrays([*lists, ended], schema=self.schema))
+        while len(self.ids) >= ROWS * self.length:
+            self._write(ROWS)
+
+    def _write(self, rows: int) -> None:
+        size = rows * self.length
+        ids, self.ids = self.ids[:size], self.ids[size:]
+        n = int(np.searchsorted(self.ends, size, "right"))
+        sequence, end = np.divmod(self.ends[:n] - 1, self.length)
+        ended = pa.StructArray.from_arrays([pa.array(self.docs[:n], pa.int64()), pa.array(end + 1, pa.int32())], ["doc_id", "end"])
+        self.docs, self.ends = self.docs[n:], self.ends[n:] - size
+        borders = np.searchsorted(sequence, np.arange(rows + 1)).astype(np.int32)
+        columns = [pa.FixedSizeListArray.from_arrays(pa.array(np.pad(ids, (0, size - len(ids)))), self.length),
+                   pa.FixedSizeListArray.from_arrays(pa.array(np.arange(size) < len(ids)), self.length),
+                   pa.ListArray.from_arrays(pa.array(borders), ended)]
+        self.file.write_batch(pa.RecordBatch.from_arrays([c.cast(t) for c, t in zip(columns, self.schema.types)], schema=self.schema))
         self.n_sequences += rows
 
     def close(self) -> None:
-        rows = -(-len(self.ids) // self.length)
-        if rows:
-            padding = rows * self.length - len(self.ids)
-            self.ids, self.mask = np.pad(self.ids, (0, padding)), np.pad(self.mask, (0, padding))
-            self._write(0, rows)
+        if len(self.ids):
+            self._write(-(-len(self.ids) // self.length))
         self.file.close()
         self.out.close()
 
@@ -98,11 +95,12 @@ def write_sequences(docs: DataFrame, tokenizer: str, end: int, length: int = LEN
         kept, file = shared.value, None
         if "encoder" not in kept:
             kept["encoder"] = Encoder(kept["vocabulary"])
+        largest = max(kept["encoder"].texts)
         part = TaskContext.get().partitionId()
         path = f"{folder}/part-{part:06}-{uuid.uuid4().hex}.arrow"
         for batch in batches:
             if batch.num_rows:
-                file = file or SequenceWriter(path, length)
+                file = file or SequenceWriter(path, length, np.uint16 if max(largest, end) < 1 << 16 else np.uint32)
                 file.add(batch.column(0).to_pylist(), [kept["encoder"].encode(x.as_py() or "") + last for x in batch.column(1)])
         if file:
             file.close()
@@ -122,12 +120,11 @@ def open_sequences(path: str) -> pa.ipc.RecordBatchFileReader:
     return pa.ipc.open_file(pa.memory_map(name) if isinstance(store, fs.LocalFileSystem) else store.open_input_file(name))
 
 
-def sequence(file: pa.ipc.RecordBatchFileReader, number: int) -> tuple[np.ndarray, np.ndarray]:
+def sequence(file: pa.ipc.RecordBatchFileReader, number: int) -> tuple[pa.Array, pa.Array]:
     """The ids and the mask of one sequence of an open file, as views of the file's own memory."""
     batch, row = file.get_batch(number // ROWS), number % ROWS
     length = file.schema.field("ids").type.list_size
-    ids, mask = (batch.column(c).values.to_numpy(zero_copy_only=True) for c in ("ids", "mask"))
-    return ids[row * length:(row + 1) * length], mask[row * length:(row + 1) * length]
+    return batch.column("ids").values.slice(row * length, length), batch.column("mask").values.slice(row * length, length)
 
 
 def read_documents(files: DataFrame) -> DataFrame:
@@ -141,11 +138,13 @@ def read_documents(files: DataFrame) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path, start in ((r["path"], r["start"]) for b in batches for r in b.to_pylist()):
             file, begun = open_sequences(path), b""
+            length = file.schema.field("ids").type.list_size
             for i in range(file.num_record_batches):
                 batch = file.get_batch(i)
-                ids, mask = (batch.column(c).values.to_numpy(zero_copy_only=True) for c in ("ids", "mask"))
-                ends = (np.flatnonzero(mask == LAST) + 1) * 4
-                data = ids[mask != PADDING].tobytes()
+                ended, n_tokens = batch.column("ended"), batch.column("mask").values.true_count
+                data = batch.column("ids").values.to_numpy(zero_copy_only=True)[:n_tokens].astype(np.uint32).tobytes()
+                places = ended.flatten()
+                ends = (ended.value_parent_indices().to_numpy() * length + places.field("end").to_numpy()) * 4
                 found = [data[a:b] for a, b in zip([0, *ends], ends)]
                 if found:
                     found[0], begun = begun + found[0], b""
@@ -153,7 +152,7 @@ def read_documents(files: DataFrame) -> DataFrame:
                 starts = start + np.cumsum([0, *(len(x) // 4 for x in found)])
                 start = int(starts[-1])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("ended").flatten(), pa.array(starts[:-1], pa.int64()), pa.array(found, pa.binary())],
+                    [places.field("doc_id"), pa.array(starts[:-1], pa.int64()), pa.array(found, pa.binary())],
                     ["doc_id", "start", "ids"])
 
     # One task a file.

@@ -5,11 +5,11 @@ from __future__ import annotations
 from array import array
 from zlib import crc32
 
-import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from crowdflow.llm.queries import END_OF_DOCUMENT, token_sequences, tokenizer_path
-from crowdflow.llm.token_files import LAST, PADDING, ROWS, open_sequences, read_documents, sequence, write_sequences
+from crowdflow.llm.token_files import ROWS, open_sequences, read_documents, sequence, write_sequences
 from crowdflow.sources.tables import table_path
 from tests.llm.rows import ODD, documents
 
@@ -39,11 +39,10 @@ def test_sequences_are_read_by_position_without_copies(spark):
         file = open_sequences(row.path)
         assert row.n_sequences > ROWS or files.count() > 1
         for number in (0, row.n_sequences // 2, row.n_sequences - 1):
+            before = pa.total_allocated_bytes()
             ids, mask = sequence(file, number)
-            assert not ids.flags.owndata and not mask.flags.owndata and len(ids) == len(mask) == 8
-            real = ids[mask != PADDING].tolist()
-            assert real == stream[number * 8:min(number * 8 + 8, row.n_tokens)]
-            assert np.all((ids == END_OF_DOCUMENT)[mask == LAST])
+            assert pa.total_allocated_bytes() == before and len(ids) == len(mask) == 8
+            assert ids.filter(mask).to_pylist() == stream[number * 8:min(number * 8 + 8, row.n_tokens)]
         stream = stream[row.n_tokens:]
     assert not stream
 
