@@ -11,7 +11,6 @@ merged: a double tap is two events.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from crowdflow.functions.constants import WATERMARK_DELAY
 
@@ -30,18 +29,3 @@ def dedup_events(events: DataFrame, columns: list[str] | None = None) -> DataFra
 def stream_dedup(events: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Streaming de-duplication by ``seq`` with state bounded by an event-time watermark."""
     return events.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(["seq"])
-
-
-def stream_dedup_by_arrival(events: DataFrame, horizon: str = "1 hour", arrival_col: str | None = None) -> DataFrame:
-    """Streaming de-duplication by ``seq`` that never drops late events.
-
-    State is bounded by a watermark on arrival time instead of event time: the
-    broker timestamp when ``arrival_col`` is given, else the micro-batch clock.
-    A copy redelivered within ``horizon`` of its original is removed; an event
-    whose event time is hours old still counts.
-    """
-    if arrival_col is None:
-        staged = events.withColumn("_arrival", F.current_timestamp())
-    else:
-        staged = events.withColumn("_arrival", F.col(arrival_col))
-    return staged.withWatermark("_arrival", horizon).dropDuplicatesWithinWatermark(["seq"]).drop("_arrival")

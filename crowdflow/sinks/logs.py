@@ -8,7 +8,9 @@ table shapes are built on that:
 * an append log (stays, moves, quarantined messages): all batches together;
 * a keyed table (occupancy, alerts, traffic): each batch holds absolute rows
   for the keys it touched, optionally with a delete flag, and the current
-  table is the latest row per key.
+  table is the latest row per key.  Every so many batches the whole table is
+  written as a snapshot; from the moment its ``_SUCCESS`` marker is there,
+  readers take it with the newer batches only.
 """
 
 from __future__ import annotations
@@ -24,11 +26,22 @@ SEED_BATCH = -1
 MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
+def _matches(spark: SparkSession, pattern: str) -> list:
+    """Paths that match a pattern, in any store that Spark can write to."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    return [f.getPath() for f in found]
+
+
+def _batch_ids(spark: SparkSession, path: str, after: int | None, before: int | None) -> list[int]:
+    """Batches begun under ``path``, between two others; their own folders are not listed."""
+    ids = [int(p.getName().partition("=")[2]) for p in _matches(spark, f"{path}/{BATCH}=*")]
+    return sorted(i for i in ids if (after is None or i > after) and (before is None or i < before))
+
+
 def _complete(spark: SparkSession, path: str, batch: str = "*") -> list[str]:
     """Folders of complete attempts, one for each batch."""
-    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{BATCH}={batch}/{TRY}=*/_SUCCESS")
-    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
-    folders = sorted(str(f.getPath().getParent()) for f in found)
+    folders = sorted(str(p.getParent()) for p in _matches(spark, f"{path.rstrip('/')}/{BATCH}={batch}/{TRY}=*/_SUCCESS"))
     return list({f.rpartition("/")[0]: f for f in reversed(folders)}.values())
 
 
@@ -64,12 +77,19 @@ def read_log(spark: SparkSession, path: str, schema=None) -> DataFrame:
 
 
 class KeyedTable:
-    """A table upserted by key from micro-batches, stored as a batch-ordered change log."""
+    """A table upserted by key from micro-batches: a snapshot and the changes of the batches after it.
 
-    def __init__(self, path: str, keys: list[str], columns: list[str]):
+    With every ``compact_every``-th batch a new snapshot is written. A stop before it is complete changes nothing, since
+    the older snapshot and all batches stay. What lies before the newest snapshot is never read again, so the folder's
+    retention rule may remove it.
+    """
+
+    def __init__(self, path: str, keys: list[str], columns: list[str], compact_every: int = 100):
         self.path = path.rstrip("/")
+        self.snapshots = f"{self.path}/_snapshots"
         self.keys = list(keys)
         self.columns = list(columns)
+        self.compact_every = compact_every
 
     def seed(self, prior: DataFrame) -> None:
         """Load the table's prior contents as the oldest entry of the log."""
@@ -82,10 +102,28 @@ class KeyedTable:
         for k in self.keys:
             keyed = keyed.where(F.col(k).isNotNull())
         write_batch(keyed.select(*self.columns, flag.alias("_delete")), self.path, batch_id)
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The current table: the newest row per key, without deleted keys."""
-        log = read_batches(spark, self.path)
+        if batch_id > 0 and batch_id % self.compact_every == 0:
+            write_batch(self.read(rows.sparkSession, batch_id + 1).orderBy(*self.keys), self.snapshots, batch_id)
+
+    def _log(self, spark: SparkSession, before: int | None) -> DataFrame | None:
+        """The newest snapshot and the complete batches after it, with their ``_batch``."""
+        last = next((i for i in reversed(_batch_ids(spark, self.snapshots, None, before))
+                     if _complete(spark, self.snapshots, str(i))), None)
+        newer = _batch_ids(spark, self.path, last, before)
+        folders = _complete(spark, self.path, "{%s}" % ",".join(map(str, newer))) if newer else []
+        changes = spark.read.option("basePath", self.path).parquet(*folders).drop(TRY) if folders else None
+        if last is None:
+            return changes
+        whole = read_batch(spark, self.snapshots, last).withColumns({"_delete": F.lit(False), BATCH: F.lit(last)})
+        return whole if changes is None else whole.unionByName(changes)
+
+    def exists(self, spark: SparkSession, before: int | None = None) -> bool:
+        """Whether any batch, or any before the given one, has been written."""
+        return bool(_batch_ids(spark, self.path, None, before)) and self._log(spark, before) is not None
+
+    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """The current table, or as it stood before a batch: the newest row per key, without deleted keys."""
+        log = self._log(spark, before)
         if log is None:
             raise FileNotFoundError(f"no complete batch in {self.path}")
         # The newest row of each key, found by a partial aggregate before the shuffle.

@@ -19,11 +19,12 @@ from crowdflow.functions.constants import LATE_AFTER, WATERMARK_DELAY
 from crowdflow.operators import alerts as al
 from crowdflow.operators import occupancy as oc
 from crowdflow.operators import thresholds as th
-from crowdflow.operators.dedup import stream_dedup, stream_dedup_by_arrival
+from crowdflow.operators.dedup import stream_dedup
 from crowdflow.sinks.logs import KeyedTable, write_batch
 from crowdflow.sources import gate
 from crowdflow.streaming.alert_log import released_changes
 from crowdflow.streaming.pairs import stream_pairs
+from crowdflow.streaming.totals import changed_occupancy, unseen_events
 from crowdflow.streaming.windows import closed_windows
 
 LIVE = {"processingTime": "10 seconds"}
@@ -35,8 +36,7 @@ def use_rocksdb_state(spark) -> None:
     """Keep streaming state in RocksDB (off the JVM heap, spilled to local disk and
     checkpointed incrementally) unless the session already chose a provider.
 
-    Occupancy de-duplication keeps one entry per event and pair matching one
-    per visitor, which outgrow heap-based state on a large park.
+    Pair matching keeps an entry per visitor in a map, which needs this store.
     """
     current = spark.conf.get(STATE_STORE, None)
     if not current or current.endswith("HDFSBackedStateStoreProvider"):
@@ -50,57 +50,49 @@ def _start(df: DataFrame, mode: str, sink, checkpoint: str, trigger: dict | None
     return writer.trigger(**(trigger or LIVE)).start()
 
 
-def exactly_once_dedup(events: DataFrame, horizon: str | None = None) -> DataFrame:
-    """Copies by ``seq`` removed without dropping late events, however late a copy comes.
-
-    That keeps the ``seq`` of every event in state. Where copies are known to come within a ``horizon`` such as
-    ``1 hour``, it bounds the state to the events of that time (see ``stream_dedup_by_arrival``).
-    """
-    return events.dropDuplicates(["seq"]) if horizon is None else stream_dedup_by_arrival(events, horizon)
+# --- jobs over typed events ------------------------------------------------------------
 
+def _state(checkpoint: str) -> str:
+    """Where a job keeps what it counted so far, beside its checkpoint."""
+    return checkpoint.rstrip("/") + "_state"
 
-# --- jobs over typed events ------------------------------------------------------------
 
 def start_occupancy(events: DataFrame, table: KeyedTable, checkpoint: str, trigger: dict | None = None,
-                    park: KeyedTable | None = None, dedup: bool = True, horizon: str | None = None) -> StreamingQuery:
+                    park: KeyedTable | None = None, dedup: bool = True) -> StreamingQuery:
     """Floored occupancy per area, upserted after every micro-batch for the areas it changed.
 
-    With ``park``, the park total is recomputed from the stored area table in
-    the same batch (a chained aggregate is not allowed on an update stream).
+    Copies by ``seq`` count once, however late they come. With ``park``, the park total is recomputed from the stored
+    area table in the same batch.
     """
-    source = exactly_once_dedup(events, horizon) if dedup else events
-    occ = oc.occupancy(source)
-
     def sink(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch.where(F.col("area_id").isNotNull()), batch_id)
+        table.upsert(changed_occupancy(batch, batch_id, _state(checkpoint), dedup), batch_id)
         if park is not None:
-            spark = batch.sparkSession
-            total = oc.park_occupancy(table.read(spark)).withColumn("scope", F.lit("park"))
+            total = oc.park_occupancy(table.read(batch.sparkSession)).withColumn("scope", F.lit("park"))
             park.upsert(total, batch_id)
 
-    return _start(occ, "update", sink, checkpoint, trigger, "occupancy")
+    return _start(events, "append", sink, checkpoint, trigger, "occupancy")
 
 
 def start_traffic(events: DataFrame, log_path: str, checkpoint: str, trigger: dict | None = None,
                   size: str = "1 minute", delay: str = LATE_AFTER, dedup: bool = True,
-                  table: KeyedTable | None = None, horizon: str | None = None) -> StreamingQuery:
+                  table: KeyedTable | None = None) -> StreamingQuery:
     """Entries and exits per area and window, each window written once it closes.
 
     Events more than ``delay`` behind are not counted but appended to the log ``<log_path>_late``, so none is lost
     unnoticed. Copies by ``seq`` count once.  Closed windows are appended to ``log_path`` or, with
     ``table``, upserted into it by (area_id, window_end). Open windows lie beside the checkpoint.
     """
-    source = exactly_once_dedup(events, horizon) if dedup else events
     carried, late = checkpoint.rstrip("/") + "_windows", late_path(log_path)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        closed = closed_windows(batch, batch_id, carried, late, size, delay)
+        events = unseen_events(batch, batch_id, _state(checkpoint)) if dedup else batch
+        closed = closed_windows(events, batch_id, carried, late, size, delay)
         if table is not None:
             table.upsert(closed.where(F.col("area_id").isNotNull()), batch_id)
         else:
             write_batch(closed, log_path, batch_id)
 
-    return _start(source, "append", sink, checkpoint, trigger, "traffic")
+    return _start(events, "append", sink, checkpoint, trigger, "traffic")
 
 
 def late_path(log_path: str) -> str:
@@ -109,20 +101,17 @@ def late_path(log_path: str) -> str:
 
 
 def start_alerts(events: DataFrame, thresholds: DataFrame, table: KeyedTable, checkpoint: str,
-                 trigger: dict | None = None, dedup: bool = True, clock=None, horizon: str | None = None) -> StreamingQuery:
+                 trigger: dict | None = None, dedup: bool = True, clock=None) -> StreamingQuery:
     """Current alert per area; an area that is no longer crowded has its row deleted.
 
     Every area the batch changed is sent to the sink, crowded or not, because a
     filter before an update sink would leave stale alerts behind.
     """
-    source = exactly_once_dedup(events, horizon) if dedup else events
-    occ = oc.occupancy(source)
-
     def sink(batch: DataFrame, batch_id: int) -> None:
-        changes = al.alert_changes(th.join_thresholds(batch, thresholds), clock)
-        table.upsert(changes, batch_id, delete_col="_delete")
+        changed = changed_occupancy(batch, batch_id, _state(checkpoint), dedup)
+        table.upsert(al.alert_changes(th.join_thresholds(changed, thresholds), clock), batch_id, delete_col="_delete")
 
-    return _start(occ, "update", sink, checkpoint, trigger, "alerts")
+    return _start(events, "append", sink, checkpoint, trigger, "alerts")
 
 
 def stream_stays(events: DataFrame, delay: str | None = WATERMARK_DELAY, order: list[str] | None = None) -> DataFrame:
@@ -158,14 +147,15 @@ def start_append(rows: DataFrame, log_path: str, checkpoint: str, trigger: dict
 
 
 def start_alert_log(events: DataFrame, thresholds: DataFrame, log_path: str, checkpoint: str,
-                    trigger: dict | None = None, delay: str = LATE_AFTER, horizon: str | None = None) -> StreamingQuery:
+                    trigger: dict | None = None, delay: str = LATE_AFTER) -> StreamingQuery:
     """Alert history rows appended as each area's level rises or changes."""
     carried = checkpoint.rstrip("/") + "_events"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(released_changes(batch, batch_id, thresholds, carried, delay), log_path, batch_id)
+        fresh = unseen_events(batch, batch_id, _state(checkpoint))
+        write_batch(released_changes(fresh, batch_id, thresholds, carried, delay), log_path, batch_id)
 
-    return _start(exactly_once_dedup(events, horizon), "append", sink, checkpoint, trigger, "alert_log")
+    return _start(events, "append", sink, checkpoint, trigger, "alert_log")
 
 
 # --- jobs over raw gate messages -------------------------------------------------------

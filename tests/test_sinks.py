@@ -63,3 +63,21 @@ def test_a_half_written_batch_is_delivered_again_once(spark):
     write_batch(df, path, 0)
     write_batch(df, path, 0)
     assert rows(read_log(spark, path)) == [(0,), (1,), (2,)]
+
+
+def test_reads_take_one_snapshot_and_the_newer_batches(spark):
+    path = tempfile.mkdtemp(prefix="crowdflow-test-keyed-") + "/t"
+    table = KeyedTable(path, ["area_id"], ["area_id", "current_visitors"], compact_every=2)
+    row = "area_id string, current_visitors bigint, gone boolean"
+    for i in range(6):
+        changed = [("A", i, False), (f"B{i}", i, False)] + ([(f"B{i - 1}", 0, True)] if i % 2 else [])
+        table.upsert(spark.createDataFrame(changed, row), i, delete_col="gone")
+    expected = [("A", 5), ("B1", 1), ("B3", 3), ("B5", 5)]
+    assert rows(table.read(spark)) == expected
+    parts = {f.partition(path)[2].split("/_try")[0] for f in table.read(spark).inputFiles()}
+    assert parts == {"/_snapshots/_batch=4", "/_batch=5"}
+    assert rows(table.read(spark, before=4)) == [("A", 3), ("B1", 1), ("B3", 3)]
+    # What a stop during compaction leaves: a snapshot without the marker of a finished write.
+    spark.createDataFrame([("A", 99)], schemas.OCCUPANCY).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/_snapshots/_batch=5/_try=crashed")
+    assert rows(table.read(spark)) == expected

@@ -132,3 +132,35 @@ def test_stream_alerts_delete_cleared_areas(spark):
     assert [(r.area_id, r.current_visitors) for r in final] == [("B", 2)]
     history = spark.read.parquet(f"{out}/alerts").where(F.col("area_id") == "A").collect()
     assert any(r.alert_level == "红色警戒" for r in history) and any(r._delete for r in history)
+
+
+def test_copies_count_once_after_any_delay_in_little_state(spark):
+    from crowdflow.streaming.totals import changed_occupancy
+
+    state = tempfile.mkdtemp(prefix="crowdflow-test-state-")
+    day = dt.datetime(2025, 1, 1)
+    # Made-up deliveries: 40,000 entries without gaps, then copies of old ones with one new exit, twice.
+    first = spark.range(40_000).select(F.col("id").alias("seq"), F.lit(day).alias("event_time"), F.lit("A").alias("area_id"),
+                                       F.lit("in").alias("action"), F.lit("u").alias("user_id"))
+    again = first.where("seq in (0, 1, 32768, 32769, 39999)").union(
+        spark.createDataFrame([(50_000, day, "A", "out", "u")] * 3, schemas.EVENT).select(first.columns))
+    for batch_id, batch in enumerate([first, again, again, again.limit(0)]):
+        changed = [tuple(r) for r in changed_occupancy(batch, batch_id, state).collect()]
+        assert changed == [[("A", 40_000)], [("A", 39_999)], [], []][batch_id]
+    assert [tuple(r) for r in changed_occupancy(again, 1, state).collect()] == [("A", 39_999)]
+    newest = spark.read.parquet(f"{state}/seen").groupBy("seq_range").count()
+    assert newest.count() == 3
+
+
+def test_stays_span_a_restart(spark):
+    source = deliver(spark, [EVENTS[:5], EVENTS[5:11], EVENTS[11:], [MARKER]])
+    later = [f for f in sorted(os.listdir(source)) if f.endswith(".parquet")][1:]
+    for name in later:
+        os.rename(f"{source}/{name}", f"{source}/waiting-{name}")
+    out = tempfile.mkdtemp(prefix="crowdflow-test-out-")
+    streams.stays(spark, source, "d*.parquet", per_trigger=1, out=out)
+    for name in later:
+        os.rename(f"{source}/waiting-{name}", f"{source}/{name}")
+    cols = ["user_id", "area_id", "entry_time", "exit_time", "duration_minutes"]
+    got = streams.stays(spark, source, "d*.parquet", per_trigger=1, out=out)
+    assert as_set(got, cols) == as_set(pt.stays(events_df(spark)), cols)
