@@ -78,6 +78,25 @@ def occupancy_trend(events: DataFrame, size: str = "1 hour", since=None, until=N
     return ending_between(trend, since, until)
 
 
+def trend_panel(events: DataFrame, since: str, until: str) -> DataFrame:
+    """Floored occupancy per area at the end of every minute in ``[since, until)``, minutes without events included.
+
+    An area's line begins with the minute of its first event, or with the range if it had earlier ones. Those come in as
+    one opening total, so a minute's value doesn't depend on the range. Both bounds are whole UTC minutes.
+    """
+    start, end, minute = F.lit(since).cast("timestamp"), F.lit(until).cast("timestamp"), F.expr("INTERVAL 1 MINUTE")
+    known = events.where(F.col("area_id").isNotNull() & (F.col("event_time") < end))
+    slot = F.greatest(F.date_trunc("minute", "event_time") + minute, start)
+    nets = known.groupBy("area_id", slot.alias("window_end")).agg(F.sum(signed_delta("action")).alias("net"))
+    # One row for each area and minute of the range, so a plain window orders them.
+    lines = nets.groupBy("area_id").agg(F.min("window_end").alias("first")).select(
+        "area_id", F.explode(F.sequence("first", end, minute)).alias("window_end"), F.lit(0).cast("bigint").alias("net"))
+    upto = Window.partitionBy("area_id").orderBy("window_end").rowsBetween(Window.unboundedPreceding, 0)
+    filled = nets.union(lines).groupBy("area_id", "window_end").agg(F.sum("net").alias("net"))
+    panel = filled.select("area_id", "window_end", floored(F.sum("net").over(upto)).alias("current_visitors"))
+    return ending_between(panel, since=since)
+
+
 def park_occupancy_trend(events: DataFrame, size: str = "1 hour", since=None, until=None) -> DataFrame:
     """Park total at the end of each window with any event: sum of floored area totals.
 

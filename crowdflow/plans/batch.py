@@ -12,12 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdflow.operators import alerts as al
+from crowdflow.operators import crowding as cr
 from crowdflow.operators import occupancy as oc
 from crowdflow.operators import patterns as pt
 from crowdflow.operators import reports as rp
 from crowdflow.operators import thresholds as th
 from crowdflow.operators import traffic as tr
+from crowdflow.operators.audit import table_differences
+from crowdflow.operators.daily import daily_report
 from crowdflow.operators.dedup import dedup_events
+from crowdflow.operators.people import people_inside, reset_occupancy
 from crowdflow.session import run_dir
 from crowdflow.sinks.logs import KeyedTable
 from crowdflow.sources import gate
@@ -26,6 +30,9 @@ from crowdflow.sources.wire import encode_events, publish_events
 
 # Instant used for backfills and audits of occupancy.
 AS_OF = "2026-04-15 12:00:00"
+# Instant of roll calls and the hour that the trend chart shows.
+NOW = "2026-04-18 05:00:00"
+SHOWN = (NOW, "2026-04-18 06:00:00")
 # Fixed clock for reproducible alert tables; live jobs use the processing clock.
 ALERT_CLOCK = "2026-04-29 00:00:00"
 
@@ -123,6 +130,16 @@ def occupancy_trend(spark: SparkSession, folder: str, since=None, until=None) ->
     return oc.occupancy_trend(events(spark, folder, "event_time", "area_id", "action"), "1 hour", since, until)
 
 
+def trend_panel(spark: SparkSession, folder: str, since: str = SHOWN[0], until: str = SHOWN[1]) -> DataFrame:
+    """Floored occupancy per area at the end of every minute between ``since`` and ``until``, without gaps."""
+    return oc.trend_panel(events(spark, folder, "event_time", "area_id", "action"), since, until)
+
+
+def evacuation_list(spark: SparkSession, folder: str, as_of: str = NOW) -> DataFrame:
+    """Every visitor still inside at ``as_of`` with the area last entered."""
+    return people_inside(_raw(spark, folder), as_of)
+
+
 def park_occupancy_trend(spark: SparkSession, folder: str, since=None, until=None) -> DataFrame:
     """Park total at the end of each hour with any event, for hours that end after ``since`` and by ``until``."""
     return oc.park_occupancy_trend(events(spark, folder, "event_time", "area_id", "action"), "1 hour", since, until)
@@ -209,6 +226,18 @@ def alert_episodes(spark: SparkSession, folder: str) -> DataFrame:
     return al.alert_episodes(events(spark, folder), _limits(spark, folder), sizing=_raw(spark, folder))
 
 
+def crowding_countdown(spark: SparkSession, folder: str, as_of: str = NOW, span_minutes: int = 30) -> DataFrame:
+    """Minutes until each area passes its limits at the present rate of arrivals."""
+    counted = events(spark, folder, "event_time", "area_id", "action")
+    return cr.crowding_countdown(counted, _limits(spark, folder), as_of, span_minutes)
+
+
+def crowding_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """For each area, the share of moves by origin that came in while it was crowded."""
+    newest = _raw(spark, folder).select("event_time")
+    return cr.crowding_sources(routes(spark, folder), alert_episodes(spark, folder), newest)
+
+
 # --- stays, moves and itineraries ------------------------------------------------------
 
 def stays(spark: SparkSession, folder: str) -> DataFrame:
@@ -360,3 +389,45 @@ def event_replay_publish(spark: SparkSession, folder: str, target: str | None =
     encoded = event_replay_encode(spark, folder)
     publish_events(encoded, target or run_dir(spark, "replay-publish") + "/messages", "text")
     return encoded
+
+
+# --- jobs that write reports and repair tables -------------------------------------------
+
+def live_table_audit_job(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Rows of the live occupancy, traffic and alert tables that disagree with the event history.
+
+    The list is written to ``target``, by default a new folder.
+    """
+    checks = {
+        "area_stats_sink": (occupancy(spark, folder), ["area_id"], ["current_visitors"]),
+        "traffic_sink": (traffic_per_minute(spark, folder), ["area_id", "window_end"], ["in_count", "out_count"]),
+        "alert_sink": (current_alerts(spark, folder), ["area_id"], ["current_visitors", "alert_level"]),
+    }
+    path = target or run_dir(spark, "table-audit") + "/problems"
+    for name, (expected, keys, values) in checks.items():
+        found = table_differences(expected, read_table(spark, folder, name), keys, values)
+        window_end = F.col("window_end") if "window_end" in keys else F.lit(None).cast("timestamp").alias("window_end")
+        found.select(F.lit(name).alias("table_name"), "area_id", window_end, "problem").write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
+def daily_park_report_job(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The daily report, written to the table at ``target`` (by default a new one), where it replaces the same dates."""
+    report = daily_report(events(spark, folder, "event_time", "area_id", "action", "user_id"), park_occupancy_trend(spark, folder),
+                          visit_paths(spark, folder), alert_log(spark, folder))
+    table = KeyedTable(target or run_dir(spark, "daily-report") + "/report", ["report_date"], report.columns)
+    table.replace(report)
+    return table.read(spark)
+
+
+def occupancy_reset_job(spark: SparkSession, folder: str, as_of: str = NOW, target: str | None = None) -> DataFrame:
+    """The occupancy table reset to the people really inside each area, with each area's previous count.
+
+    The record goes to ``target``, by default a new folder, as ``record``, and the new table beside it as ``occupancy``.
+    """
+    reset = reset_occupancy(evacuation_list(spark, folder, as_of), _raw(spark, folder), read_table(spark, folder, "area_stats_sink"), as_of)
+    root = target or run_dir(spark, "occupancy-reset")
+    reset.write.mode("overwrite").parquet(f"{root}/record")
+    record = spark.read.parquet(f"{root}/record")
+    record.select("area_id", "current_visitors").write.mode("overwrite").parquet(f"{root}/occupancy")
+    return record

@@ -105,6 +105,10 @@ class KeyedTable:
         if batch_id > 0 and batch_id % self.compact_every == 0:
             write_batch(self.read(rows.sparkSession, batch_id + 1).orderBy(*self.keys), self.snapshots, batch_id)
 
+    def replace(self, rows: DataFrame) -> None:
+        """Upsert rows as a batch of their own, after all others; for jobs that run now and then, one at a time."""
+        self.upsert(rows, max(_batch_ids(rows.sparkSession, self.path, None, None), default=SEED_BATCH) + 1)
+
     def _log(self, spark: SparkSession, before: int | None) -> DataFrame | None:
         """The newest snapshot and the complete batches after it, with their ``_batch``."""
         last = next((i for i in reversed(_batch_ids(spark, self.snapshots, None, before))
