@@ -21,6 +21,7 @@ from crowdflow.operators import traffic as tr
 from crowdflow.operators.audit import table_differences
 from crowdflow.operators.daily import daily_report
 from crowdflow.operators.dedup import dedup_events
+from crowdflow.operators.forecast import forecast_entries, forecast_errors
 from crowdflow.operators.people import people_inside, reset_occupancy
 from crowdflow.session import run_dir
 from crowdflow.sinks.logs import KeyedTable
@@ -33,6 +34,8 @@ AS_OF = "2026-04-15 12:00:00"
 # Instant of roll calls and the hour that the trend chart shows.
 NOW = "2026-04-18 05:00:00"
 SHOWN = (NOW, "2026-04-18 06:00:00")
+# Start of the week that is forecast.
+CUTOFF = "2026-04-22 00:00:00"
 # Fixed clock for reproducible alert tables; live jobs use the processing clock.
 ALERT_CLOCK = "2026-04-29 00:00:00"
 
@@ -431,3 +434,17 @@ def occupancy_reset_job(spark: SparkSession, folder: str, as_of: str = NOW, targ
     record = spark.read.parquet(f"{root}/record")
     record.select("area_id", "current_visitors").write.mode("overwrite").parquet(f"{root}/occupancy")
     return record
+
+
+def entry_forecast_job(spark: SparkSession, folder: str, cutoff: str = CUTOFF, target: str | None = None) -> DataFrame:
+    """Expected entries per area and hour of the week after ``cutoff``.
+
+    The table goes to ``target``, by default a new folder, as ``forecast``. ``errors`` beside it compares the forecast, as
+    far as its week has passed, with a plain repeat of the week before.
+    """
+    counted = events(spark, folder, "event_time", "area_id", "action")
+    root = target or run_dir(spark, "entry-forecast")
+    forecast_entries(counted, cutoff).write.mode("overwrite").parquet(f"{root}/forecast")
+    forecast = spark.read.parquet(f"{root}/forecast")
+    forecast_errors(forecast, counted).write.mode("overwrite").parquet(f"{root}/errors")
+    return forecast
