@@ -82,8 +82,3 @@ def alert_message(
         F.lit(p[2]), _col(n).cast("string"),
         F.lit(p[3]), limit.cast("string"), F.lit(p[4]),
     )
-
-
-def window_end(time_col: str | Column, size: str) -> Column:
-    """Exclusive end of the epoch-aligned tumbling window holding ``time_col``."""
-    return F.window(_col(time_col), size).end

@@ -250,7 +250,8 @@ def _smallest_covering(stays: DataFrame, keys: list[str], percent: int, name: st
 
 def stay_outliers(stays: DataFrame, factor: float = 2) -> DataFrame:
     """Stays longer than ``factor`` times the 99th percentile of their area: badges left inside, stuck exit readers."""
-    known = stays.where(F.col("area_id").isNotNull())
+    shared_dir(stays.sparkSession)
+    known = stays.where(F.col("area_id").isNotNull()).checkpoint()  # read twice
     limits = _smallest_covering(known, ["area_id"], 99, "p99_minutes").drop("stays")
     return known.join(limits, "area_id").where(F.col("duration_minutes") > factor * F.col("p99_minutes")).select(
         "user_id", "area_id", "entry_time", "exit_time", "duration_minutes", "p99_minutes")

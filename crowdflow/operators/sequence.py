@@ -4,13 +4,15 @@ Running totals and neighbour lookups need each key's rows in order, which a
 plain window puts into one task per key.  A key can hold a large share of all
 rows (a central plaza, a staff badge), so keys with more than ``target_rows``
 rows are split into consecutive ranges of their ordering value at counted
-quantiles, each holding about ``target_rows`` rows however the values are spread.  Work inside a range is an ordinary window; the
-small per-range summaries carry totals and first rows across range borders.
+quantiles, and ranges that are still too large are split again, each in the
+same way.  So a range holds about ``target_rows`` rows however large the key is
+and however its values are spread.  Work inside a range is an ordinary window;
+the small per-range summaries carry totals and first rows across range borders.
 
 Ordinary keys form one range (``_part = 0``) and cost only one extra partial
-aggregate to find the hot ones; when no key is hot, no boundary work is
-planned at all.  All hot keys are split; their table stays in Spark and is
-broadcast only if it is small.
+aggregate to find the hot ones, or the count of a stored table where that is
+small enough; when no key is hot, no boundary work is planned at all.  The
+tables of hot keys and borders stay in Spark and are broadcast only if small.
 """
 
 from __future__ import annotations
@@ -22,8 +24,8 @@ from crowdflow.operators.joins import broadcast_if_small, join_null_safe
 from crowdflow.session import run_dir
 
 TARGET_ROWS = 2_000_000
-# Quantiles counted for each hot key; a range holds at least this part of its key's rows.
-GRID = 1000
+# Ranges that one level of splitting gives at most; every row is compared with so many borders.
+FANOUT = 64
 PART = "_part"
 
 
@@ -34,40 +36,62 @@ def _range_value(df: DataFrame, col: str) -> Column:
     return F.col(col).cast("bigint")
 
 
+def _borders(rows: DataFrame, keys: list[str], most: int, target_rows: int) -> DataFrame | None:
+    """``keys`` and ``_cuts``: up to ``FANOUT`` ranges of ``_v`` for every key of more than ``most`` rows; None if there is none.
+
+    A key whose rows all have one value can't be split.
+    """
+    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_low"), F.max("_v").alias("_high"))
+    hot = sizes.where((F.col("_n") > most) & (F.col("_low") < F.col("_high"))).select(*keys, "_n", "_high").persist()
+    if hot.count() == 0:
+        hot.unpersist()
+        return None
+    found = join_null_safe(rows, broadcast_if_small(hot), keys, "inner") if keys else rows.join(F.broadcast(hot))  # one row
+    grid = [i / FANOUT for i in range(1, FANOUT)]
+    cuts = found.groupBy(*keys, "_n", "_high").agg(F.percentile_approx("_v", grid, 10 * FANOUT).alias("_grid"))
+    every = F.greatest(F.lit(1), F.floor(F.lit(FANOUT * target_rows) / F.col("_n"))).cast("int")
+    cuts = cuts.select(*keys, "_high", every.alias("_every"), "_grid").select(*keys, "_high", F.array_distinct(F.filter(
+        "_grid", lambda x, i: ((i + 1) % F.col("_every") == 0) & (x < F.col("_high")))).alias("_cuts"))
+    # Where nearly all rows have the highest value, the others are cut off.
+    cuts = cuts.select(*keys, F.when(F.size("_cuts") == 0, F.array(F.col("_high") - 1)).otherwise(F.col("_cuts")).alias("_cuts"))
+    path = run_dir(rows.sparkSession, "key-ranges")
+    cuts.write.mode("overwrite").parquet(path)
+    hot.unpersist()
+    return rows.sparkSession.read.schema(cuts.schema).parquet(path)
+
+
+def _split_at(df: DataFrame, keys: list[str], cuts: DataFrame, value: Column) -> DataFrame:
+    """``df`` with every range ``_part`` replaced by those that ``cuts`` makes of it, in order."""
+    small = broadcast_if_small(cuts)
+    tagged = join_null_safe(df, small, keys, "left") if keys else df.join(small)  # one row
+    place = F.when(F.col("_cuts").isNull(), F.lit(0)).otherwise(F.size(F.filter("_cuts", lambda c: c < value)) + 1)
+    return tagged.withColumn(PART, F.col(PART) * (FANOUT + 1) + place).drop("_cuts")
+
+
 def split_hot_keys(df: DataFrame, keys: list[str], range_col: str,
                    target_rows: int = TARGET_ROWS, sizing: DataFrame | None = None) -> tuple[DataFrame, bool]:
     """Adds ``_part``: 0 for ordinary keys, 1.. for ranges of a hot key's ``range_col``.
 
     Returns the tagged frame and whether any key was split.  One partial aggregate
-    finds the hot keys; only if there are any, a second pass counts the quantiles
+    finds the hot keys; only if there are any, further passes count the quantiles
     of their ordering value.  Rows of equal value stay together, so ordering by
     ``range_col`` within a key never crosses back into an earlier part.  ``sizing``
     is a cheaper frame with the same key and range columns to count from, such as
     the table before de-duplication: an overstated count only splits a key that
     did not need it.
     """
+    tagged = df.withColumn(PART, F.lit(0).cast("bigint"))
+    if sizing is not None and sizing.count() <= target_rows:
+        return tagged, False
     counted = df if sizing is None else sizing
-    hot = (counted.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > F.lit(target_rows)))
-    path = run_dir(df.sparkSession, "hot-keys")
-    hot.write.mode("overwrite").parquet(path)
-    hot = df.sparkSession.read.schema(hot.schema).parquet(path)
-    if hot.isEmpty():
-        return df.withColumn(PART, F.lit(0).cast("bigint")), False
-
-    rows = counted.withColumn("_v", _range_value(counted, range_col)).select(*keys, "_v")
-    rows = join_null_safe(rows, broadcast_if_small(hot), keys, "inner") if keys else rows.join(F.broadcast(hot))  # one row
-    grid = [i / GRID for i in range(1, GRID)]
-    cuts = rows.groupBy(*keys).agg(F.percentile_approx("_v", grid, 10 * GRID).alias("_grid"), F.first("_n").alias("_n"))
-    every = F.greatest(F.lit(1), F.floor(F.lit(GRID * target_rows) / F.col("_n"))).cast("int")
-    cuts = cuts.select(*keys, every.alias("_every"), "_grid").select(*keys, F.array_distinct(F.filter(
-        "_grid", lambda x, i: (i + 1) % F.col("_every") == 0)).alias("_cuts"))
-    path = run_dir(df.sparkSession, "key-ranges")
-    cuts.write.mode("overwrite").parquet(path)
-    cuts = broadcast_if_small(df.sparkSession.read.schema(cuts.schema).parquet(path))
-    tagged = join_null_safe(df, cuts, keys, "left") if keys else df.join(cuts)  # one row
-    v = _range_value(df, range_col)
-    part = F.when(F.col("_cuts").isNull(), F.lit(0)).otherwise(F.size(F.filter("_cuts", lambda c: c < v)) + 1)
-    return tagged.withColumn(PART, part.cast("bigint")).drop("_cuts"), True
+    rows = counted.select(*keys, _range_value(counted, range_col).alias("_v"), F.lit(0).cast("bigint").alias(PART))
+    level, most = list(keys), target_rows
+    while (cuts := _borders(rows, level, most, target_rows)) is not None:
+        tagged, rows = (_split_at(x, level, cuts, v) for x, v in ((tagged, _range_value(df, range_col)), (rows, F.col("_v"))))
+        rows = rows.where(F.col(PART) % (FANOUT + 1) > 0)
+        # Quantiles are approximate: a range a little above the target isn't worth another pass.
+        level, most = [*keys, PART], 2 * target_rows
+    return tagged, level != keys
 
 
 def _part_window(keys: list[str], order: list[Column]):

@@ -16,6 +16,8 @@ database and are not exercised by the offline tests.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 
@@ -47,30 +49,36 @@ def _statements(spark, url: str, properties: dict, statements: list[str]) -> lis
         conn.close()
 
 
+def _staging(table: str) -> str:
+    """A staging table of one batch, so that queries which write to one table never share it."""
+    return f"{table}_staging_{uuid.uuid4().hex[:12]}"
+
+
+def merge_statements(table: str, staging: str, columns: list[str], keys: list[str], flag: str, delete: bool,
+                     dialect: str = "merge") -> list[str]:
+    """SQL that merges staged rows into ``table`` by ``keys``, deletes those marked by ``flag``, and drops the staging table."""
+    on = " AND ".join(f"t.{k} = s.{k}" for k in keys)
+    others, cols = [c for c in columns if c not in keys], ", ".join(columns)
+    remove = f"DELETE FROM {table} t WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {on} AND s.{flag})"
+    if dialect == "mysql":
+        updates = ", ".join(f"{c} = VALUES({c})" for c in others)
+        merge = f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {staging} WHERE NOT {flag} ON DUPLICATE KEY UPDATE {updates}"
+    else:
+        updates, values = (", ".join(x) for x in ([f"{c} = s.{c}" for c in others], [f"s.{c}" for c in columns]))
+        merge = (f"MERGE INTO {table} t USING (SELECT * FROM {staging} WHERE NOT {flag}) s ON ({on}) "
+                 f"WHEN MATCHED THEN UPDATE SET {updates} WHEN NOT MATCHED THEN INSERT ({cols}) VALUES ({values})")
+    return [remove] * delete + [merge, f"DROP TABLE {staging}"]
+
+
 def upsert_jdbc(df: DataFrame, url: str, table: str, keys: list[str], properties: dict,
                 delete_col: str | None = None, dialect: str = "merge") -> None:
     """Merge ``df`` into ``table`` by ``keys``; ``dialect`` is 'merge' (SQL standard) or 'mysql'."""
-    staging = f"{table}_staging"
-    columns = [c for c in df.columns if c != delete_col]
-    flag = delete_col or "_delete"
+    staging, flag = _staging(table), delete_col or "_delete"
     staged = df if delete_col else df.selectExpr("*", "false AS _delete")
     staged.write.jdbc(url, staging, mode="overwrite", properties=properties)
-    on = " AND ".join(f"t.{k} = s.{k}" for k in keys)
-    statements = []
-    if delete_col:
-        statements.append(f"DELETE FROM {table} t WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {on} AND s.{flag})")
-    cols = ", ".join(columns)
-    if dialect == "mysql":
-        updates = ", ".join(f"{c} = VALUES({c})" for c in columns if c not in keys)
-        statements.append(f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {staging} WHERE NOT {flag} "
-                          f"ON DUPLICATE KEY UPDATE {updates}")
-    else:
-        updates = ", ".join(f"{c} = s.{c}" for c in columns if c not in keys)
-        values = ", ".join(f"s.{c}" for c in columns)
-        statements.append(f"MERGE INTO {table} t USING (SELECT * FROM {staging} WHERE NOT {flag}) s ON ({on}) "
-                          f"WHEN MATCHED THEN UPDATE SET {updates} "
-                          f"WHEN NOT MATCHED THEN INSERT ({cols}) VALUES ({values})")
-    _statements(df.sparkSession, url, properties, statements)
+    columns = [c for c in df.columns if c != delete_col]
+    _statements(df.sparkSession, url, properties,
+                merge_statements(table, staging, columns, keys, flag, delete_col is not None, dialect))
 
 
 def append_jdbc(df: DataFrame, url: str, table: str, properties: dict, query: str, batch_id: int,
@@ -84,10 +92,11 @@ def append_jdbc(df: DataFrame, url: str, table: str, properties: dict, query: st
                        [f"SELECT COUNT(*) FROM {ledger} WHERE query = '{query}' AND batch_id = {batch_id}"])
     if seen and seen[0]:
         return
-    staging = f"{table}_staging"
+    staging = _staging(table)
     df.write.jdbc(url, staging, mode="overwrite", properties=properties)
     cols = ", ".join(df.columns)
     _statements(spark, url, properties, [
         f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {staging}",
         f"INSERT INTO {ledger} (query, batch_id) VALUES ('{query}', {batch_id})",
+        f"DROP TABLE {staging}",
     ])

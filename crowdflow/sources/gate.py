@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType
 
 from crowdflow.functions.constants import WIRE_TIME_FORMAT
 from crowdflow.schemas import WIRE_EVENT
@@ -19,15 +19,14 @@ from crowdflow.schemas import WIRE_EVENT
 _TIME_TEXT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z?$"
 _OBJECT_START = r"^\s*\{"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_PARSE = StructType(WIRE_EVENT.fields + [StructField("_corrupt", StringType())])
 
 
 def _parse(text: Column) -> tuple[Column, Column, Column]:
     """Returns (parsed struct, event_time, is_decodable) for a payload text column."""
-    parsed = F.from_json(text, _PARSE, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", **_STRICT_JSON})
     # The parser stops at the end of the first object. As the first of two array elements the text must end there.
-    framed = F.from_json(F.concat(F.lit("["), text, F.lit(',"end"]')), "array<string>", _STRICT_JSON)
-    alone = (F.size(framed) == 2) & (F.get(framed, F.lit(1)) == "end")
+    framed = F.from_json(F.concat(F.lit("["), text, F.lit(',{"user_id":"end"}]')), ArrayType(WIRE_EVENT), _STRICT_JSON)
+    parsed = F.get(framed, F.lit(0))
+    alone = (F.size(framed) == 2) & (F.get(framed, F.lit(1))["user_id"] == "end")
     ts_text = parsed["event_time"]
     ts = F.try_to_timestamp(F.regexp_replace(ts_text, "Z$", ""), F.lit(WIRE_TIME_FORMAT))
     ts_ok = ts_text.isNull() | (F.regexp_like(ts_text, F.lit(_TIME_TEXT)) & ts.isNotNull())
@@ -35,7 +34,6 @@ def _parse(text: Column) -> tuple[Column, Column, Column]:
         text.isNotNull()
         & F.regexp_like(text, F.lit(_OBJECT_START))
         & parsed.isNotNull()
-        & parsed["_corrupt"].isNull()
         & F.coalesce(alone, F.lit(False))
         & F.coalesce(ts_ok, F.lit(False))
     )
@@ -51,7 +49,6 @@ def decode_messages(messages: DataFrame, value_col: str = "msg_value",
     """
     text = F.col(value_col).cast("string")
     parsed, ts, ok = _parse(text)
-    # PERMISSIVE parsing records malformed JSON in ``_corrupt`` instead of failing.
     return messages.select(
         *[F.col(c) for c in keep],
         F.when(ok, ts).alias("event_time"),
@@ -62,11 +59,6 @@ def decode_messages(messages: DataFrame, value_col: str = "msg_value",
     )
 
 
-def is_event(decoded: DataFrame) -> Column:
-    """A decoded message becomes an event when it decoded and has an event time."""
-    return decoded["event_time"].isNotNull()
-
-
 def good_events(messages: DataFrame, keep: tuple[str, ...] = ("msg_partition", "msg_offset", "broker_time")) -> DataFrame:
     """Decoded messages that are events, with the kept message columns."""
     decoded = decode_messages(messages, keep=keep)

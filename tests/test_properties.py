@@ -112,3 +112,19 @@ def test_hot_keys_are_cut_by_rows_whatever_their_values(spark):
     assert tagged.count() == 40_000
     tagged, _ = split_hot_keys(many, ["k"], "v", 1)
     assert tagged.where(F.col(PART) == 0).isEmpty()
+
+
+def test_hot_keys_of_any_size_get_small_ranges(spark):
+    from pyspark.sql import functions as F
+
+    from crowdflow.operators.sequence import PART, split_hot_keys
+
+    # 20,000 rows in ranges of about 10, and a key of which nearly all rows share the highest value.
+    rows = spark.range(20_000).select(F.lit("a").alias("k"), F.col("id").alias("v")).union(
+        spark.range(1_000).select(F.lit("b"), F.least(F.col("id"), F.lit(5))))
+    tagged, _ = split_hot_keys(rows, ["k"], "v", 10)
+    parts = tagged.groupBy("k", PART).agg(F.count("*").alias("n"), F.min("v").alias("low"), F.max("v").alias("high"))
+    found = [tuple(r) for r in parts.orderBy("k", PART).select("k", "n", "low", "high").collect()]
+    assert max(n for k, n, _, _ in found if k == "a") <= 20
+    assert found[-1] == ("b", 995, 5, 5) and sum(n for _, n, _, _ in found) == 21_000
+    assert all(x[3] < y[2] for x, y in zip(found, found[1:]) if x[0] == y[0])

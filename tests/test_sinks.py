@@ -81,3 +81,16 @@ def test_reads_take_one_snapshot_and_the_newer_batches(spark):
     spark.createDataFrame([("A", 99)], schemas.OCCUPANCY).write.option(
         "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/_snapshots/_batch=5/_try=crashed")
     assert rows(table.read(spark)) == expected
+
+
+def test_merge_statements_as_text():
+    from crowdflow.sinks.jdbc import merge_statements
+
+    merged = merge_statements("t1", "t1_new", ["k", "v"], ["k"], "gone", delete=True)
+    assert merged == [
+        "DELETE FROM t1 t WHERE EXISTS (SELECT 1 FROM t1_new s WHERE t.k = s.k AND s.gone)",
+        "MERGE INTO t1 t USING (SELECT * FROM t1_new WHERE NOT gone) s ON (t.k = s.k) "
+        "WHEN MATCHED THEN UPDATE SET v = s.v WHEN NOT MATCHED THEN INSERT (k, v) VALUES (s.k, s.v)",
+        "DROP TABLE t1_new"]
+    assert merge_statements("t1", "t1_new", ["k", "v"], ["k"], "gone", delete=False, dialect="mysql")[0] == (
+        "INSERT INTO t1 (k, v) SELECT k, v FROM t1_new WHERE NOT gone ON DUPLICATE KEY UPDATE v = VALUES(v)")

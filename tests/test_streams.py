@@ -164,3 +164,17 @@ def test_stays_span_a_restart(spark):
     cols = ["user_id", "area_id", "entry_time", "exit_time", "duration_minutes"]
     got = streams.stays(spark, source, "d*.parquet", per_trigger=1, out=out)
     assert as_set(got, cols) == as_set(pt.stays(events_df(spark)), cols)
+
+
+def test_alert_job_leaves_crowded_and_absent_areas(spark):
+    folder = tempfile.mkdtemp(prefix="crowdflow-test-alerts-")
+    # Made-up messages: A becomes red, B stays below its limit. The old table has alerts for B and for an area without events.
+    reads = [("A", "in")] * 4 + [("B", "in"), ("B", "in"), ("B", "out")]
+    payload = '{"event_time":"2025-01-01T10:00:0%d.000","area_id":"%s","action":"%s","user_id":"u"}'
+    messages = [(0, i, dt.datetime(2025, 1, 1, 10), None, bytearray((payload % (i, *r)).encode())) for i, r in enumerate(reads)]
+    old = [(a, dt.datetime(2024, 1, 1), 9, "红色警戒", "old") for a in ("B", "Z")]
+    spark.createDataFrame(messages, schemas.GATE_MESSAGE).write.parquet(f"{folder}/gate_messages.parquet")
+    limits_df(spark).write.parquet(f"{folder}/area_thresholds.parquet")
+    spark.createDataFrame(old, schemas.ALERTS).write.parquet(f"{folder}/alert_sink.parquet")
+    final = {r.area_id: (r.current_visitors, r.alert_level, r.alert_message) for r in streams.alert_job_stored(spark, folder).collect()}
+    assert final == {"A": (4, "红色警戒", "【红色警戒】区域: A, 当前人数: 4, 已超过阈值: 2人, 请相关人员注意！"), "Z": (9, "红色警戒", "old")}
