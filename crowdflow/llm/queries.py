@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdflow.llm import bpe, chats, language, mixing, quality, secret_scan, simhash, token_counts, token_files, urls, vectors
+from crowdflow.session import run_dir
 from crowdflow.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -74,18 +75,28 @@ def token_ids(spark: SparkSession, folder: str) -> DataFrame:
                           F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
-def page_labels(spark: SparkSession, folder: str) -> DataFrame:
-    """``(url, bad)`` of pages whose document is labelled; a page's URL ends in the number of its document."""
-    number = F.regexp_extract("url", r"://[^/?#]*/[^/]+/(\d{1,18})", 1)
-    pages = read_table(spark, folder, "pages").select("url", number.alias("n")).where("n <> ''")
-    pages = pages.select("url", F.col("n").cast("long").alias("doc_id"))
-    labels = read_table(spark, folder, "labels").select("doc_id", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
-    return pages.join(labels, "doc_id").select("url", "bad")
+def url_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """``(url, bad)`` of the addresses that were labelled by hand."""
+    labels = read_table(spark, folder, "url_labels")
+    return labels.where("bad in (0, 1)").select("url", (F.col("bad") == 1).alias("bad"))
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, with its host, path and the fixed rule that decided."""
-    return urls.filter_urls(read_table(spark, folder, "pages"), page_labels(spark, folder), URL_RULES)
+    return urls.filter_urls(read_table(spark, folder, "pages"), url_labels(spark, folder), URL_RULES)
+
+
+def url_label_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How well learned URL rules find the bad pages of each host when they never saw its labels.
+
+    The precision and recall over all hosts are written beside the table, in a new folder.
+    """
+    root = run_dir(spark, "url-label-quality")
+    urls.judge_unseen_hosts(url_labels(spark, folder)).write.parquet(f"{root}/hosts")
+    hosts = spark.read.parquet(f"{root}/hosts")
+    right = F.sum("flagged_bad")
+    hosts.agg((right / F.sum("flagged")).alias("precision"), (right / F.sum("bad_pages")).alias("recall")).write.parquet(f"{root}/total")
+    return hosts
 
 
 def token_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,6 +19,8 @@ BEAM = 16
 ALPHA = 1.44  # on squared distances
 PAIRS = 100_000
 AUDITED = 256
+LINKED = 200
+MOST_AUDITED = 65_536
 
 
 def pruned_graph(unit: np.ndarray, seed: int = 0) -> np.ndarray:
@@ -267,41 +269,56 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93, overlap: int
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
 
 
-def audit_links(vectors: DataFrame, result: DataFrame, least: float = 0.93) -> float:
-    """The mean share of a vector's true links that ``result`` counts.
+def audit_links(vectors: DataFrame, result: DataFrame, least: float = 0.93, linked: int = LINKED, most: int = MOST_AUDITED) -> float | None:
+    """The mean share of a vector's true links that ``result`` counts; None if no vector compared has a link.
 
-    A random sample of about ``AUDITED`` vectors is compared with all others. Those with true links weigh the same
-    each, so a large group of near copies does not hide what small groups lose.
+    A random sample of about ``AUDITED`` vectors is compared with all others, then one four times as large, until
+    ``linked`` vectors with true links were among them, or all vectors, or about ``most``. Those with true links weigh the
+    same each, so a large group of near copies does not hide what small groups lose.
     """
     usable = usable_vectors(vectors)
-    share = AUDITED / max(1, usable.count())
-    chosen = usable.where(F.pmod(F.xxhash64("vec_id", F.lit(11)), F.lit(1_000_003)) / 1_000_003 < share)
-    rows = chosen.join(result.select("vec_id", "n_links"), "vec_id").collect()
-    queries = [(r.vec_id, r.label, np.array(r.v) / np.linalg.norm(r.v)) for r in rows]
+    total = max(1, usable.count())
+    size = AUDITED
+    while True:
+        chosen = usable.where(F.pmod(F.xxhash64("vec_id", F.lit(11)), F.lit(1_000_003)) / 1_000_003 < size / total)
+        rows = chosen.join(result.select("vec_id", "n_links"), "vec_id").collect()
+        true = _true_links(usable, [(r.vec_id, r.label, np.array(r.v) / np.linalg.norm(r.v)) for r in rows], least)
+        shares = [min(r.n_links / true[r.vec_id], 1.0) for r in rows if true.get(r.vec_id)]
+        if len(shares) >= linked or size >= min(total, most):
+            return sum(shares) / len(shares) if shares else None
+        size *= 4
+
+
+def _true_links(usable: DataFrame, queries: list[tuple], least: float) -> dict[int, int]:
+    """How many other vectors lie in range of each query ``(vec_id, label, unit vector)``, by comparing all."""
+    groups: dict[tuple, list] = {}
+    for i, label, q in queries:
+        groups.setdefault((label, len(q)), []).append((i, q))
+    asked = {k: (np.array([i for i, _ in g]), np.stack([q for _, q in g])) for k, g in groups.items()}
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            counts = []
-            for (label, length), part in frame.groupby(["label", frame["v"].map(len)]):
-                all_units = np.stack([v / np.linalg.norm(v) for v in part["v"]])
-                ids = part["vec_id"].to_numpy()
-                counts += [(i, int(((all_units @ q >= least) & (ids != i)).sum())) for i, own, q in queries if own == label and len(q) == length]
-            yield pd.DataFrame(counts, columns=["vec_id", "links"])
+            for key, part in frame.groupby(["label", frame["v"].map(len)]):
+                if key not in asked:
+                    continue
+                ids, units = part["vec_id"].to_numpy(), np.stack([v / np.linalg.norm(v) for v in part["v"]])
+                for i in range(0, len(asked[key][0]), 1000):
+                    own, q = (x[i:i + 1000] for x in asked[key])
+                    near = (q @ units.T >= least) & (own[:, None] != ids)
+                    yield pd.DataFrame({"vec_id": own, "links": near.sum(1)})
 
-    true = {r.vec_id: r.links for r in usable.mapInPandas(compare, "vec_id long, links long").groupBy("vec_id")
-            .agg(F.sum("links").alias("links")).collect()}
-    shares = [min(r.n_links / true[r.vec_id], 1.0) for r in rows if true.get(r.vec_id)]
-    return sum(shares) / len(shares) if shares else 1.0
+    counted = usable.mapInPandas(compare, "vec_id long, links long").groupBy("vec_id").agg(F.sum("links").alias("links"))
+    return {r.vec_id: r.links for r in counted.collect()}
 
 
 def audited_near_duplicates(vectors: DataFrame, least: float = 0.93, recall: float = 0.98) -> DataFrame:
     """As ``near_duplicate_vectors``, searched again in twice as many clusters while the audit finds less than ``recall``.
 
-    If eight clusters are not enough, all vectors with equal labels are compared.
+    If eight clusters are not enough, all vectors with equal labels are compared. The recall is null if the audit met no link.
     """
     for overlap in (2, 4, 8, None):
         result = stored(near_duplicate_vectors(vectors, least, overlap), "near-duplicate-vectors")
         found = audit_links(vectors, result, least)
-        if found >= recall:
+        if found is None or found >= recall:
             break
-    return result.withColumn("audited_recall", F.lit(found))
+    return result.withColumn("audited_recall", F.lit(found).cast("double"))

@@ -6,7 +6,7 @@ import numpy as np
 
 from crowdflow.llm import vectors
 from crowdflow.llm.queries import URL_RULES
-from crowdflow.llm.urls import filter_urls
+from crowdflow.llm.urls import filter_urls, judge_unseen_hosts
 
 LABELLED = "url string, bad boolean"
 
@@ -34,6 +34,25 @@ def test_learned_combinations(spark):
     assert found == {i: "block" if bad else "allow" for i, (_, bad) in enumerate(unseen)}
 
 
+def test_shared_names_and_the_size_of_the_table_change_no_rule(spark):
+    # Made-up addresses: 12 bad pages share 25 query names, which are over 33 million combinations.
+    names = "&".join(f"n{i}=1" for i in range(25))
+    bad = [(f"http://h{i}.org/a/{i}?{names}", True) for i in range(12)]
+    pages = spark.createDataFrame([(0, "http://new.org/b/?n7=1"), (1, "http://new.org/b/?m=1")], "page_id long, url string")
+    for others in (10, 15_000):
+        labelled = spark.createDataFrame(bad + [(f"http://h{i}.org/a/{i}?m=1", False) for i in range(others)], LABELLED)
+        found = {r.page_id: r.verdict for r in filter_urls(pages, labelled, {}).collect()}
+        assert found == {0: "block", 1: "allow"}
+
+
+def test_hosts_are_judged_without_their_own_labels(spark):
+    rows = [(f"http://H{h}.org:80/{f}/{i}", f == "win") for h in range(12) for i in range(3) for f in ("win", "news")]
+    rows += [(f"http://odd.org/news/{i}", True) for i in range(40)] + [("no.scheme/win/", True), (None, True), ("http:///win/", True)]
+    found = {r.host: tuple(r)[1:] for r in judge_unseen_hosts(spark.createDataFrame(rows, LABELLED)).collect()}
+    assert found["odd.org"] == (40, 40, 0, 0)
+    assert len(found) == 13 and all(found[f"h{h}.org"][:2] == (6, 3) and found[f"h{h}.org"][3] == 3 for h in range(12))
+
+
 def test_links_equal_brute_force_with_blocks_and_clusters(spark):
     rng = np.random.default_rng(8)
     centre = rng.standard_normal(16)
@@ -65,6 +84,12 @@ def test_small_groups_count_in_the_audit_and_the_search_widens_until_they_are_fo
     lossy = df.selectExpr("vec_id", "if(vec_id < 80, 79, 0) as n_links", "vec_id as component_id").cache()
     assert abs(vectors.audit_links(df, lossy) - 80 / 120) < 1e-9
 
+    # Three linked pairs among 3,000 vectors are found although the first samples miss them, and no link gives no figure.
+    far = rng.standard_normal((3000, 32))
+    rare = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate([*far, *far[:3] * 2])], "vec_id long, embedding array<double>, label int")
+    lost = rare.selectExpr("vec_id", "0 as n_links")
+    assert vectors.audit_links(rare, lost) == 0 and vectors.audit_links(rare.where("vec_id < 3000"), lost) is None
+
     search = vectors.near_duplicate_vectors
     monkeypatch.setattr(vectors, "near_duplicate_vectors", lambda v, least, overlap: lossy if overlap else search(v, least, None, 30))
     found = {r.vec_id: (r.n_links, r.audited_recall) for r in vectors.audited_near_duplicates(df).collect()}
