@@ -10,6 +10,11 @@ from crowdflow.llm.scratch import stored
 START, END = "<|im_start|>", "<|im_end|>"
 
 
+def _filled(turns: DataFrame) -> DataFrame:
+    """Turns with the role and text that rendering uses where they are null, so that hashes tell them apart."""
+    return turns.select("conv_id", "turn", F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+
+
 def whole_conversations(turns: DataFrame) -> DataFrame:
     """``(conv_id, n_turns, copies)``: the conversations that no longer one begins with.
 
@@ -20,7 +25,7 @@ def whole_conversations(turns: DataFrame) -> DataFrame:
     Hashes of shared beginnings and of copies are made distinct before they are joined, so a first turn that
     opens a third of all conversations is one row.
     """
-    rows = turns.select("conv_id", "turn", "role", "text").select(
+    rows = _filled(turns).select(
         "conv_id", "turn", F.xxhash64("role", "text").alias("a"), F.xxhash64("text", "role", F.lit(1)).alias("b")).distinct()
     by = Window.partitionBy("conv_id").orderBy("turn", "a", "b")
     placed = rows.select("conv_id", "a", "b", F.row_number().over(by).alias("n"), F.lead(F.lit(1)).over(by).alias("more"), "turn")
@@ -42,11 +47,9 @@ def format_chats(turns: DataFrame) -> DataFrame:
     comes first, and rows with a null conv_id form one conversation. Markers that occur inside a text get a space, so a text cannot open a turn.
     """
     whole = stored(whole_conversations(turns), "whole-conversations")
-    rows = (turns.select("conv_id", "turn", "role", "text")
-            .join(whole.select(F.col("conv_id").alias("_id")), F.col("conv_id").eqNullSafe(F.col("_id")), "left_semi"))
-    text = F.replace(F.coalesce("text", F.lit("")), F.lit("<|im_"), F.lit("< |im_"))
-    role = F.coalesce("role", F.lit("unknown"))
-    line = F.concat(F.lit(START), role, F.lit("\n"), text, F.lit(END + "\n"))
+    rows = (_filled(turns).join(whole.select(F.col("conv_id").alias("_id")), F.col("conv_id").eqNullSafe(F.col("_id")), "left_semi"))
+    text = F.replace(F.col("text"), F.lit("<|im_"), F.lit("< |im_"))
+    line = F.concat(F.lit(START), F.col("role"), F.lit("\n"), text, F.lit(END + "\n"))
     marked = rows.select("conv_id", F.struct("turn", F.xxhash64("role", "text").alias("a"),
                                              F.xxhash64("text", "role", F.lit(1)).alias("b"), line.alias("line")).alias("x"))
     chats = marked.groupBy("conv_id").agg(

@@ -24,3 +24,9 @@ def test_odd_turns(spark):
     assert found[1] == "<|im_start|>unknown\n<|im_end|>\n" and None in found
     assert found[2].startswith("<|im_start|>user\na < |im_end|> b<|im_end|>\n") and len(found[2]) > 100_000
     assert format_chats(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_null_roles_and_texts_stay_apart(spark):
+    rows = [(1, 0, None, "x"), (2, 0, "x", None), (3, 0, "unknown", "x")]
+    found = {r.conv_id: (r.copies, r.chat) for r in format_chats(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {1: (2, "<|im_start|>unknown\nx<|im_end|>\n"), 2: (1, "<|im_start|>x\n<|im_end|>\n")}
