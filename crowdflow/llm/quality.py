@@ -60,17 +60,11 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         F.zip_with("_four", _after(F.col("_one"), WINDOW - 1), hashed), 1,
         F.greatest(F.size("_one") - (WINDOW - 1), F.lit(0))).alias("_windows"))
 
-    # Where a window repeats: sort hashes that carry their position in the low bits, and compare neighbours.
-    places = windows.select(*kept, F.when(F.size(F.array_distinct("_windows")) < F.size("_windows"),
-                                          F.col("_windows")).alias("_windows"),
-                            F.length(F.bin(F.size("_windows"))).alias("_bits"))
-    bits = "cast(_bits as int)"
-    packed = F.expr("sort_array(transform(_windows, (h, i) -> "
-                    f"shiftleft(shiftrightunsigned(h, {bits}), {bits}) | cast(i as bigint)))")
-    ordered = places.select(*kept, "_bits", packed.alias("_sorted"))
-    same = F.expr(f"""array_compact(zip_with(_sorted, slice(_sorted, 2, greatest(size(_sorted) - 1, 0)), (a, b) ->
-        if(shiftrightunsigned(a, {bits}) = shiftrightunsigned(b, {bits}),
-           array(a & (shiftleft(1L, {bits}) - 1), b & (shiftleft(1L, {bits}) - 1)), null)))""")
+    # Where a window repeats: sort hashes with their positions, and compare neighbours.
+    places = windows.select(*kept, F.when(F.size(F.array_distinct("_windows")) < F.size("_windows"), F.col("_windows")).alias("_windows"))
+    ordered = places.select(*kept, F.expr("sort_array(transform(_windows, (h, i) -> struct(h, cast(i as bigint) as i)))").alias("_sorted"))
+    same = F.expr("""array_compact(zip_with(_sorted, slice(_sorted, 2, greatest(size(_sorted) - 1, 0)),
+        (a, b) -> if(a.h = b.h, array(a.i, b.i), null)))""")
     repeated = ordered.select(*kept, F.sort_array(F.array_distinct(F.flatten(same))).alias("_starts"))
     steps = F.zip_with("_starts", _after(F.col("_starts"), 1),
                        lambda a, b: F.least(F.coalesce(b - a, F.lit(WINDOW)), F.lit(WINDOW)).cast("long"))
