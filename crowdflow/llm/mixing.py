@@ -5,8 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import reduce
-from heapq import heappop, heappush
-from itertools import islice
+from heapq import heapify, heappop, heappush
+from itertools import accumulate, islice
 from math import lcm
 
 import pyarrow as pa
@@ -24,29 +24,39 @@ SPREAD = 4096
 def interleave(weights: list[float], blocks: list[int]) -> Iterator[int]:
     """The source of each block of the mixture, for sources with these weights and numbers of blocks.
 
-    With a share p of all weights, the k-th block of a source is released at slot floor((k-1)/p) and due at ceil(k/p).
-    Each slot goes to the released block with the earliest deadline, so no source is ever a whole block ahead of or
-    behind its share. Shares are exact fractions, so nothing adds up over a long mixture. Slots of sources that ran out
-    are skipped; once these hold half of the weight, the others start anew with larger shares.
+    In the ideal mixture all sources flow at once, in proportion to their weights, and those that last share out the
+    part of one that ran out. A block is released in the slot in which its source's flow reaches its beginning, and due
+    when it reaches its end. Each slot goes to the released block with the earliest deadline. The flow itself keeps all
+    deadlines, so this order does too, and no source is ever a whole block ahead of or behind its flow, up to the last
+    block. Weights are exact fractions, so nothing adds up over a long mixture.
     """
     exact = [Fraction(repr(w)) for w in weights]  # 0.05 is a twentieth, not the nearest binary number
     scale = lcm(*[w.denominator for w in exact])
     parts = [max(1, int(w * scale)) for w in exact]
-    left = list(blocks)
-    while live := [i for i, n in enumerate(left) if n]:
-        total, gone, slot = sum(parts[i] for i in live), 0, 0
-        waiting = [(0, -(-total // parts[i]), i, 1) for i in live]
-        ready: list[tuple[int, int, int]] = []
-        while 2 * gone < total:
-            while waiting and waiting[0][0] <= slot:
-                heappush(ready, heappop(waiting)[1:])
-            _, i, k = heappop(ready)
-            heappush(waiting, (k * total // parts[i], -(-(k + 1) * total // parts[i]), i, k + 1))
-            slot += 1
-            if left[i]:
-                yield i
-                left[i] -= 1
-                gone += 0 if left[i] else parts[i]
+    # Sources in the order in which they run out, with the blocks of those gone before and the parts that still flow.
+    ends = sorted((i for i, n in enumerate(blocks) if n), key=lambda i: Fraction(blocks[i], parts[i]))
+    gone = [0, *accumulate(blocks[i] for i in ends)]
+    flowing = [*accumulate((parts[i] for i in reversed(ends)), initial=0)][::-1]
+    passed = [0] * len(blocks)
+
+    def slots(i: int, k: int) -> tuple[int, int]:
+        """The slots before and after the moment at which ``k`` blocks of source ``i`` have flowed."""
+        while blocks[ends[passed[i]]] * parts[i] < k * parts[ends[passed[i]]]:
+            passed[i] += 1
+        flow = k * flowing[passed[i]]
+        return gone[passed[i]] + flow // parts[i], gone[passed[i]] - (-flow // parts[i])
+
+    waiting = [(0, slots(i, 1), i, 1) for i in ends]
+    heapify(waiting)
+    ready: list[tuple[int, int, int, int]] = []
+    for slot in range(gone[-1]):
+        while waiting and waiting[0][0] <= slot:
+            _, (release, due), i, k = heappop(waiting)
+            heappush(ready, (due, i, k, release))
+        _, i, k, release = heappop(ready)
+        if k < blocks[i]:
+            heappush(waiting, (release, slots(i, k + 1), i, k + 1))
+        yield i
 
 
 def block_slots(sizes: DataFrame, slots: int) -> DataFrame:
@@ -86,9 +96,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block: int =
 
     ``weights(source, weight)`` gives positive target weights; sources without one, or all if it is None, get the
     square root of their number of documents, which lifts small sources. Documents of a source are dealt
-    into blocks of ``block`` at random but repeatably. While every source lasts, each start of the mixture holds
-    every source to within one block of its weight, at any length. After a source runs out, the others keep
-    their ratio. No document is dropped or repeated. Positions are unique but leave gaps.
+    into blocks of ``block`` at random but repeatably. Each start of the mixture holds every source to within one block
+    of its share, at any length; the share of a source that ran out goes to the others by weight. No document is dropped or repeated. Positions are unique but leave gaps.
     A null source is a source of its own. The order of blocks is stored in runs of ``slots``.
 
     A large source is split by hash into parts that are numbered apart, so no task orders a whole source.
@@ -120,7 +129,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block: int =
 
 def in_mixed_order(docs: DataFrame, weights: DataFrame | None = None) -> DataFrame:
     """All of ``docs`` with its columns unchanged, in the order of the mixture over all files when written."""
-    order = mix_sources(docs, weights).select(F.col("doc_id").alias("_id"), "position").groupBy("_id").agg(
-        F.min("position").alias("_position"))
-    return (docs.join(order, docs["doc_id"].eqNullSafe(F.col("_id")))
-            .repartitionByRange("_position").sortWithinPartitions("_position").drop("_id", "_position"))
+    order = mix_sources(docs, weights).groupBy(F.col("doc_id").alias("id")).agg(F.min("position").alias("position"))
+    rows = docs.select(F.struct("*").alias("row"))
+    return (rows.join(order, F.col("row.doc_id").eqNullSafe(F.col("id")))
+            .repartitionByRange("position").sortWithinPartitions("position").select("row.*"))

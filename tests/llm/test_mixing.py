@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
+from fractions import Fraction
 
-from crowdflow.llm.mixing import in_mixed_order, mix_sources
+from crowdflow.llm.mixing import in_mixed_order, interleave, mix_sources
 from tests.llm.rows import documents
 
 
@@ -45,3 +47,32 @@ def test_order_keeps_rows_and_columns(spark):
     assert in_mixed_order(docs).exceptAll(docs).count() == 0
     assert in_mixed_order(docs).count() == 4
     assert mix_sources(docs.where("false")).count() == 0
+
+
+def flowed(weights: list[Fraction], blocks: list[int], slots: int) -> list[Fraction]:
+    """How much of each source has flowed after so many slots, if all that last flow by weight."""
+    left, rest = [Fraction(n) for n in blocks], Fraction(slots)
+    while rest > 0:
+        live = [i for i, n in enumerate(left) if n]
+        speed = {i: weights[i] / sum(weights[j] for j in live) for i in live}
+        step = min([rest, *(left[i] / speed[i] for i in live)])
+        left = [n - step * speed.get(i, 0) for i, n in enumerate(left)]
+        rest -= step
+    return [n - x for n, x in zip(blocks, left)]
+
+
+def test_sources_stay_within_a_block_after_others_end():
+    rng = random.Random(1)
+    for _ in range(40):
+        weights = [rng.choice([0.05, 0.1, 1.0, 3.0, 0.7]) for _ in range(rng.randint(1, 6))]
+        blocks, seen = [rng.randint(0, 20) for _ in weights], Counter()
+        for slot, i in enumerate(interleave(weights, blocks), 1):
+            seen[i] += 1
+            ideal = flowed([Fraction(repr(w)) for w in weights], blocks, slot)
+            assert all(abs(seen[j] - x) < 1 for j, x in enumerate(ideal))
+        assert [seen[i] for i in range(len(blocks))] == blocks
+
+
+def test_columns_named_like_those_used_inside(spark):
+    docs = documents(spark, ["x", "y"], sources=["a", "b"]).selectExpr("*", "7 as position", "'k' as row", "1 as _id")
+    assert in_mixed_order(docs).columns == docs.columns and in_mixed_order(docs).exceptAll(docs).count() == 0
