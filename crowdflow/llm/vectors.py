@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -13,7 +14,9 @@ from crowdflow.llm.components import connected_components
 from crowdflow.llm.scratch import stored
 
 SHARD = 2000
-PIVOTS = 4096
+CENTRES = 1024
+ALONE = 0.95
+CLUSTER = ["label", "length", "cell"]
 NEAREST, RANDOM, DEGREE = 48, 16, 24
 BEAM = 16
 ALPHA = 1.44  # on squared distances
@@ -68,12 +71,14 @@ def medoids(nodes: np.ndarray, most: int) -> np.ndarray:
     return np.array(chosen)
 
 
-def range_search(nodes: np.ndarray, links: np.ndarray, queries: np.ndarray, own: bool, least: float) -> np.ndarray:
-    """Which nodes lie within ``least`` cosine of each query, as a queries x nodes table of booleans.
+def range_search(nodes: np.ndarray, links: np.ndarray, queries: np.ndarray, own: np.ndarray,
+                 least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which nodes lie within ``least`` cosine of each query (queries x nodes), its closest node, and that one's cosine.
 
-    A greedy search with a beam walks from medoids towards each query (and, if the queries are the nodes, from
-    the query itself). Then the range is expanded: every node found in range has its neighbours looked at too,
-    until no new one is in range. Every pair counted was compared.
+    A greedy search with a beam walks from medoids towards each query, and from the query itself if it is a node:
+    ``own`` is its place among them or -1. Then the range is expanded: every node found in range has its neighbours
+    looked at too, until no new one is in range. A query with more such links than there are nodes is compared with
+    all nodes instead. Every pair counted was compared. A query is not its own closest node.
     """
     q, n = len(queries), len(nodes)
     seen, hits = np.zeros((q, n), bool), np.zeros((q, n), bool)
@@ -91,10 +96,9 @@ def range_search(nodes: np.ndarray, links: np.ndarray, queries: np.ndarray, own:
     score = np.full((q, BEAM), -3.0)
     beam[:, :len(starts)] = starts
     score[:, :len(starts)] = compare(np.repeat(rows, len(starts)), np.tile(starts, q)).reshape(q, -1)
-    if own:
-        other = ~np.isin(rows, starts)
-        beam[other, -1] = rows[other]
-        score[other, -1] = compare(rows[other], rows[other])
+    other = (own >= 0) & ~np.isin(own, starts)
+    beam[other, -1] = own[other]
+    score[other, -1] = compare(rows[other], own[other])
     done = beam < 0
     while len(active := np.nonzero(~done.all(1))[0]):
         best = np.where(done[active], -4, score[active]).argmax(1)
@@ -109,18 +113,27 @@ def range_search(nodes: np.ndarray, links: np.ndarray, queries: np.ndarray, own:
         all_done = np.concatenate([done[active], ~fresh], axis=1)
         top = np.argpartition(-all_scores, BEAM - 1, axis=1)[:, :BEAM]
         beam[active], score[active], done[active] = (np.take_along_axis(x, top, 1) for x in (all_ids, all_scores, all_done))
-    frontier = np.nonzero(hits)
-    while len(frontier[0]):
+    score[(beam == own[:, None]) | (beam < 0)] = -3
+    best = score.argmax(1)
+    closest, cosine = np.where(score[rows, best] > -3, beam[rows, best], -1), score[rows, best]
+
+    frontier = hits.copy()
+    while frontier.any():
+        many = frontier.any(1) & (hits.sum(1) * links.shape[1] > n)
+        hits[many] = queries[many] @ nodes.T >= least
+        seen[many] = True
+        frontier[many] = False
         before = hits.copy()
-        for i in range(0, len(frontier[0]), PAIRS):
-            a = np.repeat(frontier[0][i:i + PAIRS], links.shape[1])
-            b = links[frontier[1][i:i + PAIRS]].ravel()
+        at, node = np.nonzero(frontier)
+        for i in range(0, len(at), PAIRS):
+            a = np.repeat(at[i:i + PAIRS], links.shape[1])
+            b = links[node[i:i + PAIRS]].ravel()
             ok = b >= 0
             a, b = a[ok], b[ok]
             new = np.unique(a[~seen[a, b]] * n + b[~seen[a, b]])
             compare(new // n, new % n)
-        frontier = np.nonzero(hits & ~before)
-    return hits
+        frontier = hits & ~before
+    return hits, closest, cosine
 
 
 def smallest_linked(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
@@ -145,21 +158,65 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
             .where(~F.coalesce(bad, F.lit(True)) & F.exists("v", lambda x: x != 0)))
 
 
-def cluster_pivots(groups: DataFrame, shard: int, most: int) -> dict[object, np.ndarray]:
-    """Pivots for each label with more rows than a shard holds: a bounded sample without near copies of a pivot."""
-    counts = groups.groupBy("label").agg(F.count("*").alias("rows"))
-    total = groups.count()
-    size = max(shard, total / most)
-    chance = F.pmod(F.xxhash64("id", F.lit(7)), F.lit(1_000_003)) / 1_000_003 < 4 / size
-    big = counts.where(F.col("rows") > shard)
-    rows = groups.join(big, "label").where(chance).select("label", "id", "rows", "v").orderBy("id").collect()
-    found: dict[object, list] = {}
-    for r in rows:
-        v = np.array(r.v) / np.linalg.norm(r.v)
-        kept = found.setdefault((r.label, len(v)), [])
-        if len(kept) < 1 + 2 * r.rows / size and all(v @ p < 0.8 for p in kept):
-            kept.append(v)
-    return {k: np.array(v) for k, v in found.items()}
+def clustered(groups: DataFrame, overlap: int | None, shard: int) -> DataFrame:
+    """``groups(id, copies, label, v)`` as unit vectors in overlapping clusters of about ``shard`` rows.
+
+    A vector has one row for each of its clusters, whose numbers are in ``home``. Clusters that are too large are split
+    around centres sampled from them, again and again: each vector goes to the ``overlap`` nearest centres, or to the
+    nearest alone if it almost equals that. A part with over half the rows of what was split is a dense group of near
+    copies and stays whole, and so does each label if ``overlap`` is None.
+    """
+    label = groups.schema["label"].dataType.simpleString()
+    length = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
+    rows = groups.select("id", "copies", "label", F.size("v").alias("length"), F.lit(0).cast("long").alias("cell"),
+                         F.lit(None).cast("long").alias("within"), "v", length.alias("norm"))
+    rows = rows.withColumn("v", F.transform("v", lambda x: x / F.col("norm"))).drop("norm")
+
+    def centres(key: tuple, sample: pd.DataFrame) -> pd.DataFrame:
+        kept: list[np.ndarray] = []
+        for v in sample.sort_values("id")["v"]:
+            if len(kept) < min(CENTRES, 3 + 2 * key[3] / shard) and all(v @ p < 0.8 for p in kept):
+                kept.append(v)
+        return pd.DataFrame({"label": key[0], "length": key[1], "cell": key[2], "rows": key[3], "centre": kept})
+
+    def assign(key: tuple, part: pd.DataFrame, chosen: pd.DataFrame) -> pd.DataFrame:
+        if chosen.empty or part.empty:
+            return part.assign(child=0)
+        near = np.stack(part["v"].tolist()) @ np.stack(chosen["centre"].tolist()).T
+        top = np.argsort(-near, axis=1)[:, :min(overlap, max(1, near.shape[1] - 1))]
+        goes = np.take_along_axis(near, top[:, :1], 1) < ALONE
+        at, place = np.nonzero(goes | (np.arange(top.shape[1]) == 0))
+        return part.iloc[at].assign(child=top[at, place])
+
+    finished = []
+    while overlap:
+        sizes = rows.groupBy(*CLUSTER).agg(F.count("*").alias("rows"), F.max("within").alias("within"))
+        large = stored(sizes.where((F.col("rows") > 1.5 * shard) & (F.col("within").isNull() | (F.col("rows") <= F.col("within") / 2)))
+                       .drop("within").withColumn("parts", F.ceil(F.col("rows") / (8 * shard)).cast("int")), "large-clusters")
+        if large.isEmpty():
+            break
+        finished.append(rows.join(large, CLUSTER, "left_anti"))
+        split = rows.join(large, CLUSTER).withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
+        chance = F.least(F.lit(8 / shard), F.lit(4.0 * CENTRES) / F.col("rows"))
+        sample = split.where(F.pmod(F.xxhash64("id", "cell", F.lit(7)), F.lit(1_000_003)) / 1_000_003 < chance)
+        around = sample.select("id", *CLUSTER, "rows", "v").groupBy(*CLUSTER, "rows").applyInPandas(
+            centres, f"label {label}, length int, cell long, rows long, centre array<double>")
+        around = around.join(large.drop("rows"), CLUSTER).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        key = [*CLUSTER, "part"]
+        moved = split.select("id", "copies", *key, "rows", "v").groupBy(*key).cogroup(around.select(*key, "centre").groupBy(*key)).applyInPandas(
+            assign, f"id long, copies long, label {label}, length int, cell long, part int, rows long, v array<double>, child long")
+        rows = stored(moved.select("id", "copies", "label", "length", F.xxhash64("cell", "child").alias("cell"),
+                                   F.col("rows").alias("within"), "v"), "split-clusters")
+    placed = reduce(DataFrame.unionByName, [*finished, rows]).drop("within")
+    homes = placed.groupBy("id").agg(F.sort_array(F.collect_set("cell")).alias("home"))
+    return stored(placed.join(homes, "id"), "clustered-vectors")
+
+
+def cells_of(lists: pd.Series, cells: np.ndarray) -> np.ndarray:
+    """Which of the sorted ``cells`` each list holds, as a table of zeros and ones."""
+    table = np.zeros((len(lists), len(cells)), np.float32)
+    table[np.repeat(np.arange(len(lists)), lists.map(len)), np.searchsorted(cells, np.concatenate(lists.tolist()))] = 1
+    return table
 
 
 def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93, overlap: int | None = 2,
@@ -170,40 +227,21 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93, overlap: int
     n_links counts a vector's links, component_id is the smallest vec_id reachable over them. Vectors that are null,
     zero or hold a null or non-finite number, and those without a label or of another length, link with nothing.
 
-    Each vector goes to the ``overlap`` nearest of its label's clusters. A cluster is searched in blocks of about
-    ``shard`` rows, every block against every other, so a large group of near copies spreads over many tasks and
-    loses no link. Graph links found in different clusters are united before the search. Exact copies are one node.
+    A neighbour graph is built in each of the overlapping clusters, and the links of all clusters are united. Every
+    vector first searches its own clusters. Where a link leads out of a cluster, the search goes on in the next round in
+    the clusters it leads to: those of every vector found in range, and those of the closest vector as long as it comes
+    closer. A vector that was found is also sent to the clusters of the one that found it, so both count their link.
+    Dense clusters are searched in blocks of about ``shard`` rows, so a large group of near copies spreads over many
+    tasks and loses no link. Exact copies are one node.
     If ``overlap`` is None, all vectors with equal labels are compared, which finds every link at a quadratic cost.
     """
     usable = stored(usable_vectors(vectors).select("vec_id", "label", "v", F.xxhash64("v").alias("a"),
                                                    F.xxhash64(F.lit(1), "v").alias("b")), "vectors")
     groups = stored(usable.groupBy("label", "v", "a", "b").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")),
                     "distinct-vectors")
-    pivots = cluster_pivots(groups, shard, PIVOTS) if overlap else {}
-    label_type = groups.schema["label"].dataType.simpleString()
-
-    def to_clusters(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            frame["v"] = [v / np.linalg.norm(v) for v in frame["v"]]
-            parts = []
-            for (label, length), part in frame.groupby(["label", frame["v"].map(len)]):
-                centres = pivots.get((label, length))
-                if centres is None:
-                    cells = [[0]] * len(part)
-                else:
-                    k = min(overlap, len(centres))
-                    cells = np.sort(np.argsort(-(np.stack(part["v"].tolist()) @ centres.T), axis=1)[:, :k], axis=1).tolist()
-                parts.append(part.assign(length=length, cells=cells))
-            if parts:
-                yield pd.concat(parts)[["id", "copies", "label", "length", "cells", "v"]]
-
-    placed = groups.select("id", "copies", "label", "v").mapInPandas(
-        to_clusters, f"id long, copies long, label {label_type}, length int, cells array<int>, v array<double>")
-    placed = stored(placed.withColumn("cell", F.explode("cells")), "clustered-vectors")
-    cluster = ["label", "length", "cell"]
-    blocks = placed.groupBy(*cluster).agg(F.ceil(F.count("*") / (1.5 * shard)).cast("int").alias("blocks")).where("blocks > 1")
-    placed = placed.join(blocks, cluster, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-    placed = placed.withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    placed = clustered(groups, overlap, shard)
+    blocks = stored(placed.groupBy(*CLUSTER).agg(F.ceil(F.count("*") / (1.5 * shard)).cast("int").alias("blocks")), "cluster-blocks")
+    nodes = placed.join(blocks, CLUSTER).withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int")).drop("blocks")
 
     def build(frame: pd.DataFrame) -> pd.DataFrame:
         ids = frame["id"].to_numpy()
@@ -211,56 +249,94 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93, overlap: int
         return pd.DataFrame({"id": ids, "near": [ids[x[x >= 0]] for x in links]})
 
     if overlap:
-        graph = placed.groupBy(*cluster, "block").applyInPandas(build, "id long, near array<long>")
+        graph = nodes.groupBy(*CLUSTER, "block").applyInPandas(build, "id long, near array<long>")
         graph = graph.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
-        linked = placed.join(stored(graph, "vector-graph"), "id")
+        nodes = nodes.join(graph, "id")
     else:
-        linked = placed.withColumn("near", F.array().cast("array<long>"))
-    paired = linked.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    paired = paired.withColumns({"lo": F.least("block", "other"), "hi": F.greatest("block", "other")})
+        nodes = nodes.withColumn("near", F.array().cast("array<long>"))
+    nodes = stored(nodes, "vector-graph")
 
-    def search(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
-        cell, lo, hi = key[2:]
+    def search(key: tuple, frame: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
+        if frame.empty or asking.empty:
+            return pd.DataFrame({"id": [], "links": [], "root": [], "closest": [], "onward": pd.Series([], dtype=object)})
         frame = frame.sort_values("id", ignore_index=True)
-        ids, block = frame["id"].to_numpy(), frame["block"].to_numpy()
-        node, query = np.nonzero(block == lo)[0], np.nonzero(block == hi)[0]
-        if not len(node) or not len(query):
-            return pd.DataFrame({"id": [], "links": [], "root": []})
-        unit, copies = np.stack(frame["v"].tolist()), frame["copies"].to_numpy()
-        near = frame["near"].iloc[node].tolist()
-        links = np.full((len(node), max(1, *map(len, near))), -1)
-        for i, x in enumerate(near):
-            at = np.searchsorted(ids[node], x)
-            at[at == len(node)] = 0
-            at = at[ids[node][at] == x]
-            links[i, :len(at)] = at
+        ids, own = frame["id"].to_numpy(), asking["id"].to_numpy()
+        unit, queries = np.stack(frame["v"].tolist()), np.stack(asking["v"].tolist())
+
+        def places(x: np.ndarray) -> np.ndarray:
+            at = np.minimum(np.searchsorted(ids, x), len(ids) - 1)
+            return np.where(ids[at] == x, at, -1)
+
+        itself = places(own)
+        closest, cosine = np.full(len(own), -1), np.full(len(own), -3.0)
         if overlap:
-            hits = range_search(unit[node], links, unit[query], lo == hi, least)
+            near = [at[at >= 0] for at in map(places, frame["near"])]
+            links = np.full((len(ids), max(1, *map(len, near))), -1)
+            for i, at in enumerate(near):
+                links[i, :len(at)] = at
+            hits, closest, cosine = range_search(unit, links, queries, itself, least)
         else:
-            hits = unit[query] @ unit[node].T >= least
-        if lo == hi:
-            hits |= hits.T
-            np.fill_diagonal(hits, False)
+            hits = queries @ unit.T >= least
+        both = np.nonzero(itself >= 0)[0]
+        mutual = hits[np.ix_(both, itself[both])]
+        hits[np.ix_(both, itself[both])] = mutual | mutual.T
+        hits[both, itself[both]] = False
+
+        cells = np.unique(np.concatenate([*frame["home"], *asking["home"], *asking["before"], *asking["now"]]))
+        home, asker_home = cells_of(frame["home"], cells), cells_of(asking["home"], cells)
+        before, now = cells_of(asking["before"], cells), cells_of(asking["now"], cells)
+        # A vector may meet another in several clusters; only the first of them counts their link.
+        earlier = before + now * (cells < key[2])
+        first = hits & (earlier @ home.T == 0)
+        counts = first @ frame["copies"].to_numpy()
+        wide = hits.astype(np.float32)
+        leads = wide @ home
+        closer = cosine > asking["closest"].to_numpy()
+        leads[closer] += home[closest[closer]]
+        leads[before + now > 0] = 0
+        calls = wide.T @ asker_home
+        calls[home > 0] = 0
+
+        every = np.unique(np.concatenate([ids, own]))
         a, b = np.nonzero(hits)
-        a, b = query[a], node[b]
-        # Two vectors may share several clusters; only the first of them counts their link.
-        width = max(map(len, frame["cells"]))
-        cells = np.array([[*c, *[-1] * (width - len(c))] for c in frame["cells"]], np.int64)
-        counts = np.zeros(len(ids), np.int64)
-        for i in range(0, len(a), PAIRS):
-            x, y = a[i:i + PAIRS], b[i:i + PAIRS]
-            both = (cells[x][:, :, None] == cells[y][:, None, :]).any(2) & (cells[x] >= 0)
-            first = np.where(both, cells[x], np.iinfo(np.int64).max).min(1) == cell
-            np.add.at(counts, x[first], copies[y[first]])
-            if lo != hi:
-                np.add.at(counts, y[first], copies[x[first]])
-        return pd.DataFrame({"id": ids, "links": counts, "root": ids[smallest_linked(a, b, len(ids))]})
-
-    found = stored(paired.groupBy(*cluster, "lo", "hi").applyInPandas(search, "id long, links long, root long"), "vector-links")
+        roots = every[smallest_linked(np.searchsorted(every, own)[a], np.searchsorted(every, ids)[b], len(every))]
+        asked = pd.DataFrame({"id": own, "links": counts, "root": roots[np.searchsorted(every, own)], "closest": cosine,
+                              "onward": [cells[x > 0] for x in leads]})
+        called = pd.DataFrame({"id": ids, "links": 0, "root": roots[np.searchsorted(every, ids)], "closest": -3.0,
+                               "onward": [cells[x > 0] for x in calls]})
+        out = pd.concat([asked, called], ignore_index=True)
+        return out[(out["links"] > 0) | (out["root"] != out["id"]) | (out["onward"].map(len) > 0)]
+
+    none = F.array().cast("array<long>")
+    visits = placed.select("id", *CLUSTER, "v", "home", none.alias("before"), F.col("home").alias("now"), F.lit(-3.0).alias("closest"))
+    homes = placed.where(F.col("cell") == F.col("home")[0]).select("id", "label", "length", "v", "home")
+    visited, rounds = [homes.select("id", F.col("home").alias("now"))], []
+    key = [*CLUSTER, "block", "part"]
+    while not visits.isEmpty():
+        parts = visits.groupBy(*CLUSTER).agg(F.ceil(F.count("*") / (1.5 * shard)).cast("int").alias("parts"))
+        sizes = stored(parts.join(blocks, CLUSTER), "visited-clusters")
+        at = nodes.join(sizes, CLUSTER).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        asking = (visits.join(sizes, CLUSTER).withColumn("part", F.pmod(F.xxhash64("id", F.lit(1)), "parts").cast("int"))
+                  .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+        found = at.select(*key, "id", "copies", "v", "home", "near").groupBy(*key).cogroup(
+            asking.select(*key, "id", "v", "home", "before", "now", "closest").groupBy(*key)).applyInPandas(
+            search, "id long, links long, root long, closest double, onward array<long>")
+        rounds.append(stored(found, "vector-links"))
+        onward = rounds[-1].groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("onward"))).alias("onward"),
+                                              F.max("closest").alias("closest")).where(F.size("onward") > 0)
+        earlier = reduce(DataFrame.union, visited).join(onward.select("id"), "id", "left_semi")
+        earlier = earlier.groupBy("id").agg(F.flatten(F.collect_list("now")).alias("before"))
+        moves = onward.join(earlier, "id").select("id", "before", F.array_except("onward", "before").alias("now"), "closest")
+        moves = stored(moves.where(F.size("now") > 0), "vector-moves")
+        visited.append(moves.select("id", "now"))
+        visits = homes.join(moves, "id").withColumn("cell", F.explode("now"))
+
+    found = reduce(DataFrame.union, rounds) if rounds else usable.selectExpr("vec_id id", "0L links", "vec_id root")
     totals = found.groupBy("id").agg(F.sum("links").alias("links"))
     parts = connected_components(found.where("id <> root").select(F.col("id").alias("a"), F.col("root").alias("b")))
-    named = (groups.select("id", "label", "a", "b", "copies").join(totals, "id").join(parts, "id", "left")
-             .select("label", "a", "b", (F.col("links") + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id")))
+    named = (groups.select("id", "label", "a", "b", "copies").join(totals, "id", "left").join(parts, "id", "left")
+             .select("label", "a", "b", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+                     F.coalesce("component", "id").alias("component_id")))
     linked = usable.select("vec_id", "label", "a", "b").join(named, ["label", "a", "b"]).select(
         F.col("vec_id").alias("_id"), "n_links", "component_id").groupBy("_id").agg(
         F.max("n_links").alias("n_links"), F.min("component_id").alias("component_id"))
@@ -314,7 +390,7 @@ def _true_links(usable: DataFrame, queries: list[tuple], least: float) -> dict[i
 def audited_near_duplicates(vectors: DataFrame, least: float = 0.93, recall: float = 0.98) -> DataFrame:
     """As ``near_duplicate_vectors``, searched again in twice as many clusters while the audit finds less than ``recall``.
 
-    If eight clusters are not enough, all vectors with equal labels are compared. The recall is null if the audit met no link.
+    If eight clusters a vector are not enough, all vectors with equal labels are compared. The recall is null if the audit met no link.
     """
     for overlap in (2, 4, 8, None):
         result = stored(near_duplicate_vectors(vectors, least, overlap), "near-duplicate-vectors")

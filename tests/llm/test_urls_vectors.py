@@ -71,10 +71,32 @@ def test_links_equal_brute_force_with_blocks_and_clusters(spark):
     assert sum(found[i].n_links for i in range(len(rows))) >= 0.98 * linked.sum()
     assert all(found[i].n_links <= linked[i].sum() for i in range(len(rows)))
     assert all(found[i].n_links == 0 and found[i].component_id == i for i in found if i >= 1000)
+    roots = vectors.smallest_linked(*np.nonzero(linked), len(rows))
+    assert [found[i].component_id for i in range(len(rows))] == roots.tolist()
     assert vectors.audit_links(df, result) >= 0.98
     assert vectors.near_duplicate_vectors(df.where("false")).count() == 0
 
 
+def test_a_chain_through_many_clusters_is_one_group(spark):
+    # Each vector is near the next few only, so the chain passes from cluster to cluster; the others are far from all.
+    rng = np.random.default_rng(10)
+    turns = rng.standard_normal((12, 24))
+    chain = [turns[i // 30] * (1 - i % 30 / 30) + turns[i // 30 + 1] * (i % 30 / 30) for i in range(330)]
+    rows = np.array([*chain, *rng.standard_normal((200, 24))])
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.93
+    np.fill_diagonal(linked, False)
+    order = rng.permutation(len(rows))
+    df = spark.createDataFrame([(int(i), v.tolist(), 1, 5) for i, v in zip(order, rows)],
+                               "vec_id long, embedding array<double>, label int, id int").selectExpr("*", "1 as cell", "2 as links")
+    found = {r.vec_id: r for r in vectors.near_duplicate_vectors(df, shard=40).collect()}
+    roots = order[:330].min()
+    assert {found[i].component_id for i in order[:330]} == {roots}
+    assert all(found[i].component_id == i and found[i].n_links == 0 for i in order[330:])
+    assert all(found[i].n_links <= n for i, n in zip(order, linked.sum(1)))
+    assert sum(r.n_links for r in found.values()) >= 0.99 * linked.sum()
+
+
 def test_small_groups_count_in_the_audit_and_the_search_widens_until_they_are_found(spark, monkeypatch):
     rng = np.random.default_rng(9)
     centre = rng.standard_normal(32)
