@@ -150,6 +150,20 @@ def smallest_linked(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
         root = new
 
 
+def components_of_roots(found: DataFrame) -> DataFrame:
+    """``(id, component)`` for every id in ``found(id, root)``, where each task named the smallest node it linked an id to.
+
+    Most ids have one root and are no root themselves. They take its component, so only links between roots are contracted.
+    """
+    pairs = stored(found.distinct(), "roots")
+    low = stored(pairs.groupBy("id").agg(F.min("root").alias("low")), "lowest-roots")
+    roots = pairs.select(F.col("root").alias("id")).distinct()
+    between = pairs.join(low, "id").where("root <> low").select(F.col("root").alias("a"), F.col("low").alias("b"))
+    edges = between.union(low.join(roots, "id", "left_semi").select("id", "low"))
+    named = connected_components(edges).select(F.col("id").alias("low"), "component")
+    return low.join(named, "low", "left").select("id", F.coalesce("component", "low").alias("component"))
+
+
 def usable_vectors(vectors: DataFrame) -> DataFrame:
     """``(vec_id, label, v)`` of the vectors that can be compared, in double precision."""
     v = F.transform("embedding", lambda x: x.cast("double") + F.lit(0.0))  # turns -0.0 into 0.0
@@ -159,7 +173,7 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
 
 
 def clustered(groups: DataFrame, overlap: int | None, shard: int) -> DataFrame:
-    """``groups(id, copies, label, v)`` as unit vectors in overlapping clusters of about ``shard`` rows.
+    """``groups(id, copies, label, v, norm)`` as unit vectors in overlapping clusters of about ``shard`` rows.
 
     A vector has one row for each of its clusters, whose numbers are in ``home``. Clusters that are too large are split
     around centres sampled from them, again and again: each vector goes to the ``overlap`` nearest centres, or to the
@@ -167,10 +181,8 @@ def clustered(groups: DataFrame, overlap: int | None, shard: int) -> DataFrame:
     copies and stays whole, and so does each label if ``overlap`` is None.
     """
     label = groups.schema["label"].dataType.simpleString()
-    length = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
     rows = groups.select("id", "copies", "label", F.size("v").alias("length"), F.lit(0).cast("long").alias("cell"),
-                         F.lit(None).cast("long").alias("within"), "v", length.alias("norm"))
-    rows = rows.withColumn("v", F.transform("v", lambda x: x / F.col("norm"))).drop("norm")
+                         F.lit(None).cast("long").alias("within"), F.transform("v", lambda x: x / F.col("norm")).alias("v"))
 
     def centres(key: tuple, sample: pd.DataFrame) -> pd.DataFrame:
         kept: list[np.ndarray] = []
@@ -237,8 +249,9 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93, overlap: int
     """
     usable = stored(usable_vectors(vectors).select("vec_id", "label", "v", F.xxhash64("v").alias("a"),
                                                    F.xxhash64(F.lit(1), "v").alias("b")), "vectors")
-    groups = stored(usable.groupBy("label", "v", "a", "b").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")),
-                    "distinct-vectors")
+    groups = usable.groupBy("label", "v", "a", "b").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
+    # Stored with its norm: Spark would else work it out again for each number of the vector that is divided by it.
+    groups = stored(groups.withColumn("norm", F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))), "distinct-vectors")
     placed = clustered(groups, overlap, shard)
     blocks = stored(placed.groupBy(*CLUSTER).agg(F.ceil(F.count("*") / (1.5 * shard)).cast("int").alias("blocks")), "cluster-blocks")
     nodes = placed.join(blocks, CLUSTER).withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int")).drop("blocks")
@@ -333,7 +346,7 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93, overlap: int
 
     found = reduce(DataFrame.union, rounds) if rounds else usable.selectExpr("vec_id id", "0L links", "vec_id root")
     totals = found.groupBy("id").agg(F.sum("links").alias("links"))
-    parts = connected_components(found.where("id <> root").select(F.col("id").alias("a"), F.col("root").alias("b")))
+    parts = components_of_roots(found.where("id <> root").select("id", "root"))
     named = (groups.select("id", "label", "a", "b", "copies").join(totals, "id", "left").join(parts, "id", "left")
              .select("label", "a", "b", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                      F.coalesce("component", "id").alias("component_id")))
