@@ -235,6 +235,12 @@ def crowding_countdown(spark: SparkSession, folder: str, as_of: str = NOW, span_
     return cr.crowding_countdown(counted, _limits(spark, folder), as_of, span_minutes)
 
 
+def limit_backtest_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How often and how long each area would have been in alarm under stricter and looser limits."""
+    run = oc.running_occupancy(events(spark, folder), sizing=_raw(spark, folder))
+    return cr.limit_backtest(run, _limits(spark, folder), _raw(spark, folder).select("event_time"))
+
+
 def crowding_sources(spark: SparkSession, folder: str) -> DataFrame:
     """For each area, the share of moves by origin that came in while it was crowded."""
     newest = _raw(spark, folder).select("event_time")

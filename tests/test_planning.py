@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from crowdflow import schemas
 from crowdflow.operators.audit import table_differences
-from crowdflow.operators.crowding import crowding_countdown, crowding_sources
+from crowdflow.operators.crowding import crowding_countdown, crowding_sources, limit_backtest
 from crowdflow.operators.forecast import forecast_entries, forecast_errors
-from crowdflow.operators.occupancy import trend_panel
+from crowdflow.operators.occupancy import running_occupancy, trend_panel
 from crowdflow.operators.people import people_inside, reset_occupancy
 from crowdflow.plans import batch
 from crowdflow.sinks.logs import KeyedTable
@@ -55,6 +55,18 @@ def test_crowding_sources_count_each_move_once(spark):
         assert rows(crowding_sources(moves, episodes, newest, minutes)) == [("A", "X", 2, 50.0), ("A", "Y", 2, 50.0)]
 
 
+def test_backtest_of_limits(spark):
+    times = ["10:00:00", "10:01:00", "10:02:00", "10:03:30", "10:05:00"]
+    ev = events_df(spark, [(i, t(x), "A", "out" if i == 3 else "in", "u") for i, x in enumerate(times)]
+                   + [(9, t("10:10:00"), None, "in", "u"), (10, t("10:08:00"), "below zero", "in", "u"), (11, t("10:08:00"), "no limit", "in", "u")])
+    limits = spark.createDataFrame([("A", 0, 2, 4), ("below zero", 0, -1, 5), ("no limit", 0, None, 5), ("no event", 0, 1, 5)], schemas.THRESHOLDS)
+    # A holds 1, 2, 3, 2 and 3 visitors from those times on, the last until 10:10.
+    for target in (None, 2):
+        found = rows(limit_backtest(running_occupancy(ev, target), limits, ev, (50, 100, 200)))
+        assert sorted(found) == [("A", 50, 1, 9.0, 6.5), ("A", 100, 2, 6.5, 0.0), ("A", 200, 0, 0.0, 0.0),
+                                 ("below zero", 50, 0, 2.0, 0.0), ("below zero", 100, 0, 2.0, 0.0), ("below zero", 200, 0, 2.0, 0.0)]
+
+
 def test_countdown_to_the_limits(spark):
     ev = events_df(spark, [(i, t(f"10:0{i}:00"), "A", "in", "u") for i in range(2)] + [(5, t("08:00:00"), "B", "in", "u")])
     found = rows(crowding_countdown(ev, limits_df(spark), "2025-01-01 10:02:00", 4))
