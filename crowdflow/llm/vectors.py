@@ -154,14 +154,16 @@ def components_of_roots(found: DataFrame) -> DataFrame:
     """``(id, component)`` for every id in ``found(id, root)``, where each task named the smallest node it linked an id to.
 
     Most ids have one root and are no root themselves. They take its component, so only links between roots are contracted.
+    A root that no other root is linked to may have no row: it is its own component.
     """
     pairs = stored(found.distinct(), "roots")
     low = stored(pairs.groupBy("id").agg(F.min("root").alias("low")), "lowest-roots")
     roots = pairs.select(F.col("root").alias("id")).distinct()
     between = pairs.join(low, "id").where("root <> low").select(F.col("root").alias("a"), F.col("low").alias("b"))
     edges = between.union(low.join(roots, "id", "left_semi").select("id", "low"))
-    named = connected_components(edges).select(F.col("id").alias("low"), "component")
-    return low.join(named, "low", "left").select("id", F.coalesce("component", "low").alias("component"))
+    named = connected_components(edges)
+    others = low.join(named.withColumnRenamed("id", "low"), "low", "left")
+    return others.select("id", F.coalesce("component", "low").alias("component")).union(named).distinct()
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:

@@ -116,3 +116,11 @@ def test_small_groups_count_in_the_audit_and_the_search_widens_until_they_are_fo
     monkeypatch.setattr(vectors, "near_duplicate_vectors", lambda v, least, overlap: lossy if overlap else search(v, least, None, 30))
     found = {r.vec_id: (r.n_links, r.audited_recall) for r in vectors.audited_near_duplicates(df).collect()}
     assert found == {i: (79 if i < 80 else 1, 1.0) for i in range(120)}
+
+
+def test_components_of_roots_named_by_several_tasks(spark):
+    # 2 and 3 are roots without a smaller one of their own; 7 and 9 link them to each other and to 1.
+    found = spark.createDataFrame([(7, 3), (7, 2), (8, 3), (9, 1), (9, 2), (5, 4), (6, 5), (6, 5)], "id long, root long")
+    parts = {r.id: r.component for r in vectors.components_of_roots(found).collect()}
+    assert {i: parts.get(i, i) for i in range(1, 10)} == {1: 1, 2: 1, 3: 1, 4: 4, 5: 4, 6: 4, 7: 1, 8: 1, 9: 1}
+    assert vectors.components_of_roots(found).groupBy("id").count().where("count > 1").isEmpty()
