@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crowdflow import schemas
 from crowdflow.operators import alerts as al
 from crowdflow.operators import crowding as cr
 from crowdflow.operators import occupancy as oc
@@ -393,10 +394,12 @@ def event_replay_publish(spark: SparkSession, folder: str, target: str | None =
     """Encode distinct events as wire JSON and publish one unkeyed message per event.
 
     Messages go to ``target`` (a folder; default a new one in the shared
-    checkpoint folder).  Returns ``seq`` with the published payload.
+    checkpoint folder) as compressed lines.  Returns ``seq`` with the published payload.
     """
-    encoded = event_replay_encode(spark, folder)
-    publish_events(encoded, target or run_dir(spark, "replay-publish") + "/messages", "text")
+    root = run_dir(spark, "replay-publish")
+    events(spark, folder).write.parquet(f"{root}/events")  # read twice
+    encoded = encode_events(spark.read.schema(schemas.EVENT).parquet(f"{root}/events"))
+    publish_events(encoded, target or f"{root}/messages", "text", {"compression": "gzip"})
     return encoded
 
 

@@ -128,3 +128,12 @@ def test_levels_where_the_warning_limit_is_above_the_alert_limit(spark):
 
     rows = spark.range(1, 6).select("id", level_or_none("id", F.lit(3), F.lit(1)).alias("level")).collect()
     assert [r.level is not None for r in rows] == [False, False, False, True, True]
+
+
+def test_published_history_is_compressed_and_whole(spark, sf0001, tmp_path):
+    from crowdflow.plans import batch
+
+    returned = batch.event_replay_publish(spark, sf0001, str(tmp_path / "topic"))
+    assert all(p.name.endswith(".txt.gz") for p in (tmp_path / "topic").glob("part-*"))
+    lines = sorted(r.value for r in spark.read.text(str(tmp_path / "topic")).collect())
+    assert lines == sorted(r.msg_value for r in returned.collect()) and len(lines) == batch.events(spark, sf0001).count()
