@@ -13,7 +13,6 @@ from crowdflow.llm.bpe import read_vocabulary
 
 FREQUENT = 20_000
 TRACKED = 100_000
-SAMPLED = 20_000
 CACHE = 500_000
 LONG = 100
 TOGETHER = 256
@@ -27,12 +26,8 @@ def pre_tokens(text: str) -> list[str]:
 
 
 def frequent_pre_tokens(docs: DataFrame, k: int) -> list[str]:
-    """The ``k`` most frequent pre-tokens, by a mergeable sketch of fixed size: no pre-token is shuffled.
-
-    They only speed up look-ups, so about ``SAMPLED`` documents are enough at any size of the table.
-    """
-    some = docs.sample(min(1.0, SAMPLED / max(1, docs.count())), seed=1)
-    words = some.select(F.explode(F.split("text", "[\\x20\\x09-\\x0D]+")).alias("word")).where("length(word) between 1 and 40")
+    """The ``k`` most frequent pre-tokens of all documents, by a mergeable sketch of fixed size: no pre-token is shuffled."""
+    words = docs.select(F.explode(F.split("text", "[\\x20\\x09-\\x0D]+")).alias("word")).where("length(word) between 1 and 40")
     top = words.agg(F.expr(f"approx_top_k(word, {k}, {max(k, TRACKED)})").alias("top")).first()["top"]
     return [x["item"] for x in top or []]
 

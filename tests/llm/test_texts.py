@@ -13,7 +13,7 @@ from crowdflow.llm.bpe import encode_texts
 from crowdflow.llm.language import ByteTagger, identify_languages, train_tagger
 from crowdflow.llm.queries import tokenizer_path
 from crowdflow.llm.secret_scan import find_secrets, random_spans, redact_secrets
-from crowdflow.llm.token_counts import count_tokens
+from crowdflow.llm.token_counts import count_tokens, frequent_pre_tokens
 from tests.llm.rows import ODD, documents
 
 MIXED = [*ODD, "It's <|endoftext|> here, they'LL say ###*** 2024!", "Σίσυφος ΟΔΟΣ", "a\x1cb\x85c\xa0d\u2003e", "𖿴 x!!!", "e\u0301 İ"]
@@ -99,3 +99,8 @@ def test_gradients_equal_differences():
         slope = (up - loss()) / 0.02
         weight[at] = old
         assert abs(slope - grad[at]) < 1e-4
+
+
+def test_frequent_pre_tokens_come_from_all_documents(spark):
+    docs = spark.range(40_000).selectExpr("id AS doc_id", "concat('w', id % 15000) AS text")
+    assert len(set(frequent_pre_tokens(docs, 20_000))) == 15_000
