@@ -10,6 +10,9 @@ from crowdflow.functions.columns import is_entry, is_exit, signed_delta
 from crowdflow.operators.sequence import TARGET_ROWS, running_totals, with_next
 from crowdflow.session import shared_dir
 
+# So many consecutive arrivals are ordered together.
+SEQ_RANGE = 65_536
+
 
 def avg_stay_by_area(stays: DataFrame) -> DataFrame:
     """Count and mean length of stays per area, in whole minutes and exact seconds."""
@@ -188,19 +191,29 @@ def action_quality(events: DataFrame) -> DataFrame:
         traffic_col.alias("traffic_column"))
 
 
-def late_events(events: DataFrame, delay_ms: int = 5000, target_rows: int = TARGET_ROWS,
-                sizing: DataFrame | None = None) -> DataFrame:
-    """Events more than ``delay_ms`` behind the latest event time of earlier arrivals.
+def late_events(events: DataFrame, delay_ms: int = 5000, target_rows: int = SEQ_RANGE) -> DataFrame:
+    """Events more than ``delay_ms`` behind the latest event time of earlier arrivals, once each.
 
-    The mark is a running maximum in arrival (``seq``) order, computed in seq
-    ranges with their maxima carried forward, so no single task orders the feed.
+    The mark is a running maximum in arrival (``seq``) order. Each range of ``target_rows`` consecutive ``seq`` is ordered
+    for itself, so it holds at most so many events, and starts from the newest time of all earlier ranges. Copies of an
+    event change no mark and are removed from the late ones only.
     """
-    marked = running_totals(events, [], ["seq"], {"_mark": F.unix_micros("event_time")}, kind="max",
-                            include_current=False, range_col="seq", target_rows=target_rows, sizing=sizing)
-    lateness = F.col("_mark") - F.unix_micros("event_time")
+    earlier = (Window.unboundedPreceding, -1)
+    newest = F.max("event_time").alias("_newest")
+    part, block = F.expr(f"seq div {target_rows}").alias("_range"), F.expr(f"_range div {target_rows}").alias("_block")
+    ranges = events.groupBy(part).agg(newest).select("_range", block, "_newest")
+    # Ranges are ordered within blocks of as many, and only the few blocks in one piece.
+    blocks = ranges.groupBy("_block").agg(F.max("_newest").alias("_newest")).select(
+        "_block", F.max("_newest").over(Window.orderBy("_block").rowsBetween(*earlier)).alias("_before"))
+    in_block = F.max("_newest").over(Window.partitionBy("_block").orderBy("_range").rowsBetween(*earlier))
+    starts = ranges.withColumn("_inside", in_block).join(blocks, "_block").select(
+        F.col("_range").alias("_start"), F.greatest("_before", "_inside").alias("_before"))
+    in_range = F.max("event_time").over(Window.partitionBy("_range").orderBy("seq").rangeBetween(*earlier))
+    marked = events.withColumn("_range", part).withColumn("_inside", in_range).join(starts, F.col("_range") == F.col("_start"))
+    lateness = F.unix_micros(F.greatest("_before", "_inside")) - F.unix_micros("event_time")
     return marked.where(lateness > F.lit(delay_ms * 1000)).select(
         "seq", "event_time", "area_id", "action", "user_id",
-        F.floor(lateness / F.lit(1000)).cast("bigint").alias("lateness_ms"))
+        F.floor(lateness / F.lit(1000)).cast("bigint").alias("lateness_ms")).distinct()
 
 
 def route_flow(routes: DataFrame, size: str = "1 hour") -> DataFrame:

@@ -89,7 +89,7 @@ def action_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_events(spark: SparkSession, folder: str) -> DataFrame:
     """Events more than 5 s of event time behind earlier arrivals, with their lateness."""
-    return rp.late_events(events(spark, folder), sizing=_raw(spark, folder))
+    return rp.late_events(_raw(spark, folder))
 
 
 def threshold_consistency(spark: SparkSession, folder: str) -> DataFrame:

@@ -128,3 +128,13 @@ def test_hot_keys_of_any_size_get_small_ranges(spark):
     assert max(n for k, n, _, _ in found if k == "a") <= 20
     assert found[-1] == ("b", 995, 5, 5) and sum(n for _, n, _, _ in found) == 21_000
     assert all(x[3] < y[2] for x, y in zip(found, found[1:]) if x[0] == y[0])
+
+
+def test_late_events_are_listed_once_however_often_they_come(spark):
+    # Made-up arrivals, each two or three times, with wide gaps between their numbers.
+    rows = [(seq, BASE + dt.timedelta(seconds=s), "A", "in", "u") for seq, s in
+            [(1, 100), (2, 96), (3, 94), (70_000, 90), (70_001, 200), (1 << 41, 190), ((1 << 41) + 1, 195)]]
+    ev = events_df(spark, rows * 2 + rows[2:5])
+    for size in (2, 65_536):
+        late = rp.late_events(ev, target_rows=size).select("seq", "lateness_ms").collect()
+        assert sorted(map(tuple, late)) == [(3, 6_000), (70_000, 10_000), (1 << 41, 10_000)]
