@@ -9,7 +9,6 @@ same source, so they can be stopped and restarted independently.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crowdflow import schemas
@@ -22,10 +21,6 @@ def start_live_jobs(messages: DataFrame, thresholds: DataFrame, root: str,
     """Start every live job on the gate message stream ``messages``; returns the queries by name."""
     root = root.rstrip("/")
     events = jobs.gate_events(messages)
-    ordered = (events.withColumn("_t", F.unix_micros("event_time"))
-               .withColumn("_bt", F.unix_micros("broker_time"))
-               .withColumn("_p", F.col("msg_partition").cast("bigint")))
-    order = ["_t", "_bt", "_p", "msg_offset"]
     occupancy = KeyedTable(f"{root}/occupancy", ["area_id"], ["area_id", "current_visitors"])
     traffic = KeyedTable(f"{root}/traffic", ["area_id", "window_end"], [f.name for f in schemas.TRAFFIC.fields])
     alerts = KeyedTable(f"{root}/alerts", ["area_id"], [f.name for f in schemas.ALERTS.fields])
@@ -37,8 +32,8 @@ def start_live_jobs(messages: DataFrame, thresholds: DataFrame, root: str,
         "traffic": jobs.start_traffic(events, f"{root}/traffic_log", f"{root}/_checkpoints/traffic", trigger,
                                       dedup=False, table=traffic),
         "alerts": jobs.start_alerts(events, thresholds, alerts, f"{root}/_checkpoints/alerts", trigger, dedup=False),
-        "stays": jobs.start_append(jobs.stream_stays(ordered, order=order), f"{root}/stays",
-                                   f"{root}/_checkpoints/stays", trigger, "stays"),
-        "routes": jobs.start_append(jobs.stream_routes(ordered, order=order), f"{root}/routes",
-                                    f"{root}/_checkpoints/routes", trigger, "routes"),
+        "stays": jobs.start_stays(events, f"{root}/stays", f"{root}/_checkpoints/stays", trigger,
+                                  order=jobs.GATE_ORDER),
+        "routes": jobs.start_routes(events, f"{root}/routes", f"{root}/_checkpoints/routes", trigger,
+                                    order=jobs.GATE_ORDER),
     }
