@@ -181,6 +181,22 @@ def test_pairs_of_busy_keys_span_batches(spark):
             assert [tuple(r) for r in found.collect()] == [("u", "A", t(f"10:0{2 * i}:00"), t(f"10:0{2 * i + 1}:00"), 1)]
 
 
+def test_late_events_count_unless_they_part_a_pair(spark):
+    from crowdflow.streaming.pairs import released_pairs
+
+    t = lambda s: dt.datetime.fromisoformat(f"2025-01-01 {s}")
+    # Made-up deliveries. The exit of seq 3 waits for its late entry, which comes twice; seq 6 would part a known pair.
+    batches = [[(1, t("10:00:00"), "A", "in", "u"), (2, t("10:01:00"), "A", "out", "u"), (3, t("10:05:00"), "A", "out", "u"),
+                (4, t("10:10:00"), "B", "in", "v")],
+               [(5, t("10:04:00"), "A", "in", "u"), (5, t("10:04:00"), "A", "in", "u"), (6, t("10:00:30"), "A", "in", "u"),
+                (1, t("10:00:00"), "A", "in", "u")],
+               [(5, t("10:04:00"), "A", "in", "u"), (7, t("10:20:00"), "B", "in", "v")]]
+    carried = tempfile.mkdtemp(prefix="crowdflow-test-pairs-")
+    found = [released_pairs(events_df(spark, b), i, carried, "5 seconds", order_by=pt.ORDER, **pt.stay_rule()).collect()
+             for i, b in enumerate(batches)]
+    assert [[r.entry_time for r in rows] for rows in found] == [[t("10:00:00")], [t("10:04:00")], []]
+
+
 def test_alert_job_leaves_crowded_and_absent_areas(spark):
     folder = tempfile.mkdtemp(prefix="crowdflow-test-alerts-")
     # Made-up messages: A becomes red, B stays below its limit. The old table has alerts for B and for an area without events.
