@@ -119,12 +119,12 @@ def park_occupancy_trend(events: DataFrame, size: str = "1 hour", since=None, un
     return ending_between(steps.select("window_end", total.cast("bigint").alias("total_visitors")), since, until)
 
 
-def time_range(target_rows: int = TARGET_ROWS) -> Column:
+def time_range(target_rows: int | None = None) -> Column:
     """The number of the span of time that an event lies in, so short that no area has ``target_rows`` events in one."""
-    return F.floor(F.unix_seconds("event_time") / F.lit(max(1, target_rows // MOST_READS)))
+    return F.floor(F.unix_seconds("event_time") / F.lit(max(1, (target_rows or TARGET_ROWS) // MOST_READS)))
 
 
-def running_occupancy(events: DataFrame, target_rows: int = TARGET_ROWS, copies: bool = False) -> DataFrame:
+def running_occupancy(events: DataFrame, target_rows: int | None = None, copies: bool = False) -> DataFrame:
     """Adds ``n``, the floored occupancy of the event's area right after it, and
     ``n_before``, the value just before it, per non-NULL area in (event_time, seq) order.
 
