@@ -21,15 +21,21 @@ _OBJECT_START = r"^\s*\{"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _parse(text: Column) -> tuple[Column, Column, Column]:
-    """Returns (parsed struct, event_time, is_decodable) for a payload text column."""
+def _computed(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Adds a column that is computed once a row; a plain one is computed again for every column and filter that uses it."""
+    return df.select("*", F.explode_outer(F.array(value)).alias(name))
+
+
+def _parse(messages: DataFrame, value_col: str = "msg_value") -> DataFrame:
+    """Adds ``_event``, the four fields of a decodable payload, NULL for any other."""
+    text = F.col(value_col).cast("string")
     # The parser stops at the end of the first object. As the first of two array elements the text must end there.
     framed = F.from_json(F.concat(F.lit("["), text, F.lit(',{"user_id":"end"}]')), ArrayType(WIRE_EVENT), _STRICT_JSON)
-    parsed = F.get(framed, F.lit(0))
-    alone = (F.size(framed) == 2) & (F.get(framed, F.lit(1))["user_id"] == "end")
+    parsed = F.get("_framed", F.lit(0))
+    alone = (F.size("_framed") == 2) & (F.get("_framed", F.lit(1))["user_id"] == "end")
     ts_text = parsed["event_time"]
     ts = F.try_to_timestamp(F.regexp_replace(ts_text, "Z$", ""), F.lit(WIRE_TIME_FORMAT))
-    ts_ok = ts_text.isNull() | (F.regexp_like(ts_text, F.lit(_TIME_TEXT)) & ts.isNotNull())
+    ts_ok = ts_text.isNull() | (F.regexp_like(ts_text, F.lit(_TIME_TEXT)) & F.col("_time").isNotNull())
     decodable = (
         text.isNotNull()
         & F.regexp_like(text, F.lit(_OBJECT_START))
@@ -37,7 +43,9 @@ def _parse(text: Column) -> tuple[Column, Column, Column]:
         & F.coalesce(alone, F.lit(False))
         & F.coalesce(ts_ok, F.lit(False))
     )
-    return parsed, ts, decodable
+    fields = F.struct(F.col("_time").alias("event_time"), *[parsed[c].alias(c) for c in ("area_id", "action", "user_id")])
+    timed = _computed(_computed(messages, "_framed", framed), "_time", ts)
+    return _computed(timed, "_event", F.when(decodable, fields)).drop("_framed", "_time")
 
 
 def decode_messages(messages: DataFrame, value_col: str = "msg_value",
@@ -48,15 +56,8 @@ def decode_messages(messages: DataFrame, value_col: str = "msg_value",
     the payload text in ``corrupt_record``.
     """
     text = F.col(value_col).cast("string")
-    parsed, ts, ok = _parse(text)
-    return messages.select(
-        *[F.col(c) for c in keep],
-        F.when(ok, ts).alias("event_time"),
-        F.when(ok, parsed["area_id"]).alias("area_id"),
-        F.when(ok, parsed["action"]).alias("action"),
-        F.when(ok, parsed["user_id"]).alias("user_id"),
-        F.when(text.isNotNull() & ~ok, text).alias("corrupt_record"),
-    )
+    return _parse(messages, value_col).select(
+        *[F.col(c) for c in keep], "_event.*", F.when(F.col("_event").isNull(), text).alias("corrupt_record"))
 
 
 def good_events(messages: DataFrame, keep: tuple[str, ...] = ("msg_partition", "msg_offset", "broker_time")) -> DataFrame:
@@ -71,10 +72,8 @@ def quarantine(messages: DataFrame) -> DataFrame:
     That is a NULL payload, an undecodable one, or one that decodes with a NULL
     event time.  A message with a valid event time never appears here.
     """
-    text = F.col("msg_value").cast("string")
-    _, ts, ok = _parse(text)
-    return messages.where(~(ok & ts.isNotNull())).select(
-        "msg_partition", "msg_offset", "broker_time", text.alias("raw_value")
+    return _parse(messages).where(F.col("_event.event_time").isNull()).select(
+        "msg_partition", "msg_offset", "broker_time", F.col("msg_value").cast("string").alias("raw_value")
     )
 
 

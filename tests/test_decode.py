@@ -137,3 +137,10 @@ def test_published_history_is_compressed_and_whole(spark, sf0001, tmp_path):
     assert all(p.name.endswith(".txt.gz") for p in (tmp_path / "topic").glob("part-*"))
     lines = sorted(r.value for r in spark.read.text(str(tmp_path / "topic")).collect())
     assert lines == sorted(r.msg_value for r in returned.collect()) and len(lines) == batch.events(spark, sf0001).count()
+
+
+def test_each_payload_is_parsed_once(decoded):
+    """However many columns and filters use the parsed fields."""
+    _, msgs = decoded
+    for df in (gate.good_events(msgs), gate.quarantine(msgs)):
+        assert df._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
