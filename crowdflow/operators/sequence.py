@@ -24,7 +24,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crowdflow.operators.dedup import dedup_events
 from crowdflow.operators.joins import broadcast_if_small, join_null_safe
 from crowdflow.session import run_dir
 
@@ -126,7 +125,7 @@ def running_totals(df: DataFrame, keys: list[str], order_cols: list[str], values
         parted, split = df.withColumn(PART, ranges.cast("bigint")), True
     if copies:
         tasks = df.count() // TASK_ROWS
-        parted = dedup_events(parted.repartition(*([tasks] if tasks > MANY_TASKS else []), *keys, PART))
+        parted = parted.repartition(*([tasks] if tasks > MANY_TASKS else []), *keys, PART)
     staged = parted
     for name, expr in values.items():
         staged = staged.withColumn(f"_v_{name}", expr if isinstance(expr, Column) else F.col(expr))
@@ -135,6 +134,11 @@ def running_totals(df: DataFrame, keys: list[str], order_cols: list[str], values
         Window.unboundedPreceding, Window.currentRow if include_current else -1)
     agg = F.sum if kind == "sum" else F.max
     local = staged
+    if copies:
+        # Copies are neighbours in the order that the totals need anyway.
+        place = F.struct(*order)
+        local = local.withColumn("_l_place", F.lag(place).over(_part_window(keys, order))).where(
+            F.col("_l_place").isNull() | ~place.eqNullSafe(F.col("_l_place"))).drop("_l_place")
     for name in values:
         local = local.withColumn(f"_l_{name}", agg(f"_v_{name}").over(frame))
     if not split:
@@ -144,6 +148,9 @@ def running_totals(df: DataFrame, keys: list[str], order_cols: list[str], values
         return out.drop(*[c for c in out.columns if c.startswith(("_v_", "_l_"))], PART)
 
     # Totals of earlier parts of split keys: one row per (key, part), a small table.
+    if copies:
+        # The columns that the windows read too, so both share one shuffle.
+        staged = staged.select(*dict.fromkeys([*keys, PART, *order_cols, *[f"_v_{n}" for n in values]])).distinct()
     part_tot = ((staged.where(F.col(PART) > 0) if ranges is None else staged).groupBy(*keys, PART)
                 .agg(*[agg(f"_v_{n}").alias(f"_p_{n}") for n in values]))
     before = Window.partitionBy(*keys).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)

@@ -67,6 +67,15 @@ def test_backtest_of_limits(spark):
                                  ("below zero", 50, 0, 2.0, 0.0), ("below zero", 100, 0, 2.0, 0.0), ("below zero", 200, 0, 2.0, 0.0)]
 
 
+def test_copies_are_removed_while_events_are_ordered(spark):
+    """Only the totals of the ranges of time need an aggregate over all events, and another one to sum them."""
+    events = events_df(spark)
+    run = running_occupancy(events.union(events), copies=True)
+    assert run._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [") == 2
+    assert sorted((r.seq, r.n, r.n_before) for r in run.collect()) == sorted(
+        (r.seq, r.n, r.n_before) for r in running_occupancy(events).collect())
+
+
 def test_countdown_to_the_limits(spark):
     ev = events_df(spark, [(i, t(f"10:0{i}:00"), "A", "in", "u") for i in range(2)] + [(5, t("08:00:00"), "B", "in", "u")])
     found = rows(crowding_countdown(ev, limits_df(spark), "2025-01-01 10:02:00", 4))
